@@ -22,6 +22,7 @@ Three outputs are offered:
 from __future__ import annotations
 
 import io
+import sys
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -31,6 +32,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.csv as pcsv
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 # Reasons a file cannot be decoded, in the order they are checked.
@@ -497,3 +499,7 @@ def container_errors(raw: DataFrame) -> DataFrame:
     run when planning downloads.
     """
     return raw.select("path", "content").mapInArrow(_container_batches, CONTAINER_SCHEMA)
+
+
+# Tasks carry this module's code, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
