@@ -152,9 +152,20 @@ def _csv_batches(opener) -> Iterator[pa.RecordBatch]:
             opener(), read_options=read, parse_options=parse, convert_options=convert
         )
     except pa.ArrowInvalid as exc:
-        if str(exc).strip() == "Empty CSV file":
+        message = str(exc).strip()
+        if message == "Empty CSV file":
             return
-        raise
+        if "cannot infer number of columns" not in message:
+            raise
+        # The first block holds no complete line: a one-line file without a final
+        # line break (or an unterminated quote).  Such a file is read whole.
+        with opener() as stream:
+            data = stream.read()
+        if not data.strip(b"\r\n"):
+            return
+        reader = pcsv.open_csv(
+            pa.BufferReader(data + b"\n"), read_options=read, parse_options=parse, convert_options=convert
+        )
     for batch in reader:
         if batch.num_rows == 0:
             continue
