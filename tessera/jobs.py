@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 from tessera.operators import audit as audit_ops
 from tessera.operators import catalog as catalog_ops
 from tessera.operators import coverage, fetches, fragment, quality, sets
-from tessera.plans import maintenance
+from tessera.plans import ingest, maintenance
 from tessera.plans.context import ArchiveRun
+from tessera.session import scratch_path
+from tessera.sinks import tables as sink_tables
+from tessera.sinks.exports import read_fragment_exports
 from tessera.sources.archives import decode_records
 
 
@@ -264,6 +267,25 @@ def ingest_archives_daily(spark: SparkSession, root: str) -> DataFrame:
     return _run(spark, root).fragments
 
 
+def publish_archives_daily(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Write the daily ingest to the fragments table under ``out`` and return what it publishes."""
+    ingest.publish_ingest(_run(spark, root), out)
+    return sink_tables.published_fragments(spark, out)
+
+
+def export_fragment_archives(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every manifest fragment written as a zipped two-column CSV; one row per file.
+
+    Without ``out`` the files go to a fresh folder under the shared checkpoint folder.
+    """
+    return ingest.export_fragments(_run(spark, root), out or scratch_path(spark, "fragment-exports"))
+
+
+def reimport_fragment_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Fragment rows read back from the zipped CSV exports under ``folder``."""
+    return read_fragment_exports(spark, folder)
+
+
 def blank_value_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per fragment: data rows, blank values, kept values."""
     run = _run(spark, root)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.catalog import LayoutCatalog, first_history_day
@@ -31,6 +31,41 @@ OUTCOMES = (
 )
 
 
+def probe_context(history: DataFrame, probes: DataFrame) -> DataFrame:
+    """Per (set, archive type): is history unknown, and did its first day answer a probe?
+
+    ``history`` is ``first_history_day``; ``probes`` lists (set_id, archive_type,
+    day) whose HEAD probe answered 200.
+    """
+    return history.join(probes.withColumn("probed", F.lit(True)), ["set_id", "archive_type", "day"], "left").select(
+        "set_id",
+        "archive_type",
+        F.col("day").isNull().alias("no_history"),
+        F.coalesce("probed", F.lit(False)).alias("probed"),
+    )
+
+
+def outcome_of(catalog: LayoutCatalog, as_of: date, status: Column, length: Column, day: Column,
+               no_history: Column, probed: Column, archive_type: Column) -> Column:
+    """The outcome label of one GET attempt (see the module notes)."""
+    lookback = []
+    for t, h in catalog.heads.items():
+        lookback += [F.lit(t), F.lit(int(h.lookback_days))]
+    lookback_days = F.try_element_at(F.create_map(*lookback), archive_type) if lookback else F.lit(None)
+    recent = day >= F.date_sub(F.lit(as_of), (lookback_days + GAP_GRACE_DAYS).cast("int"))
+    return (
+        F.when(lookback_days.isNull(), F.lit("unclassified"))
+        .when((status == 200) & (length > 0), F.lit("ok"))
+        .when(F.coalesce(no_history, F.lit(False)), F.lit("unclassified"))
+        .when(status == 200, F.lit("invalid_size"))
+        .when(status == 429, F.lit("rate_limited"))
+        .when((status == 404) & recent, F.lit("not_yet_published"))
+        .when((status == 404) & F.coalesce(probed, F.lit(False)), F.lit("known_empty"))
+        .when(status == 404, F.lit("unavailable"))
+        .otherwise(F.lit("failed"))
+    )
+
+
 def classify_fetch_outcomes(fetch_log: DataFrame, set_series: DataFrame, series_ranges: DataFrame, catalog: LayoutCatalog, as_of: date, timeframe_ms: int) -> DataFrame:
     """One outcome per distinct GET attempt."""
     history = first_history_day(set_series, series_ranges, catalog, timeframe_ms)
@@ -39,35 +74,13 @@ def classify_fetch_outcomes(fetch_log: DataFrame, set_series: DataFrame, series_
         .select("set_id", "archive_type", "day")
         .distinct()
     )
-    # Per (set, archive type): is history unknown, and did its first day answer a probe?
-    per_type = (
-        history.join(probes.withColumn("probed", F.lit(True)), ["set_id", "archive_type", "day"], "left")
-        .select(
-            "set_id",
-            "archive_type",
-            F.col("day").isNull().alias("no_history"),
-            F.coalesce("probed", F.lit(False)).alias("probed"),
-        )
-    )
-    lookback = []
-    for t, h in catalog.heads.items():
-        lookback += [F.lit(t), F.lit(int(h.lookback_days))]
-    lookback_days = F.try_element_at(F.create_map(*lookback), F.col("archive_type")) if lookback else F.lit(None)
+    per_type = probe_context(history, probes)
     gets = fetch_log.where(F.col("method") == "GET").join(
         bounded_broadcast(per_type), ["set_id", "archive_type"], "left"
     )
-    status = F.col("http_status")
-    recent = F.col("day") >= F.date_sub(F.lit(as_of), (lookback_days + GAP_GRACE_DAYS).cast("int"))
-    outcome = (
-        F.when(lookback_days.isNull(), F.lit("unclassified"))
-        .when((status == 200) & (F.col("content_length") > 0), F.lit("ok"))
-        .when(F.coalesce("no_history", F.lit(False)), F.lit("unclassified"))
-        .when(status == 200, F.lit("invalid_size"))
-        .when(status == 429, F.lit("rate_limited"))
-        .when((status == 404) & recent, F.lit("not_yet_published"))
-        .when((status == 404) & F.coalesce("probed", F.lit(False)), F.lit("known_empty"))
-        .when(status == 404, F.lit("unavailable"))
-        .otherwise(F.lit("failed"))
+    outcome = outcome_of(
+        catalog, as_of, F.col("http_status"), F.col("content_length"), F.col("day"),
+        F.col("no_history"), F.col("probed"), F.col("archive_type"),
     )
     return gets.select(
         "attempt_id", "set_id", "archive_type", "day", "http_status", outcome.alias("outcome"), "requested_at"

@@ -24,9 +24,16 @@ from tessera.sources.tables import ArchiveTables
 
 
 class ArchiveRun:
-    def __init__(self, spark: SparkSession, root: str, clock: RunClock | None = None, snapshot_rank: int = 1):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        clock: RunClock | None = None,
+        snapshot_rank: int = 1,
+        overrides: dict[str, DataFrame] | None = None,
+    ):
         self.spark = spark
-        self.tables = ArchiveTables(spark, root)
+        self.tables = ArchiveTables(spark, root, overrides or {})
         self.clock = clock or clock_of(spark)
         self.snapshot_rank = snapshot_rank
 

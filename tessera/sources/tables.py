@@ -11,7 +11,7 @@ copy, so every operator sees each logical row once.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,13 +26,21 @@ COPY_KEYS = {
 
 @dataclass(frozen=True)
 class ArchiveTables:
-    """Lazy handles on the tables under one folder."""
+    """Lazy handles on the tables under one folder.
+
+    ``overrides`` replaces named tables by given DataFrames of the same shape,
+    for example the raw archives of one landing batch or a filtered subset.
+    """
 
     spark: SparkSession
     root: str
+    overrides: dict[str, DataFrame] = field(default_factory=dict)
 
     def read(self, name: str) -> DataFrame:
-        df = self.spark.read.parquet(f"{self.root.rstrip('/')}/{name}.parquet")
+        if name in self.overrides:
+            df = self.overrides[name]
+        else:
+            df = self.spark.read.parquet(f"{self.root.rstrip('/')}/{name}.parquet")
         keys = COPY_KEYS.get(name)
         return df.dropDuplicates(list(keys)) if keys else df
 

@@ -5,20 +5,19 @@ from __future__ import annotations
 import collections
 import datetime as dt
 import decimal
-from pathlib import Path
 
 import duckdb
 
+from tessera.operators.reference import reference_sql as tessera_reference_sql
+
 TABLES = (
     "archive_layouts", "layout_columns", "set_snapshots", "set_series",
     "series_ranges", "raw_archives", "fetch_log", "fragment_files",
 )
 
-SQL_DIR = Path(__file__).resolve().parent.parent / "tessera" / "operators" / "sql"
-
 
 def reference_sql() -> dict[str, str]:
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    return tessera_reference_sql()
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

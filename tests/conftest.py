@@ -20,8 +20,6 @@ def spark():
 
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = local_session("local[4]", shuffle_partitions=8, checkpoint_dir=os.path.join(scratch, "checkpoints"))
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
 
