@@ -237,9 +237,7 @@ def out_of_order_rows(spark: SparkSession, root: str) -> DataFrame:
     """Per accepted archive: backwards times and repeated rows."""
     run = _run(spark, root)
     accepted = run.keyed_raw.where(F.col("set_id").isNotNull())
-    cells = fragment.decoded_cells(accepted, run.catalog)
-    records = decode_records(accepted).where(F.col("row_no").isNotNull())
-    return quality.out_of_order_rows(records, fragment.extract_row_times(cells))
+    return quality.out_of_order_rows(fragment.decoded_cells(accepted, run.catalog, with_fields=True))
 
 
 # ---------------------------------------------------------------- fragmentation

@@ -55,9 +55,9 @@ def choose_archives(keyed_raw: DataFrame, inventory: DataFrame, now: datetime |
     return chosen.join(bounded_broadcast(superseded_files(inventory, now)), "path", "left_anti")
 
 
-def decoded_cells(chosen: DataFrame, catalog: LayoutCatalog) -> DataFrame:
+def decoded_cells(chosen: DataFrame, catalog: LayoutCatalog, with_fields: bool = False) -> DataFrame:
     """Decode the chosen archives into marker rows and data rows (see ``decode_cells``)."""
-    return decode_cells(chosen, catalog.targets)
+    return decode_cells(chosen, catalog.targets, with_fields)
 
 
 def accepted_archives(cells: DataFrame) -> DataFrame:

@@ -10,15 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.text import hours_between, is_integer_text, parse_number
+from tessera.functions.text import hours_between, is_integer_text, parse_number, trim_space
 from tessera.settings import LATE_THRESHOLD
 from tessera.sources.archives import decode_records
 
 # Relative standard error of the distinct-time sketch: 4 standard errors stay
 # inside 2%, so well under 1% of groups exceed 2% error.
 DISTINCT_RSD = 0.005
-# Accuracy of approximate percentiles: rank error about n / accuracy.
-PERCENTILE_ACCURACY = 10_000
+# Accuracy of approximate percentiles: the rank error is at most n / accuracy,
+# here 0.1% of a group's values.
+PERCENTILE_ACCURACY = 1_000
 
 KEY = ["set_id", "archive_type", "day"]
 
@@ -145,13 +146,15 @@ def typed_fragment_view(fragments: DataFrame) -> DataFrame:
     )
 
 
-def out_of_order_rows(records: DataFrame, times: DataFrame) -> DataFrame:
+def out_of_order_rows(cells: DataFrame) -> DataFrame:
     """Per accepted archive: rows whose time runs backwards and rows repeating the previous one.
 
-    A file is decoded by one task and cannot be split, so ordering within a file
-    is a window over that one file; the window spills to disk when large.
+    ``cells`` are decoded cells with all fields (``decode_cells(..., with_fields=True)``),
+    so one decoding pass yields both the row time and the whole row.  A file is
+    decoded by one task and cannot be split, so ordering within a file is a
+    window over that one file; the window spills to disk when large.
     """
-    rows = records.join(times, ["path", "row_no"])
+    rows = cells.where(F.col("row_no").isNotNull()).select("path", "row_no", trim_space(F.col("time")).alias("time"), "fields")
     by_file = Window.partitionBy("path")
     before = by_file.orderBy("row_no").rowsBetween(Window.unboundedPreceding, -1)
     t = F.col("time")
@@ -169,11 +172,17 @@ def out_of_order_rows(records: DataFrame, times: DataFrame) -> DataFrame:
     backwards = F.col("present") & F.when(use_int, F.col("t_long") < F.col("max_long")).otherwise(
         F.col("time") < F.col("max_text")
     )
-    return staged.groupBy("path").agg(
+    counted = staged.groupBy("path").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count(F.when(backwards, 1)).alias("n_backwards"),
         F.count(F.when(F.col("fields") == F.col("prev_fields"), 1)).alias("n_repeats"),
     )
+    # Accepted files without data rows still get a row.
+    empty = cells.where(F.col("row_no").isNull() & (F.col("n_rows") == 0)).select(
+        "path", F.lit(0).cast("bigint").alias("n_rows"), F.lit(0).cast("bigint").alias("n_backwards"),
+        F.lit(0).cast("bigint").alias("n_repeats"),
+    )
+    return counted.unionByName(empty)
 
 
 TRADE_COLUMNS = ("id", "price", "qty", "quote_qty", "time", "is_buyer_maker")

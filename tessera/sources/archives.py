@@ -364,7 +364,9 @@ def _files_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         )
 
 
-def _cells_function(layouts: dict[str, LayoutTargets]):
+def _cells_function(layouts: dict[str, LayoutTargets], with_fields: bool = False):
+    schema = _CELLS_FIELDS_ARROW if with_fields else _CELLS_ARROW
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             paths = batch.column("path").to_pylist()
@@ -399,8 +401,9 @@ def _cells_function(layouts: dict[str, LayoutTargets]):
                         pa.nulls(1, pa.string()),
                         pa.nulls(1, _STR_LIST),
                         pa.array([facts.n_rows], pa.int64()),
-                    ],
-                    schema=_CELLS_ARROW,
+                    ]
+                    + ([pa.nulls(1, _STR_LIST)] if with_fields else []),
+                    schema=schema,
                 )
                 if facts.n_rows == 0:
                     continue
@@ -414,8 +417,9 @@ def _cells_function(layouts: dict[str, LayoutTargets]):
                             data.column(time_pos),
                             _row_lists([data.column(p) for p in series_pos], n),
                             pa.nulls(n, pa.int64()),
-                        ],
-                        schema=_CELLS_ARROW,
+                        ]
+                        + ([_row_lists(list(data.columns), n)] if with_fields else []),
+                        schema=schema,
                     )
 
     return run
@@ -453,6 +457,7 @@ _CELLS_ARROW = pa.schema(
         ("n_rows", pa.int64()),
     ]
 )
+_CELLS_FIELDS_ARROW = _CELLS_ARROW.append(pa.field("fields", _STR_LIST))
 
 
 # --------------------------------------------------------------------------- #
@@ -475,7 +480,7 @@ def scan_archive_files(raw: DataFrame) -> DataFrame:
     return raw.select("path", "content").mapInArrow(_files_batches, FILES_SCHEMA)
 
 
-def decode_cells(raw: DataFrame, layouts: dict[str, LayoutTargets]) -> DataFrame:
+def decode_cells(raw: DataFrame, layouts: dict[str, LayoutTargets], with_fields: bool = False) -> DataFrame:
     """Time cell and series cells of every data row of every fully valid file.
 
     ``raw`` needs ``path``, ``set_id``, ``archive_type``, ``day`` and ``content``.
@@ -483,9 +488,11 @@ def decode_cells(raw: DataFrame, layouts: dict[str, LayoutTargets]) -> DataFrame
     columns do not resolve inside the row width yield nothing.  An accepted file
     yields one marker row (null ``row_no``, its data-row count in ``n_rows``) and
     one row per data row, whose ``cells`` follow ``layouts[archive_type].series``.
+    With ``with_fields`` every row also carries all its fields.
     """
+    schema = CELLS_SCHEMA + (", fields array<string>" if with_fields else "")
     return raw.select("path", "set_id", "archive_type", "day", "content").mapInArrow(
-        _cells_function(layouts), CELLS_SCHEMA
+        _cells_function(layouts, with_fields), schema
     )
 
 
