@@ -21,6 +21,7 @@ Three outputs are offered:
 
 from __future__ import annotations
 
+import csv
 import io
 import sys
 import zipfile
@@ -51,6 +52,9 @@ HEADER_WORDS = ("time", "date", "id")
 _MAX_COLUMNS = 4096
 # Bytes the CSV parser reads per block; bounds the rows held per batch.
 _BLOCK_BYTES = 1 << 20
+# Parsed batches of a file up to this size are kept from the validating pass and
+# replayed, so a typical file is parsed once; a larger file is parsed again.
+_KEEP_BYTES = 64 << 20
 
 RECORDS_SCHEMA = (
     "path string, row_no bigint, fields array<string>, header map<string,int>, error string"
@@ -122,6 +126,38 @@ def _csv_opener(path: str, content: bytes):
     return (lambda: archive.open(entry)), None
 
 
+# Bytes read to find the width of a file's first record.
+_PEEK_BYTES = 1 << 16
+
+
+def _first_width(opener) -> int | None:
+    """Number of fields in the first non-empty record, or None if it is not whole in the peek."""
+    with opener() as stream:
+        head = stream.read(_PEEK_BYTES)
+    complete = len(head) < _PEEK_BYTES
+    text = head.decode("utf-8", "replace")
+    width = None
+    try:
+        for record in csv.reader(io.StringIO(text, newline="")):
+            if not record:
+                continue
+            if width is None:
+                width = len(record)
+                if complete:
+                    return width
+            else:
+                # A second record began, so the first one was read whole.
+                return width
+    except csv.Error:
+        return None
+    return width if complete else None
+
+
+def _text_columns(width: int | None) -> dict[str, pa.DataType]:
+    """Every column typed as text: exactly ``width`` of them, or the upper bound."""
+    return {f"f{i}": pa.string() for i in range(width or _MAX_COLUMNS)}
+
+
 def _csv_batches(opener) -> Iterator[pa.RecordBatch]:
     """Stream the CSV as batches of text columns, leading white space removed."""
 
@@ -142,7 +178,7 @@ def _csv_batches(opener) -> Iterator[pa.RecordBatch]:
         invalid_row_handler=on_invalid,
     )
     convert = pcsv.ConvertOptions(
-        column_types={f"f{i}": pa.string() for i in range(_MAX_COLUMNS)},
+        column_types=_text_columns(_first_width(opener)),
         strings_can_be_null=False,
         quoted_strings_can_be_null=False,
         null_values=[],
@@ -216,20 +252,39 @@ class FileFacts:
     header: dict[str, int] | None = None
 
 
-def scan_file(path: str, content: bytes | None) -> tuple[FileFacts, object]:
-    """First pass: validate one file completely without keeping its rows."""
+class _Replay:
+    """The parsed batches of a small file, kept from the validating pass."""
+
+    def __init__(self, batches: list[pa.RecordBatch]):
+        self.batches = batches
+
+
+def scan_file(path: str, content: bytes | None, keep: bool = False) -> tuple[FileFacts, object]:
+    """First pass: validate one file completely.
+
+    Returns the facts and a source for the second pass: the opener, or with
+    ``keep`` and a file below ``_KEEP_BYTES`` of parsed text, its kept batches.
+    """
     facts = FileFacts()
     opener, error = _csv_opener(path, content or b"")
     if error:
         facts.error = error
         return facts, None
     total = 0
+    kept: list[pa.RecordBatch] | None = [] if keep else None
+    kept_bytes = 0
     try:
         for batch in _csv_batches(opener):
             if facts.first_row is None:
                 facts.width = batch.num_columns
                 facts.first_row = [c[0].as_py() for c in batch.columns]
             total += batch.num_rows
+            if kept is not None:
+                kept_bytes += batch.nbytes
+                if kept_bytes > _KEEP_BYTES:
+                    kept = None
+                else:
+                    kept.append(batch)
     except (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError):
         facts.error = INVALID_ZIP
         return facts, None
@@ -248,7 +303,7 @@ def scan_file(path: str, content: bytes | None) -> tuple[FileFacts, object]:
             facts.header = header_map(facts.first_row)
             total -= 1
     facts.n_rows = total
-    return facts, opener
+    return facts, (_Replay(kept) if kept is not None else opener)
 
 
 def resolve_targets(facts: FileFacts, layout: LayoutTargets) -> list[int] | None:
@@ -262,11 +317,12 @@ def resolve_targets(facts: FileFacts, layout: LayoutTargets) -> list[int] | None
     return positions
 
 
-def _data_batches(opener, has_header: bool) -> Iterator[tuple[int, pa.RecordBatch]]:
+def _data_batches(source, has_header: bool) -> Iterator[tuple[int, pa.RecordBatch]]:
     """Second pass: (first row_no, batch) for every data row, header dropped."""
     row_no = 0
     skip = 1 if has_header else 0
-    for batch in _csv_batches(opener):
+    batches = source.batches if isinstance(source, _Replay) else _csv_batches(source)
+    for batch in batches:
         if skip:
             batch = batch.slice(skip)
             skip = 0
@@ -310,7 +366,7 @@ def _records_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         paths = batch.column("path").to_pylist()
         contents = batch.column("content")
         for i, path in enumerate(paths):
-            facts, opener = scan_file(path, contents[i].as_py())
+            facts, opener = scan_file(path, contents[i].as_py(), keep=True)
             if facts.error or facts.n_rows == 0:
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -378,7 +434,7 @@ def _cells_function(layouts: dict[str, LayoutTargets], with_fields: bool = False
                 layout = layouts.get(types[i])
                 if layout is None:
                     continue
-                facts, opener = scan_file(path, contents[i].as_py())
+                facts, opener = scan_file(path, contents[i].as_py(), keep=True)
                 if facts.error:
                     continue
                 positions = resolve_targets(facts, layout)
@@ -465,6 +521,20 @@ _CELLS_FIELDS_ARROW = _CELLS_ARROW.append(pa.field("fields", _STR_LIST))
 # --------------------------------------------------------------------------- #
 
 
+def spread_files(raw: DataFrame) -> DataFrame:
+    """Make sure every core gets files to decode.
+
+    A table that stores file contents may pack many files into one row group,
+    and then into one scan task.  When the scan has fewer partitions than twice
+    the default parallelism, rows are spread by path hash; a large table already
+    has enough partitions and is left as it is, so its bytes are never shuffled.
+    """
+    target = 2 * raw.sparkSession.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() >= target:
+        return raw
+    return raw.repartition(target, "path")
+
+
 def decode_records(raw: DataFrame) -> DataFrame:
     """Every data row of every file with its fields and header map, or one error row.
 
@@ -472,12 +542,12 @@ def decode_records(raw: DataFrame) -> DataFrame:
     row carrying the error; a file without data rows yields one row with null
     ``row_no``, ``fields``, ``header`` and ``error``.
     """
-    return raw.select("path", "content").mapInArrow(_records_batches, RECORDS_SCHEMA)
+    return spread_files(raw.select("path", "content")).mapInArrow(_records_batches, RECORDS_SCHEMA)
 
 
 def scan_archive_files(raw: DataFrame) -> DataFrame:
     """One row of facts per file: decode error, data-row count, width, first row, header."""
-    return raw.select("path", "content").mapInArrow(_files_batches, FILES_SCHEMA)
+    return spread_files(raw.select("path", "content")).mapInArrow(_files_batches, FILES_SCHEMA)
 
 
 def decode_cells(raw: DataFrame, layouts: dict[str, LayoutTargets], with_fields: bool = False) -> DataFrame:
@@ -491,7 +561,7 @@ def decode_cells(raw: DataFrame, layouts: dict[str, LayoutTargets], with_fields:
     With ``with_fields`` every row also carries all its fields.
     """
     schema = CELLS_SCHEMA + (", fields array<string>" if with_fields else "")
-    return raw.select("path", "set_id", "archive_type", "day", "content").mapInArrow(
+    return spread_files(raw.select("path", "set_id", "archive_type", "day", "content")).mapInArrow(
         _cells_function(layouts, with_fields), schema
     )
 
@@ -516,7 +586,7 @@ def container_errors(raw: DataFrame) -> DataFrame:
     Reads the ZIP directory but never parses the CSV, so it is cheap enough to
     run when planning downloads.
     """
-    return raw.select("path", "content").mapInArrow(_container_batches, CONTAINER_SCHEMA)
+    return spread_files(raw.select("path", "content")).mapInArrow(_container_batches, CONTAINER_SCHEMA)
 
 
 # Tasks carry this module's code, so executors need not have the package installed.

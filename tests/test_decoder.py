@@ -98,3 +98,26 @@ def test_large_file_streams_in_several_batches():
     rows = "".join(f"{i},{i * 2}\n" for i in range(300_000)).encode()
     got = cells("big.csv", rows)
     assert len(got) == 300_000 and got[-1] == ("299999", "599998")
+
+
+LONG_CELL = "x" * (A._PEEK_BYTES + 100)
+
+
+@pytest.mark.parametrize(
+    "content, expected",
+    [
+        # The first record is longer than the peek, so the width comes from the parser.
+        (f"time,price,note\n1,10,{LONG_CELL}\n".encode(), [("1", "10")]),
+        (f"1,10,{LONG_CELL}\n2,20,y\n".encode(), [("1", "10"), ("2", "20")]),
+        # Blank lines before the header, and a quoted line break in the first record.
+        (b"\n\ntime,price\n1,10\n", [("1", "10")]),
+        (b'time,"pri\nce",price\n1,5,10\n', [("1", "10")]),
+    ],
+)
+def test_width_of_first_record(content, expected):
+    assert cells("a.csv", content) == expected
+
+
+def test_row_wider_than_first_is_malformed():
+    facts, _ = A.scan_file("a.csv", b"time,price\n1,10\n2,20,30\n")
+    assert facts.error == A.MALFORMED_CSV
