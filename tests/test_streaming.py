@@ -27,12 +27,28 @@ def land_in_waves(waves, landing, start):
         start().awaitTermination()
 
 
+def with_legacy_copy(spark, root):
+    """The raw files plus a legacy file for a key that also has a canonical ZIP.
+
+    The legacy file holds another archive of the same type, so the result shows
+    which of the two won.
+    """
+    raw = spark.read.parquet(f"{root}/raw_archives.parquet")
+    audit = jobs.audit_archives(spark, root).where("error is null and n_rows > 0 and path like 'archives/%.zip'")
+    first = audit.orderBy("path").first()
+    donor = audit.where(F.col("archive_type") == first.archive_type).where(F.col("path") != first.path).orderBy("path").first()
+    symbol = jobs.latest_valid_sets(spark, root).where(F.col("set_id") == first.set_id).first().symbol
+    layout = spark.read.parquet(f"{root}/archive_layouts.parquet").where(F.col("archive_type") == first.archive_type).first()
+    path = f"legacy/{symbol}/{layout.legacy_dir}/{symbol}-{layout.legacy_kind}-{first.day:%Y-%m-%d}.zip"
+    copy = raw.where(F.col("path") == donor.path).withColumn("path", F.lit(path))
+    return raw, copy
+
+
 @pytest.mark.parametrize("legacy_first", [True, False])
 def test_ingest_stream_ignores_arrival_order(spark, data_dir, scratch, legacy_first):
     root = str(data_dir / "odd")
-    raw = spark.read.parquet(f"{root}/raw_archives.parquet")
-    legacy = F.col("path").startswith("legacy/")
-    waves = [raw.where(legacy), raw.where(~legacy)] if legacy_first else [raw.where(~legacy), raw.where(legacy)]
+    raw, copy = with_legacy_copy(spark, root)
+    waves = [copy, raw] if legacy_first else [raw, copy]
     landing, out, ckpt = (os.path.join(scratch, p) for p in ("landing", "out", "ckpt"))
 
     def start():
@@ -40,11 +56,16 @@ def test_ingest_stream_ignores_arrival_order(spark, data_dir, scratch, legacy_fi
         return ingest_stream.start_ingest_stream(spark, root, files, out, ckpt, available_now=True)
 
     land_in_waves(waves, landing, start)
-    batch = ArchiveRun(spark, root, clock=RunClock(now=datetime(2100, 1, 1))).fragments
-    assert counter(ingest_stream.streamed_fragments(spark, out)) == counter(batch)
+    everything = raw.unionByName(copy)
+    batch = ArchiveRun(spark, root, clock=RunClock(now=datetime(2100, 1, 1)), overrides={"raw_archives": everything})
+    expected = counter(batch.fragments)
+    assert counter(ingest_stream.streamed_fragments(spark, out)) == expected
+    # The canonical file won: the legacy copy's key is fragmented from the canonical file.
+    canonical_only = ArchiveRun(spark, root, clock=RunClock(now=datetime(2100, 1, 1)), overrides={"raw_archives": raw})
+    assert expected == counter(canonical_only.fragments)
     # A restart with nothing new changes nothing.
     start().awaitTermination()
-    assert counter(ingest_stream.streamed_fragments(spark, out)) == counter(batch)
+    assert counter(ingest_stream.streamed_fragments(spark, out)) == expected
 
 
 def test_audit_stream_quarantines_rejected_files(spark, data_dir, scratch):
