@@ -1,7 +1,7 @@
 """Plans that combine coverage and fragmentation: repair, catch-up, a refresh tick.
 
-They return the DataFrames a run would write; ``tessera.plans.ingest`` performs
-the writes.
+The plain functions return the DataFrames a run would write; the ``perform_*``
+functions also write them under an output folder (see ``tessera.sinks.tables``).
 """
 
 from __future__ import annotations
@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from tessera.operators import coverage, fragment, sets
 from tessera.operators.fragment import FRAGMENT_COLUMNS
+from tessera.plans import ingest
 from tessera.plans.context import ArchiveRun
+from tessera.sinks import tables
 from tessera.settings import SETTLE_DELAY
 
 KEY = coverage.WORK_KEY
@@ -67,7 +69,9 @@ def catch_up_until_idle(run: ArchiveRun, max_rounds: int = 100) -> DataFrame:
     """Fragment what is ready, round after round, until a round changes nothing.
 
     Each round adds the fragment files of every pending key whose chosen archive
-    passes audit; only scalar counts reach the driver.
+    passes audit; only scalar counts reach the driver.  The growing set of present
+    fragment paths is checkpointed to the shared checkpoint folder each round, so
+    the plan of a later round does not carry every earlier round.
     """
     present = run.tables.fragment_files.select("path")
     verdicts = chosen_verdicts(run)
@@ -81,7 +85,7 @@ def catch_up_until_idle(run: ArchiveRun, max_rounds: int = 100) -> DataFrame:
         new_paths = coverage.expected_fragments(ready, run.catalog).select("path").join(present, "path", "left_anti")
         if new_paths.isEmpty() or rounds >= max_rounds:
             break
-        present = present.unionByName(new_paths).distinct()
+        present = present.unionByName(new_paths).distinct().checkpoint()
     final = run.work.join(completeness.select(*KEY, "complete"), KEY, "left")
     any_file = run.inventory.where(F.col("set_id").isNotNull()).groupBy(*KEY).agg(F.lit(True).alias("has_file"))
     joined = final.join(verdicts.select(*KEY, F.col("path").alias("chosen"), "error"), KEY, "left").join(any_file, KEY, "left")
@@ -124,3 +128,34 @@ def cancelled_work(run_previous: ArchiveRun) -> DataFrame:
     downloads = run_previous.pending_downloads.withColumn("kind", F.lit("download"))
     frags = run_previous.pending_fragmentation.withColumn("kind", F.lit("fragment"))
     return downloads.unionByName(frags).join(diff.select("set_id"), "set_id", "left_semi").select(*KEY, "kind")
+
+
+def _publish_keys(run: ArchiveRun, out: str, keys: DataFrame, run_id: int | None) -> int:
+    """Publish all fragments of the given archive keys (whole days), manifest last."""
+    rows = _fragments_of_keys(run, keys)
+    return ingest.publish_ingest(run, out, run_id, fragments=rows, manifest_keys=keys.select(*KEY))
+
+
+def perform_repair(run: ArchiveRun, out: str, run_id: int | None = None) -> DataFrame:
+    """Rebuild incomplete days into the fragments table under ``out``.
+
+    Days whose chosen archive passes audit are rewritten whole; the others keep
+    their old fragments and are returned with their error for inspection.
+    """
+    verdicts = chosen_verdicts(run)
+    ready = run.pending_fragmentation.join(verdicts.where(F.col("error").isNull()).select(*KEY), KEY, "left_semi")
+    _publish_keys(run, out, ready, run_id)
+    return rejected_repairs(run)
+
+
+def perform_refresh_tick(run: ArchiveRun, out: str, run_id: int | None = None) -> DataFrame:
+    """One polling pass with its writes: fragments of ready items, manifest, quarantine, download plan.
+
+    Fragmentation comes first; the download plan is computed from the inputs of
+    the tick, not from its own fragments.  Returns the scheduled items.
+    """
+    items = run_refresh_tick(run)
+    done = items.where((F.col("kind") == "fragment") & (F.col("status") == "done")).select(*KEY)
+    run_id = _publish_keys(run, out, done, run_id)
+    tables.write_download_plan(run.plan_downloads, out, run_id)
+    return items

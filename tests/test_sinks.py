@@ -94,3 +94,17 @@ def test_upsert_is_idempotent(spark):
     manifest = spark.createDataFrame([("s2", "trades", D2, "price", 1)], MAN)
     once = upsert_fragments(old, new, manifest)
     assert counter(upsert_fragments(once, new, manifest)) == counter(once)
+
+
+def test_refresh_tick_writes_ready_days_and_plan(spark, data_dir, scratch):
+    from tessera import jobs
+    from tessera.plans import maintenance
+    from tessera.plans.context import ArchiveRun
+
+    root = str(data_dir / "odd")
+    out = str(scratch)
+    items = maintenance.perform_refresh_tick(ArchiveRun(spark, root), out)
+    assert counter(items) == counter(jobs.run_refresh_tick(spark, root))
+    assert counter(tables.published_fragments(spark, out)) == counter(jobs.repair_incomplete_days(spark, root))
+    plan = tables.read_log(spark, out, "downloads")
+    assert counter(plan.drop("run_id")) == counter(jobs.plan_downloads(spark, root))
