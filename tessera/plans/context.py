@@ -18,7 +18,8 @@ from tessera.operators import catalog as catalog_ops
 from tessera.operators import coverage, fetches, fragment, sets
 from tessera.session import bounded_broadcast
 from tessera.settings import RunClock, clock_of
-from tessera.sources.archives import INVALID_ZIP, container_errors, scan_archive_files
+from tessera.operators import transforms as transforms_ops
+from tessera.sources.archives import INVALID_ZIP, container_errors, decode_records, scan_archive_files
 from tessera.sources.inventory import fragment_file_inventory, list_archive_inventory, with_archive_key
 from tessera.sources.tables import ArchiveTables
 
@@ -149,6 +150,17 @@ class ArchiveRun:
         """The fragments of all settled, accepted archives at catalog precision."""
         return fragment.normalize_values(self.fragment_records, self.precision)
 
+    def transformed_fragments(self, transforms: dict, now: datetime | None = "clock") -> DataFrame:
+        """Fragments of the chosen, accepted archives with user transforms applied (see ``operators.transforms``)."""
+        when = self.clock.now if now == "clock" else now
+        chosen = fragment.choose_archives(self.keyed_raw, self.inventory, when)
+        accepted = self.audit.where(F.col("error").isNull() & F.col("set_id").isNotNull()).select(
+            "path", "set_id", "archive_type", "day"
+        )
+        records = decode_records(chosen).where(F.col("row_no").isNotNull()).join(bounded_broadcast(accepted), "path")
+        rows = transforms_ops.fragment_with_transforms(records, self.catalog, transforms)
+        return fragment.normalize_values(rows, self.precision)
+
     @cached_property
     def accepted(self) -> DataFrame:
         return fragment.accepted_archives(self.chosen_cells)
