@@ -66,14 +66,16 @@ def accepted_archives(cells: DataFrame) -> DataFrame:
 
 
 def _series_cells(cells: DataFrame, catalog: LayoutCatalog) -> DataFrame:
-    data = cells.where(F.col("row_no").isNotNull())
+    # The time is trimmed once per data row, before the unpivot multiplies rows.
+    data = cells.where(F.col("row_no").isNotNull()).select(
+        "set_id", "archive_type", "day", "path", "row_no", trim_space(F.col("time")).alias("time"), "cells"
+    )
     exploded = data.select(
         "set_id", "archive_type", "day", "path", "row_no", "time", F.posexplode("cells").alias("pos", "cell")
     )
     series = F.element_at(catalog.series_of(F.col("archive_type")), F.col("pos") + 1)
     return exploded.select(
-        "set_id", series.alias("series"), "day", "path", "row_no",
-        trim_space(F.col("time")).alias("time"), trim_space(F.col("cell")).alias("value"),
+        "set_id", series.alias("series"), "day", "path", "row_no", "time", trim_space(F.col("cell")).alias("value"),
     )
 
 
