@@ -6,6 +6,7 @@ functions also write them under an output folder (see ``tessera.sinks.tables``).
 
 from __future__ import annotations
 
+import os
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -130,10 +131,12 @@ def cancelled_work(run_previous: ArchiveRun) -> DataFrame:
     return downloads.unionByName(frags).join(diff.select("set_id"), "set_id", "left_semi").select(*KEY, "kind")
 
 
-def _publish_keys(run: ArchiveRun, out: str, keys: DataFrame, run_id: int | None) -> int:
+def _publish_keys(run: ArchiveRun, out: str, keys: DataFrame, run_id: int | None, quarantine: bool = True) -> int:
     """Publish all fragments of the given archive keys (whole days), manifest last."""
     rows = _fragments_of_keys(run, keys)
-    return ingest.publish_ingest(run, out, run_id, fragments=rows, manifest_keys=keys.select(*KEY))
+    return ingest.publish_ingest(
+        run, out, run_id, fragments=rows, manifest_keys=keys.select(*KEY), quarantine=quarantine
+    )
 
 
 def perform_repair(run: ArchiveRun, out: str, run_id: int | None = None) -> DataFrame:
@@ -148,14 +151,46 @@ def perform_repair(run: ArchiveRun, out: str, run_id: int | None = None) -> Data
     return rejected_repairs(run)
 
 
+def _changed(new: DataFrame, old: DataFrame | None) -> bool:
+    """Whether two small tables differ as multisets of rows."""
+    if old is None:
+        return not new.isEmpty()
+    cols = new.columns
+    return not (new.exceptAll(old.select(*cols)).isEmpty() and old.select(*cols).exceptAll(new).isEmpty())
+
+
 def perform_refresh_tick(run: ArchiveRun, out: str, run_id: int | None = None) -> DataFrame:
     """One polling pass with its writes: fragments of ready items, manifest, quarantine, download plan.
 
     Fragmentation comes first; the download plan is computed from the inputs of
-    the tick, not from its own fragments.  Returns the scheduled items.
+    the tick, not from its own fragments.  A key is published again only when
+    its chosen raw file (path, modification time, length) differs from the one
+    it was last published from; a rejection is recorded once; the download plan
+    is written only when it changed.  A repeated tick with unchanged inputs
+    therefore writes nothing.  Returns the scheduled items.
     """
+    spark = run.spark
     items = run_refresh_tick(run)
     done = items.where((F.col("kind") == "fragment") & (F.col("status") == "done")).select(*KEY)
-    run_id = _publish_keys(run, out, done, run_id)
-    tables.write_download_plan(run.plan_downloads, out, run_id)
+    sources = chosen_paths(run).join(run.inventory.select("path", "modified_at", "length"), "path")
+    source_cols = [*KEY, "path", "modified_at", "length"]
+    previous = tables.read_log(spark, out, "sources")
+    if previous is not None:
+        same = sources.join(tables.latest_by_key(previous, KEY).select(*source_cols), source_cols, "left_semi")
+        done = done.join(same.select(*KEY), KEY, "left_anti")
+    run_id = run_id or tables.next_run_id(spark, out)
+    if not done.isEmpty():
+        _publish_keys(run, out, done, run_id, quarantine=False)
+        tables._write_log(sources.join(done, KEY, "left_semi").select(*source_cols), os.path.join(out, "sources"), run_id)
+    rejected = ingest.rejected_archives(run)
+    quarantined = tables.read_log(spark, out, "quarantine")
+    if quarantined is not None:
+        rejected = rejected.join(quarantined.select("path", "error"), ["path", "error"], "left_anti")
+    if not rejected.isEmpty():
+        tables.write_quarantine(rejected, out, run_id)
+    plan = run.plan_downloads
+    written = tables.read_log(spark, out, "downloads")
+    last = None if written is None else written.where(F.col("run_id") == written.agg(F.max("run_id")).first()[0])
+    if _changed(plan, last):
+        tables.write_download_plan(plan, out, run_id)
     return items

@@ -108,3 +108,12 @@ def test_refresh_tick_writes_ready_days_and_plan(spark, data_dir, scratch):
     assert counter(tables.published_fragments(spark, out)) == counter(jobs.repair_incomplete_days(spark, root))
     plan = tables.read_log(spark, out, "downloads")
     assert counter(plan.drop("run_id")) == counter(jobs.plan_downloads(spark, root))
+
+    # A repeated tick with unchanged inputs writes nothing new.
+    def snapshot():
+        return sorted(str(p.relative_to(scratch)) for p in scratch.rglob("*") if p.is_file())
+
+    before = snapshot()
+    again = maintenance.perform_refresh_tick(ArchiveRun(spark, root), out)
+    assert counter(again) == counter(items)
+    assert snapshot() == before
