@@ -133,10 +133,22 @@ def fragment_time_bounds(fragments: DataFrame) -> DataFrame:
     )
 
 
+# Epoch milliseconds of the first and last instants a timestamp can hold
+# (0001-01-01 00:00:00 and 9999-12-31 23:59:59.999 UTC).
+MIN_EPOCH_MS = -62_135_596_800_000
+MAX_EPOCH_MS = 253_402_300_799_999
+
+
 def typed_fragment_view(fragments: DataFrame) -> DataFrame:
-    """Fragments with a parsed event time and a numeric value next to the text."""
+    """Fragments with a parsed event time and a numeric value next to the text.
+
+    An integer time outside the range of timestamps gives a null event time
+    instead of failing the query.
+    """
     t = F.col("time")
-    event_time = F.when(is_integer_text(t), F.timestamp_millis(t.try_cast("bigint"))).when(
+    millis = t.try_cast("bigint")
+    in_range = millis.between(MIN_EPOCH_MS, MAX_EPOCH_MS)
+    event_time = F.when(is_integer_text(t) & in_range, F.timestamp_millis(millis)).when(
         t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"),
         F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss")),
     )

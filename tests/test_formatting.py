@@ -48,3 +48,22 @@ def test_trim_removes_unicode_white_space(spark):
 def test_plain_number(spark):
     df = spark.createDataFrame([("1",), ("-1.5e3",), (".5",), ("5.",), ("inf",), ("1e20",), ("-99999999999999999999",)], "v string")
     assert [r[0] for r in df.select(is_plain_number(F.col("v"))).collect()] == [True, True, True, True, False, False, True]
+
+
+def test_event_time_out_of_range_is_null(spark):
+    import datetime as dt
+
+    from tessera.operators.quality import typed_fragment_view
+
+    # Made-up fragment rows with integer times at and beyond the timestamp range.
+    rows = [
+        ("s", "p", dt.date(2026, 1, 1), 0, "253402300799999", "1"),
+        ("s", "p", dt.date(2026, 1, 1), 1, "9000000000000000000", "1"),
+        ("s", "p", dt.date(2026, 1, 1), 2, "17704527181010000000000000000000000000001", "1"),
+        ("s", "p", dt.date(2026, 1, 1), 3, "1767225600000", "x"),
+    ]
+    df = spark.createDataFrame(rows, "set_id string, series string, day date, row_no bigint, time string, value string")
+    got = {r.row_no: r.event_time for r in typed_fragment_view(df).collect()}
+    assert got[0] is not None and got[0].year == 9999
+    assert got[1] is None and got[2] is None
+    assert got[3] is not None

@@ -69,3 +69,62 @@ def test_manifest_and_blank_counts(spark, data_dir, scale):
             blanks[(set_id, c["series"], day, len(d.data), n_blank, len(d.data) - n_blank)] += 1
     assert rows(jobs.fragment_manifest(spark, root)) == manifest
     assert rows(jobs.blank_value_counts(spark, root)) == blanks
+
+
+def exact_number(value):
+    """The decimal of a finite plain number below 1e20 in magnitude, else None."""
+    from decimal import Decimal, InvalidOperation
+
+    if not bf.NUMBER.match(value):
+        return None
+    try:
+        v = Decimal(value)
+    except InvalidOperation:
+        return None
+    return v if abs(v) < Decimal("1e20") else None
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_non_numeric_values(spark, data_dir, scale):
+    root = str(data_dir / scale)
+    per_series = collections.defaultdict(list)
+    # Normalizing keeps numbers numeric and leaves text unchanged, so the counts
+    # over the ingested rows equal those over the raw values.
+    for set_id, series, _, _, _, value in bf.ingest(root, DEFAULT_NOW):
+        per_series[(set_id, series)].append(value)
+    expected = collections.Counter()
+    for key, values in per_series.items():
+        text = [v for v in values if exact_number(v) is None]
+        if text:
+            expected[(*key, len(values), len(text), min(text, key=lambda v: v.encode()))] += 1
+    assert rows(jobs.non_numeric_values(spark, root)) == expected
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_typed_fragment_view(spark, data_dir, scale):
+    from datetime import datetime, timezone
+    from decimal import ROUND_HALF_UP, Decimal
+
+    root = str(data_dir / scale)
+    expected = collections.Counter()
+    for set_id, series, day, row_no, time, value in bf.ingest(root, DEFAULT_NOW):
+        if time.lstrip("+-").isdigit() and time[:1] in "+-0123456789":
+            ms = int(time)
+            in_range = -62_135_596_800_000 <= ms <= 253_402_300_799_999
+            event = datetime(1970, 1, 1) + timedelta(milliseconds=ms) if in_range else None
+        else:
+            try:
+                event = datetime.strptime(time, "%Y-%m-%d %H:%M:%S") if len(time) == 19 else None
+            except ValueError:
+                event = None
+        number = exact_number(value)
+        if number is not None:
+            number = number.quantize(Decimal("1e-18"), rounding=ROUND_HALF_UP)
+        expected[(set_id, series, day, row_no, event, number, value)] += 1
+    got = collections.Counter()
+    for r in jobs.typed_fragment_view(spark, root).collect():
+        event = r.event_time
+        if event is not None and event.tzinfo is not None:
+            event = event.astimezone(timezone.utc).replace(tzinfo=None)
+        got[(r.set_id, r.series, r.day, r.row_no, event, r.num_value, r.text_value)] += 1
+    assert got == expected
