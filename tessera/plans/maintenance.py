@@ -17,6 +17,7 @@ from tessera.operators.fragment import FRAGMENT_COLUMNS
 from tessera.plans import ingest
 from tessera.plans.context import ArchiveRun
 from tessera.sinks import tables
+from tessera.session import cut_lineage
 from tessera.settings import SETTLE_DELAY
 
 KEY = coverage.WORK_KEY
@@ -86,7 +87,7 @@ def catch_up_until_idle(run: ArchiveRun, max_rounds: int = 100) -> DataFrame:
         new_paths = coverage.expected_fragments(ready, run.catalog).select("path").join(present, "path", "left_anti")
         if new_paths.isEmpty() or rounds >= max_rounds:
             break
-        present = present.unionByName(new_paths).distinct().checkpoint()
+        present = cut_lineage(present.unionByName(new_paths).distinct())
     final = run.work.join(completeness.select(*KEY, "complete"), KEY, "left")
     any_file = run.inventory.where(F.col("set_id").isNotNull()).groupBy(*KEY).agg(F.lit(True).alias("has_file"))
     joined = final.join(verdicts.select(*KEY, F.col("path").alias("chosen"), "error"), KEY, "left").join(any_file, KEY, "left")

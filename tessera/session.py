@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,16 +45,29 @@ def local_session(master: str = "local[*]", shuffle_partitions: int = 8, checkpo
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+    """The shared checkpoint folder (``spark.checkpoint.dir``), also set as the context's checkpoint folder.
 
-    Jobs write intermediate tables here, never to a machine-local folder.
+    Jobs write intermediate tables here.  On a cluster the folder must be
+    configured.  With a ``local`` master the driver and executors share one
+    machine, so an unset folder falls back to a fresh temporary one.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder")
+        path = tempfile.mkdtemp(prefix="tessera-checkpoints-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the shared checkpoint folder and start a new lineage from it."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared checkpoint folder."""
     return os.path.join(shared_dir(spark), f"tessera-{name}-{uuid.uuid4().hex}")

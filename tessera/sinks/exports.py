@@ -46,12 +46,15 @@ def fragment_relpath(set_id: str, series: str, day: str) -> str:
 
 
 def _filesystem(root: str):
+    """The pyarrow file system of ``root`` and the path within it (local paths and file: URIs included)."""
+    from urllib.parse import urlparse
+
     from pyarrow import fs as pafs
 
-    if "://" in root and not root.startswith("file://"):
-        return pafs.FileSystem.from_uri(root)
-    local = root[len("file://"):] if root.startswith("file://") else root
-    return pafs.LocalFileSystem(), local
+    parsed = urlparse(root)
+    if parsed.scheme in ("", "file"):
+        return pafs.LocalFileSystem(), parsed.path if parsed.scheme else root
+    return pafs.FileSystem.from_uri(root)
 
 
 class _FragmentFile:
