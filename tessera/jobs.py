@@ -173,6 +173,11 @@ def fragment_file_inventory(spark: SparkSession, root: str) -> DataFrame:
     return _run(spark, root).fragment_inventory
 
 
+def fragment_gap_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of consecutive days without a finished fragment file, per set and series."""
+    return coverage.fragment_gap_runs(_run(spark, root).fragment_inventory)
+
+
 def stale_fragment_files(spark: SparkSession, root: str) -> DataFrame:
     """Fragment files no archive explains or older than their archive."""
     run = _run(spark, root)

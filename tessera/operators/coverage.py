@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import archive_symbol
@@ -235,3 +235,24 @@ def manifest_storage_gaps(manifest: DataFrame, fragments: DataFrame) -> DataFram
         F.col("listed").isNull(), F.lit("unlisted_file")
     )
     return both.select(*key, side.alias("side")).where(F.col("side").isNotNull())
+
+
+def fragment_gap_runs(fragment_inventory: DataFrame) -> DataFrame:
+    """Per set and series, each run of consecutive days without a finished fragment file.
+
+    Only gaps between the first and last day that have a fragment are reported,
+    as (first_missing, last_missing, n_days).  One (set, series) holds at most
+    one row per calendar day, so its window partition stays small however much
+    data a day holds.
+    """
+    days = fragment_inventory.where(F.col("kind") == "fragment").select("set_id", "series", "day").distinct()
+    previous = F.lag("day").over(Window.partitionBy("set_id", "series").orderBy("day"))
+    with_prev = days.select("set_id", "series", "day", previous.alias("prev_day"))
+    gaps = with_prev.where(F.datediff("day", "prev_day") > 1)
+    return gaps.select(
+        "set_id",
+        "series",
+        F.date_add("prev_day", 1).alias("first_missing"),
+        F.date_sub("day", 1).alias("last_missing"),
+        (F.datediff("day", "prev_day") - 1).cast("bigint").alias("n_days"),
+    )

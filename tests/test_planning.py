@@ -67,3 +67,27 @@ def test_downloads_and_report(spark, data_dir, scale):
         (s, t, n, c, f, d, n - c - f - d, lo, hi) for (s, t), (n, c, f, d, lo, hi) in report.items()
     }
     assert keys(jobs.coverage_report(spark, root)) == expected
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_fragment_gap_runs(spark, data_dir, scale):
+    import re
+    from datetime import date, timedelta
+
+    root = str(data_dir / scale)
+    pattern = re.compile(r"^fragments/([^/]+)/([^/]+)/([0-9]{4}-[0-9]{2}-[0-9]{2})\.zip$")
+    days = collections.defaultdict(set)
+    for r in bf.table(root, "fragment_files"):
+        m = pattern.match(r["path"])
+        if m:
+            try:
+                days[(m.group(1), m.group(2))].add(date.fromisoformat(m.group(3)))
+            except ValueError:
+                pass
+    expected = set()
+    for key, present in days.items():
+        ordered = sorted(present)
+        for a, b in zip(ordered, ordered[1:]):
+            if (b - a).days > 1:
+                expected.add((*key, a + timedelta(days=1), b - timedelta(days=1), (b - a).days - 1))
+    assert keys(jobs.fragment_gap_runs(spark, root)) == expected
