@@ -12,19 +12,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 RAW_SCHEMA = "path string, modified_at timestamp, length bigint, content binary"
+# The fixed schema of Spark's binaryFile source, which a stream must be given.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 FETCH_LOG_SCHEMA = (
     "attempt_id bigint, set_id string, archive_type string, day date, method string, url string, "
     "requested_at timestamp, http_status int, content_length bigint"
 )
 
 
+# The raw-file layout under a landing root.  Spark's file listing hides folders
+# whose names start with "_" (legacy folders such as "_spot"), so the files are
+# matched by glob, which keeps every match.
+LANDING_GLOB = "{archives/*/*/*,legacy/*/*/*}"
+
+
 def raw_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw archive files under ``folder`` as they land (``binaryFile`` source)."""
-    reader = spark.readStream.format("binaryFile").option("recursiveFileLookup", "true")
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(folder)
-    relative = F.regexp_extract("path", r"((archives|legacy)/.*)$", 1)
+    files = reader.load(f"{folder.rstrip('/')}/{LANDING_GLOB}")
+    relative = F.regexp_extract("path", r"((archives|legacy)/[^/]+/[^/]+/[^/]+)$", 1)
     return files.select(
         F.when(F.length(relative) > 0, relative).otherwise(F.col("path")).alias("path"),
         F.col("modificationTime").alias("modified_at"),

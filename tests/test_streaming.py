@@ -97,3 +97,24 @@ def test_fetch_status_with_late_probes_and_repeats(spark, data_dir, scratch):
     land_in_waves(waves, landing, start)
     got = counter(status_stream.streamed_fetch_status(spark, root, out))
     assert got == counter(jobs.fetch_status(spark, root))
+
+
+def test_ingest_stream_from_landed_files(spark, data_dir, scratch):
+    """Raw files landed on disk under their own paths, read by the binaryFile source."""
+    from tessera.streaming.sources import raw_file_stream
+
+    root = str(data_dir / "odd")
+    raw = spark.read.parquet(f"{root}/raw_archives.parquet")
+    landing, out, ckpt = (os.path.join(scratch, p) for p in ("landing", "out", "ckpt"))
+    # Zero-byte files are skipped by file listings, so land only files with content.
+    landed = [r for r in raw.select("path", "content").collect() if r.content]
+    for r in landed:
+        target = os.path.join(landing, r.path)
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "wb") as fh:
+            fh.write(r.content)
+    files = raw_file_stream(spark, landing, max_files_per_trigger=5)
+    ingest_stream.start_ingest_stream(spark, root, files, out, ckpt, available_now=True).awaitTermination()
+    kept = raw.where(F.col("path").isin([r.path for r in landed]))
+    batch = ArchiveRun(spark, root, clock=RunClock(now=datetime(2100, 1, 1)), overrides={"raw_archives": kept})
+    assert counter(ingest_stream.streamed_fragments(spark, out)) == counter(batch.fragments)
