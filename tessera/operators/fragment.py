@@ -100,19 +100,59 @@ def normalize_values(fragments: DataFrame, precision: DataFrame) -> DataFrame:
     )
 
 
+def series_counts(cells: DataFrame, catalog: LayoutCatalog) -> DataFrame:
+    """Per accepted archive and layout series: data rows, blank values and kept values.
+
+    One aggregation per archive, combined map-side, yields the archive's data-row
+    count (from its marker row) and the kept values of each series position, so
+    the decoded cells are used in a single branch of the plan and every file is
+    decoded once.  The positions are bounded by the widest layout.
+    """
+    width = max((len(v) for v in catalog.series_by_type.values()), default=0)
+    exploded = cells.select(
+        "set_id", "archive_type", "day", "row_no", "n_rows", F.posexplode_outer("cells").alias("pos", "cell")
+    )
+    data = F.col("row_no").isNotNull() & (F.length(trim_space(F.col("cell"))) > 0)
+    kept = [F.count(F.when(data & (F.col("pos") == i), 1)) for i in range(width)]
+    per_archive = exploded.groupBy("set_id", "archive_type", "day").agg(
+        F.max(F.when(F.col("row_no").isNull(), F.col("n_rows"))).alias("n_rows"),
+        (F.array(*kept) if kept else F.array().cast("array<bigint>")).alias("kept"),
+    ).where(F.col("n_rows").isNotNull())
+    per_series = per_archive.select(
+        "set_id", "archive_type", "day", "n_rows", "kept",
+        F.posexplode(catalog.series_of(F.col("archive_type"))).alias("slot", "series"),
+    )
+    n_kept = F.coalesce(F.get("kept", F.col("slot")), F.lit(0)).cast("bigint")
+    return per_series.select(
+        "set_id", "archive_type", "day", "series", F.col("n_rows").cast("bigint").alias("n_rows"),
+        (F.col("n_rows") - n_kept).cast("bigint").alias("n_blank"), n_kept.alias("n_kept"),
+    )
+
+
 def blank_value_counts(cells: DataFrame, catalog: LayoutCatalog) -> DataFrame:
     """Per fragment of every accepted archive: data rows, blank values and kept values."""
-    per_archive = accepted_archives(cells).select(
-        "set_id", "day", "n_rows", F.explode(catalog.series_of(F.col("archive_type"))).alias("series")
+    return series_counts(cells, catalog).select(*FRAGMENT_KEY, "n_rows", "n_blank", "n_kept")
+
+
+def manifest_from_cells(cells: DataFrame, known_gaps: DataFrame, catalog: LayoutCatalog) -> DataFrame:
+    """``fragment_manifest`` computed from the decoded cells in one pass.
+
+    The row count of a fragment is the number of non-blank values of its
+    series, which is what the fragments hold.  Known-empty days are merged by a
+    grouped pick (an accepted archive wins) rather than a join back to the
+    counts, so the decoded cells feed one branch only.
+    """
+    counts = series_counts(cells, catalog).select(
+        "set_id", "archive_type", "day", "series", F.col("n_kept").alias("n_rows"), F.lit(0).alias("rank")
+    )
+    gaps = known_gaps.select(
+        "set_id", "archive_type", "day", F.explode(catalog.series_of(F.col("archive_type"))).alias("series"),
+        F.lit(0).cast("bigint").alias("n_rows"), F.lit(1).alias("rank"),
     )
-    blanks = (
-        _series_cells(cells, catalog)
-        .groupBy(*FRAGMENT_KEY)
-        .agg(F.count(F.when(F.length("value") == 0, 1)).alias("n_blank"))
+    merged = counts.unionByName(gaps).groupBy("set_id", "archive_type", "day", "series").agg(
+        F.min_by("n_rows", "rank").alias("n_rows")
     )
-    joined = per_archive.join(blanks, FRAGMENT_KEY, "left")
-    n_blank = F.coalesce("n_blank", F.lit(0)).cast("bigint")
-    return joined.select(*FRAGMENT_KEY, "n_rows", n_blank.alias("n_blank"), (F.col("n_rows") - n_blank).alias("n_kept"))
+    return merged.select("set_id", "archive_type", "day", "series", F.col("n_rows").cast("bigint").alias("n_rows"))
 
 
 def fragment_manifest(accepted: DataFrame, known_gaps: DataFrame, fragments: DataFrame, catalog: LayoutCatalog) -> DataFrame:

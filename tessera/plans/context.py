@@ -167,4 +167,4 @@ class ArchiveRun:
 
     @cached_property
     def manifest(self) -> DataFrame:
-        return fragment.fragment_manifest(self.accepted, self.known_gaps, self.fragments, self.catalog)
+        return fragment.manifest_from_cells(self.chosen_cells, self.known_gaps, self.catalog)
