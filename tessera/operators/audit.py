@@ -59,21 +59,29 @@ def resolve_columns(keyed_files: DataFrame, catalog: LayoutCatalog) -> DataFrame
     return staged.select("path", "series", "position", "resolved_by", ok.alias("ok"))
 
 
+def _all_resolved(catalog: LayoutCatalog) -> Column:
+    """Whether every target column of a file's type resolves inside its row width.
+
+    A per-row test over the literal list of the type's targets, so the file
+    facts are used once; null (no layout) counts as resolved.
+    """
+    def ok(t: Column) -> Column:
+        title = F.lower(t["title"])
+        by_title = (F.length(title) > 0) & F.col("header").isNotNull() & F.map_contains_key("header", title)
+        position = F.when(by_title, F.try_element_at("header", title)).when(t["idx"] >= 0, t["idx"])
+        return position.isNotNull() & (position < F.col("width"))
+
+    return F.coalesce(F.forall(_targets(catalog, F.col("archive_type")), ok), F.lit(True))
+
+
 def audit_archives(keyed_files: DataFrame, catalog: LayoutCatalog) -> DataFrame:
     """One verdict per raw file: accepted with its data-row count, or the first reason it fails."""
-    unresolved = (
-        resolve_columns(keyed_files, catalog)
-        .where(~F.col("ok"))
-        .select("path", F.lit(True).alias("unresolved"))
-        .distinct()
-    )
-    joined = keyed_files.join(unresolved, "path", "left")
     error = (
         F.when(F.col("set_id").isNull(), F.lit(UNKNOWN_KEY))
         .when(F.col("error").isNotNull(), F.col("error"))
-        .when(F.col("unresolved") & (F.col("n_rows") > 0), F.lit(COLUMN_NOT_FOUND))
+        .when(~_all_resolved(catalog) & (F.col("n_rows") > 0), F.lit(COLUMN_NOT_FOUND))
     )
-    return joined.select(
+    return keyed_files.select(
         "path", "set_id", "archive_type", "day",
         F.when(error.isNull(), F.col("n_rows")).otherwise(F.lit(0)).cast("bigint").alias("n_rows"),
         error.alias("error"),

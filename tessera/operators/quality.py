@@ -164,13 +164,17 @@ def out_of_order_rows(cells: DataFrame) -> DataFrame:
     ``cells`` are decoded cells with all fields (``decode_cells(..., with_fields=True)``),
     so one decoding pass yields both the row time and the whole row.  A file is
     decoded by one task and cannot be split, so ordering within a file is a
-    window over that one file; the window spills to disk when large.
+    window over that one file; the window spills to disk when large.  The
+    file's marker row (no row number, time or fields) sorts first and takes
+    part in no comparison, so an accepted file without data rows still gets a
+    row from the same branch.
     """
-    rows = cells.where(F.col("row_no").isNotNull()).select("path", "row_no", trim_space(F.col("time")).alias("time"), "fields")
+    rows = cells.select("path", "row_no", trim_space(F.col("time")).alias("time"), "fields")
     by_file = Window.partitionBy("path")
-    before = by_file.orderBy("row_no").rowsBetween(Window.unboundedPreceding, -1)
+    ordered = by_file.orderBy(F.col("row_no").asc_nulls_first())
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
     t = F.col("time")
-    present = F.length(t) > 0
+    present = F.coalesce(F.length(t) > 0, F.lit(False))
     as_long = t.try_cast("bigint")
     staged = rows.select(
         "path", "row_no", "fields", t.alias("time"), present.alias("present"),
@@ -178,23 +182,18 @@ def out_of_order_rows(cells: DataFrame) -> DataFrame:
         F.bool_and(F.when(present, is_integer_text(t) & as_long.isNotNull())).over(by_file).alias("all_int"),
         F.max(F.when(present, as_long)).over(before).alias("max_long"),
         F.max(F.when(present, t)).over(before).alias("max_text"),
-        F.lag("fields").over(by_file.orderBy("row_no")).alias("prev_fields"),
+        F.lag("fields").over(ordered).alias("prev_fields"),
     )
     use_int = F.coalesce("all_int", F.lit(False))
     backwards = F.col("present") & F.when(use_int, F.col("t_long") < F.col("max_long")).otherwise(
         F.col("time") < F.col("max_text")
     )
-    counted = staged.groupBy("path").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count(F.when(backwards, 1)).alias("n_backwards"),
-        F.count(F.when(F.col("fields") == F.col("prev_fields"), 1)).alias("n_repeats"),
-    )
-    # Accepted files without data rows still get a row.
-    empty = cells.where(F.col("row_no").isNull() & (F.col("n_rows") == 0)).select(
-        "path", F.lit(0).cast("bigint").alias("n_rows"), F.lit(0).cast("bigint").alias("n_backwards"),
-        F.lit(0).cast("bigint").alias("n_repeats"),
+    data = F.col("row_no").isNotNull()
+    return staged.groupBy("path").agg(
+        F.count(F.when(data, 1)).alias("n_rows"),
+        F.count(F.when(data & backwards, 1)).alias("n_backwards"),
+        F.count(F.when(data & (F.col("fields") == F.col("prev_fields")), 1)).alias("n_repeats"),
     )
-    return counted.unionByName(empty)
 
 
 TRADE_COLUMNS = ("id", "price", "qty", "quote_qty", "time", "is_buyer_maker")
