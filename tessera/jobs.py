@@ -303,8 +303,7 @@ def fragment_manifest(spark: SparkSession, root: str) -> DataFrame:
 def fragment_row_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Published fragments against the non-blank cells of their archives."""
     run = _run(spark, root)
-    blanks = fragment.blank_value_counts(run.chosen_cells, run.catalog)
-    return fragment.fragment_row_reconciliation(run.manifest, run.accepted, blanks, run.fragments)
+    return fragment.fragment_row_reconciliation(fragment.series_counts(run.chosen_cells, run.catalog), run.fragments)
 
 
 def manifest_storage_gaps(spark: SparkSession, root: str) -> DataFrame:

@@ -180,13 +180,15 @@ def upsert_fragments(old: DataFrame, new: DataFrame, new_manifest: DataFrame) ->
     return kept.select(*FRAGMENT_COLUMNS).unionByName(new.select(*FRAGMENT_COLUMNS))
 
 
-def fragment_row_reconciliation(manifest: DataFrame, accepted: DataFrame, blank_counts: DataFrame, fragments: DataFrame) -> DataFrame:
-    """Per fragment of an accepted archive: expected non-blank cells against stored rows."""
-    keys = manifest.join(accepted.select("set_id", "archive_type", "day").distinct(), ["set_id", "archive_type", "day"], "left_semi")
+def fragment_row_reconciliation(counts: DataFrame, fragments: DataFrame) -> DataFrame:
+    """Per fragment of an accepted archive: expected non-blank cells against stored rows.
+
+    ``counts`` is ``series_counts`` of the decoded cells; ``fragments`` are the
+    rows to check.  The two sides are computed independently, each decoding the
+    archives once.
+    """
     found = fragments.groupBy(*FRAGMENT_KEY).agg(F.count(F.lit(1)).alias("found"))
-    joined = keys.select(*FRAGMENT_KEY).join(blank_counts.select(*FRAGMENT_KEY, "n_kept"), FRAGMENT_KEY, "left").join(
-        found, FRAGMENT_KEY, "left"
-    )
+    joined = counts.select(*FRAGMENT_KEY, "n_kept").join(found, FRAGMENT_KEY, "left")
     expected = F.coalesce("n_kept", F.lit(0)).cast("bigint")
     found_n = F.coalesce("found", F.lit(0)).cast("bigint")
-    return joined.select(*FRAGMENT_KEY, expected.alias("expected"), found_n.alias("found"), (expected == found_n).alias("match"))
+    return joined.select(*FRAGMENT_KEY, expected.alias("expected"), found_n.alias("found"), (expected == found_n).alias("match"))
\ No newline at end of file
