@@ -8,6 +8,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 # Settings every job relies on: UTC dates, adaptive execution, dynamic partition
 # overwrite for idempotent per-fragment replacement, and no web UI.
@@ -22,9 +23,10 @@ SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-# Catalog-sized tables (sets, series, layouts and per-set summaries) above this
-# many rows are joined by shuffling instead of broadcasting.
+# Catalog-sized tables (sets, series, layouts, per-set summaries, path lists)
+# are broadcast only below both bounds; above either one the join shuffles.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 64 << 20
 
 
 def local_session(master: str = "local[*]", shuffle_partitions: int = 8, checkpoint_dir: str | None = None) -> SparkSession:
@@ -73,6 +75,23 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), f"tessera-{name}-{uuid.uuid4().hex}")
 
 
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after counting it; above ``limit`` rows it is shuffled."""
-    return F.broadcast(df) if df.count() <= limit else df
+def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, byte_limit: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Broadcast ``df`` only after measuring it; above either bound it is shuffled.
+
+    One aggregation counts the rows and the bytes of its text and binary
+    columns, and of nested columns as JSON text; other columns count 8 bytes.
+    """
+    fixed = 0
+    sized = []
+    for f in df.schema.fields:
+        c = F.col(f.name)
+        if isinstance(f.dataType, (StringType, BinaryType)):
+            sized.append(F.coalesce(F.sum(F.octet_length(c)), F.lit(0)))
+        elif isinstance(f.dataType, (ArrayType, MapType, StructType)):
+            sized.append(F.coalesce(F.sum(F.octet_length(F.to_json(c))), F.lit(0)))
+        else:
+            fixed += 8
+    row = df.agg(F.count(F.lit(1)).alias("n"), *(c.alias(f"b{i}") for i, c in enumerate(sized))).first()
+    n = row["n"]
+    size = n * fixed + sum(row[f"b{i}"] for i in range(len(sized)))
+    return F.broadcast(df) if n <= limit and size <= byte_limit else df
