@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import mixing, quality_rules, sharding
+from tessera.llm import language_model, mixing, pieces, quality_rules, sharding, top_k
 from tessera.llm.frames import read_table
 
 
+def piece_model(folder: str | None = None) -> bytes:
+    """The SentencePiece model file of a tokenizer folder (default: the environment's TOKENIZER_DIR)."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        return f.read()
+
+
 def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Measure every document once, and judge it by the current rule policy."""
     return quality_rules.apply_policy(quality_rules.quality_ledger(read_table(spark, folder, "documents")))
@@ -24,3 +32,18 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     return sharding.shard_documents(read_table(spark, folder, "documents")).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def top_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best matches of every hundredth vector among all others."""
+    return top_k.top_k_products(top_k.integer_vectors(read_table(spark, folder, "embeddings")), "vec_id % 100 = 0")
+
+
+def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of every document, checked by decoding them."""
+    return pieces.encode_documents(read_table(spark, folder, "documents"), piece_model())
+
+
+def score_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model scores of every document, a tenth of them held out from training."""
+    return language_model.score_documents(read_table(spark, folder, "documents"))

@@ -67,7 +67,7 @@ def resolve_revisits(records: DataFrame, block_seconds: int = 86_400) -> DataFra
     base = with_value(
         records.select("record_id", "url", "fetched_at", "record_type", "status", "headers"), "canonical", canonical_url(F.col("url"))
     )
-    base = with_value(base, "_h", F.map_from_entries(_lower_names(F.col("headers"))))
+    base = with_value(base, "_h", _lower_names(F.col("headers")))
     is_full = (F.col("record_type") == "response") & (F.col("status") == 200)
     is_revisit = F.col("record_type") == "revisit"
     events = base.where(is_full | is_revisit).select(
@@ -100,7 +100,9 @@ def resolve_revisits(records: DataFrame, block_seconds: int = 86_400) -> DataFra
         lost.select("record_id", "url", "canonical", "fetched_at", "_headers").withColumn("_of", F.lit(None).cast(matched.schema["_of"].dataType))
     )
 
-    new, old = F.col("_headers"), F.col("_of.headers")
+    matched = with_value(matched, "_new", F.map_from_entries("_headers"))
+    matched = with_value(matched, "_old", F.map_from_entries("_of.headers"))
+    new, old = F.col("_new"), F.col("_old")
     tag, old_tag = _strong(new["etag"]), _strong(old["etag"])
     date, old_date = F.trim(new["last-modified"]), F.trim(old["last-modified"])
     outcome = (
