@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import language_model, mixing, pieces, quality_rules, sharding, top_k
+from tessera.llm import language_model, mixing, near_duplicates as near_dup, pieces, quality_rules, sharding, top_k
 from tessera.llm.frames import read_table
 
 
@@ -47,3 +47,8 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Language-model scores of every document, a tenth of them held out from training."""
     return language_model.score_documents(read_table(spark, folder, "documents"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate class of every document."""
+    return near_dup.near_duplicate_classes(read_table(spark, folder, "documents"))
