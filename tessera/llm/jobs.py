@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import language_model, mixing, near_duplicates as near_dup, pieces, quality_rules, sharding, top_k
+from tessera.llm import language_model, mixing, pieces, quality_classifier, quality_rules, sharding, top_k
+from tessera.llm import near_duplicates as near_dup
 from tessera.llm.frames import read_table
 
 
@@ -52,3 +53,8 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return near_dup.near_duplicate_classes(read_table(spark, folder, "documents"))
+
+
+def classify_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge every document by classifiers learned from the labelled ones."""
+    return quality_classifier.classify_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
