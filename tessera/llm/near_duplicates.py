@@ -30,7 +30,7 @@ SAMPLES = BANDS * BAND_SAMPLES
 DRAWS = 1 << 14  # prepared random draws per sample
 IDF_WORDS = 50_000  # words with a document frequency of their own; rarer ones share that of the rarest
 GROUP_ROWS = 20_000  # texts with one band value that a task compares; larger groups are split
-WORTH_CHECKING = 0.55  # estimated similarity from which a pair is verified
+WORTH_CHECKING = 0.6  # estimated similarity from which a pair is verified
 SETTLED = 0.8  # estimated similarity from which a text needs no second partner in its group
 BATCH_BYTES = 1 << 21
 
@@ -168,44 +168,48 @@ def _tools(shared: dict) -> tuple[Shingles, Sampler]:
     return shared["tools"]
 
 
-def _links(ids: np.ndarray, seen: np.ndarray) -> list[np.ndarray]:
-    """Pairs worth verifying among texts that share a band value; ``seen`` has one byte per sample.
+def _links(ids: np.ndarray, seen: np.ndarray, roots: np.ndarray, once: bool) -> list[np.ndarray]:
+    """Pairs worth verifying among texts that share a band value and are not in one class yet.
 
-    The first text is compared with the rest.  Those that are clearly its like
-    need no other partner here; the rest go on with the next text in turn.
+    ``seen`` has one byte per sample.  The text that is most like the others is
+    compared with all of them, as edited copies are most like their common
+    source.  Unless ``once``, those that are not clearly its like then go on
+    among themselves.
     """
     out = []
-    while len(ids) > 1:
-        close = (seen[1:] == seen[0]).mean(1)
-        near = ids[1:][close >= WORTH_CHECKING]
-        out.append(np.column_stack([np.full(len(near), ids[0]), near]))
+    while len(ids) > 1 and (roots != roots[0]).any():
+        some = seen[:: -(-len(ids) // 48)]
+        middle = int(np.argmax([(some == s).sum() for s in seen])) if len(ids) > 2 else 0
+        close = (seen == seen[middle]).mean(1)
+        near = ids[(close >= WORTH_CHECKING) & (roots != roots[middle])]
+        out.append(np.column_stack([np.full(len(near), ids[middle]), near]))
         rest = close < SETTLED
-        ids, seen = ids[1:][rest], seen[1:][rest]
+        rest[middle] = False
+        if once:
+            break
+        ids, seen, roots = ids[rest], seen[rest], roots[rest]
     return out
 
 
-def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """Distinct pairs ``a < b`` of texts (``id, samples``) that share a band and look alike."""
-    bands = texts.select("id", F.explode(F.array(*[
-        F.struct(
-            F.xxhash64(F.lit(b), F.substring("samples", 4 * BAND_SAMPLES * b + 1, 4 * BAND_SAMPLES)).alias("key"),
-            F.lit(1 - b % 2 * 2).alias("turn"),  # every other band starts from the largest id
-        ) for b in range(BANDS)
-    ])).alias("band"), "brief").select("band.*", "id", "brief")
-    shared = bands.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+def candidate_pairs(texts: DataFrame, once: bool) -> DataFrame:
+    """Distinct pairs ``a < b`` of texts (``id, root, samples, brief``) of different classes that share a band and look alike."""
+    bands = texts.select("id", "root", "brief", F.explode(F.array(*[
+        F.xxhash64(F.lit(b), F.substring("samples", 4 * BAND_SAMPLES * b + 1, 4 * BAND_SAMPLES)) for b in range(BANDS)
+    ])).alias("key"))
+    shared = bands.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
     split = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / GROUP_ROWS)).cast("int")
-    rows = bands.join(shared, "key").select("key", split.alias("part"), (F.col("turn") * F.col("id")).alias("order"), "brief")
-    rows = rows.repartition("key", "part").sortWithinPartitions("key", "part", "order")
+    rows = bands.join(shared.where("low < high"), "key").select("key", split.alias("part"), "id", "root", "brief")
+    rows = rows.repartition("key", "part").sortWithinPartitions("key", "part", "id")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []  # the group that may go on in the next batch
+        kept: list[tuple[np.ndarray, ...]] = []  # the group that may go on in the next batch
 
-        def pairs_of(group: np.ndarray, ids: np.ndarray, seen: np.ndarray) -> pa.RecordBatch:
+        def pairs_of(group: np.ndarray, ids: np.ndarray, seen: np.ndarray, roots: np.ndarray) -> pa.RecordBatch:
             cut = np.flatnonzero((group[1:] != group[:-1]).any(1)) + 1
             found = [np.empty((0, 2), np.int64)]
             for a, b in zip(np.r_[0, cut], np.r_[cut, len(group)], strict=True):
-                found += _links(ids[a:b], seen[a:b])
-            pairs = np.sort(np.abs(np.concatenate(found)), axis=1)
+                found += _links(ids[a:b], seen[a:b], roots[a:b], once)
+            pairs = np.sort(np.concatenate(found), axis=1)
             return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
         for b in batches:
@@ -213,19 +217,25 @@ def candidate_pairs(texts: DataFrame) -> DataFrame:
                 continue
             group = np.column_stack([b.column("key").to_numpy(), b.column("part").to_numpy()])
             seen = np.frombuffer(b"".join(b.column("brief").to_pylist()), np.uint8).reshape(-1, SAMPLES)
-            kept.append((group, b.column("order").to_numpy(), seen))
+            kept.append((group, b.column("id").to_numpy(), seen, b.column("root").to_numpy()))
             if (group[-1] == kept[0][0][0]).all():
                 continue
-            group, ids, seen = (np.concatenate(x) for x in zip(*kept, strict=True))
-            last = np.flatnonzero((group != group[-1]).any(1))[-1] + 1
-            yield pairs_of(group[:last], ids[:last], seen[:last])
-            kept = [(group[last:], ids[last:], seen[last:])]
+            all_rows = [np.concatenate(x) for x in zip(*kept, strict=True)]
+            last = np.flatnonzero((all_rows[0] != group[-1]).any(1))[-1] + 1
+            yield pairs_of(*(x[:last] for x in all_rows))
+            kept = [tuple(x[last:] for x in all_rows)]
         if kept:
             yield pairs_of(*(np.concatenate(x) for x in zip(*kept, strict=True)))
 
     return rows.mapInArrow(compare, "a long, b long").distinct()
 
 
+def _with_roots(texts: DataFrame, links: DataFrame) -> DataFrame:
+    """``texts`` with ``root``, the smallest id that links lead to."""
+    roots = connected_components(links).withColumnRenamed("root", "_root")
+    return texts.join(roots, "id", "left").withColumn("root", F.coalesce("_root", "id")).drop("_root")
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``class_id``, the smallest ``doc_id`` among the document and its near duplicates.
 
@@ -258,12 +268,6 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     # Exact copies are one text from here on, named by the smallest of their ids.
     distinct = sampled.groupBy("digest").agg(F.min("doc_id").alias("id"), F.min("samples").alias("samples"), F.min("brief").alias("brief"))
     distinct = stored(distinct, "texts")
-    pairs = stored(candidate_pairs(distinct.where("id IS NOT NULL").select("id", "samples", "brief")), "pairs")
-
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select(F.col("b").alias("doc_id"))).distinct()
-    bodies = stored(texts.join(bounded_broadcast(wanted), "doc_id", "left_semi"), "bodies")
-    both = pairs.join(bodies.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-    both = both.join(bodies.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles, _ = _tools(shared.value)
@@ -280,9 +284,23 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
                 alike.append(overlap >= SIMILARITY * (v.sum() + w.sum() - overlap))
             yield b.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
-    links = both.select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long")
-    roots = connected_components(links)
-    named = distinct.select("digest", "id").join(roots, "id", "left").select("digest", F.coalesce("root", "id").alias("class_id"))
+    def verified(pairs: DataFrame) -> DataFrame:
+        """The pairs whose texts are similar enough; only texts that occur in a pair are moved."""
+        wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select(F.col("b").alias("doc_id"))).distinct()
+        bodies = stored(texts.join(bounded_broadcast(wanted), "doc_id", "left_semi"), "bodies")
+        both = pairs.join(bodies.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+        both = both.join(bodies.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
+        return both.select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long")
+
+    # First each text is compared with the middle of its groups.  That joins most copies, so
+    # few pairs are left when all groups that still hold several classes are searched through.
+    named = distinct.where("id IS NOT NULL").withColumn("root", F.col("id"))
+    first = stored(candidate_pairs(named, once=True), "pairs")
+    links = stored(verified(first), "links")
+    named = stored(_with_roots(named, links), "classes")
+    more = stored(candidate_pairs(named, once=False).join(first, ["a", "b"], "left_anti"), "pairs")
+    named = _with_roots(named, links.union(verified(more)))
+    named = distinct.select("digest", "id").join(named.select("id", "root"), "id", "left").select("digest", F.col("root").alias("class_id"))
     return sampled.select("doc_id", "digest").join(named, "digest").select("doc_id", "class_id")
 
 
