@@ -29,7 +29,7 @@ OWN_CLASSES = 95  # most frequent words, each a class of its own
 ENDING_CLASSES = 32  # the others, by a hash of their last three bytes
 START = OWN_CLASSES + ENDING_CLASSES  # stands before the first word
 CLASSES = START + 1
-KNOWN_WORDS = 200_000  # words whose counts every task holds; the others are joined
+KNOWN_WORDS = 120_000  # words whose counts every task holds; the others are joined
 KNOWN_BYTES = 64  # longer words are always joined
 SMOOTHING = 0.1
 END = b""  # the token after the last word
