@@ -5,7 +5,7 @@ All of them stay inside the JVM so they take part in whole-stage code generation
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Unicode White_Space characters: the set removed when a time or value cell is
@@ -23,11 +23,10 @@ WHITESPACE = (
 # with an optional point and digits on at least one side, optional exponent.
 PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# Words whose presence (case-insensitive substring) marks a CSV first row as a header.
-HEADER_WORDS = ("time", "date", "id")
-
-# Largest number of decimal places a series may be formatted to.
-MAX_DECIMALS = 18
+# Decimal places up to which the exact decimal type below also holds the digit that
+# decides the rounding, and the most places a value can be formatted to.
+EXACT_PLACES = 17
+MAX_DECIMALS = 30
 
 # Exact decimal type used between parsing and formatting: 20 integer digits hold
 # every magnitude below 1e20, 18 fraction digits hold every supported precision.
@@ -39,21 +38,6 @@ def trim_space(c: Column) -> Column:
     return F.btrim(c, F.lit(WHITESPACE))
 
 
-def is_blank(c: Column) -> Column:
-    """True when nothing is left after trimming (null counts as blank)."""
-    return F.coalesce(F.length(trim_space(c)) == 0, F.lit(True))
-
-
-def is_header_row(fields: Column) -> Column:
-    """True if any field, lower-cased, contains one of the header words."""
-    return F.exists(
-        fields,
-        lambda x: F.lower(x).contains(HEADER_WORDS[0])
-        | F.lower(x).contains(HEADER_WORDS[1])
-        | F.lower(x).contains(HEADER_WORDS[2]),
-    )
-
-
 def parse_number(value: Column) -> Column:
     """The exact decimal of a plain number below 1e20 in magnitude, else null."""
     return F.when(value.rlike(PLAIN_NUMBER), value.try_cast(EXACT_DECIMAL))
@@ -64,22 +48,37 @@ def is_plain_number(value: Column) -> Column:
     return parse_number(value).isNotNull()
 
 
-def format_decimal(value: Column, decimals: Column) -> Column:
-    """Round a numeric text half away from zero to ``decimals`` places.
+def _plain_digits(value: Column) -> Column:
+    """A number without exponent; its fraction is exact to at least 18 places."""
+    wide = [value.try_cast(f"decimal(38,{scale})").cast("string") for scale in (37, 27, 18)]
+    return F.when(value.contains("e") | value.contains("E"), F.coalesce(*wide)).otherwise(value)
+
+
+def _cut(value: Column, places: int) -> Column:
+    """A plain number with its fraction cut, not rounded, after ``places`` digits."""
+    return F.regexp_extract(value, rf"^[+-]?[0-9]*(\.[0-9]{{0,{places}}})?", 0)
+
+
+def with_formatted(df: DataFrame, name: str, decimals: str) -> DataFrame:
+    """Round the numeric text in column ``name`` half away from zero to ``decimals`` places.
 
     The result has exactly ``decimals`` fraction digits, no exponent and no minus
-    sign on zero.  Text that is not a plain number below 1e20, and any value whose
-    ``decimals`` is null, passes through unchanged.  ``round`` needs a literal
-    scale, so there is one branch per supported precision.
+    sign on zero.  Text that is not a plain number below 1e20, any value whose
+    ``decimals`` is null, and one that would need more than 38 digits pass
+    unchanged.  Surplus digits are cut before the one rounding.  ``round`` needs
+    a literal scale, so there is one branch per precision; the parsed number is a
+    column of its own, so that it is parsed once.
     """
-    exact = parse_number(value)
-    formatted = None
-    for d in range(MAX_DECIMALS + 1):
-        branch = F.round(exact, d).cast(f"decimal(38,{d})").cast("string")
-        formatted = (
-            F.when(decimals == d, branch) if formatted is None else formatted.when(decimals == d, branch)
-        )
-    return F.coalesce(formatted, value)
+    value, d = F.col(name), F.col(decimals)
+    number = value.rlike(PLAIN_NUMBER)
+    long = (F.length(value) > 19) | value.contains("e") | value.contains("E")
+    exact = F.when(number, F.when(long, _cut(_plain_digits(value), 18)).otherwise(value).try_cast(EXACT_DECIMAL))
+    df = df.withColumn("_exact", exact).withColumn("_digits", F.when((d > EXACT_PLACES) & number, _plain_digits(value)))
+    formatted = F.when(d == 0, F.round("_exact", 0).cast("decimal(38,0)").cast("string"))
+    for n in range(1, MAX_DECIMALS + 1):
+        parsed = F.col("_exact") if n <= EXACT_PLACES else _cut(F.col("_digits"), n + 1).try_cast(f"decimal(38,{n + 1})")
+        formatted = formatted.when(d == n, F.round(parsed, n).cast(f"decimal(38,{n})").cast("string"))
+    return df.withColumn(name, F.coalesce(formatted, value)).drop("_exact", "_digits")
 
 
 def archive_symbol(id_parts: Column) -> Column:

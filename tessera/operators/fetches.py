@@ -98,6 +98,11 @@ def known_gap_days(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def known_empty_days(outcomes: DataFrame) -> DataFrame:
+    """Days that any attempt confirmed as empty, whatever other attempts brought."""
+    return outcomes.where(F.col("outcome") == "known_empty").select("set_id", "archive_type", "day").distinct()
+
+
 def retry_summary(outcomes: DataFrame) -> DataFrame:
     """Per set and archive type: attempts, distinct days and how the attempts ended."""
     o = F.col("outcome")

@@ -15,7 +15,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.text import format_decimal, trim_space
+from tessera.functions.text import trim_space, with_formatted
 from tessera.operators.catalog import LayoutCatalog
 from tessera.session import bounded_broadcast
 from tessera.settings import SETTLE_DELAY
@@ -94,10 +94,7 @@ def fragment_records(cells: DataFrame, catalog: LayoutCatalog) -> DataFrame:
 def normalize_values(fragments: DataFrame, precision: DataFrame) -> DataFrame:
     """Format numeric values to the (set, series) precision; other text is unchanged."""
     joined = fragments.join(bounded_broadcast(precision.select("set_id", "series", "decimals")), ["set_id", "series"], "left")
-    return joined.select(
-        "set_id", "series", "day", "row_no", "time",
-        format_decimal(F.col("value"), F.col("decimals")).alias("value"),
-    )
+    return with_formatted(joined, "value", "decimals").select("set_id", "series", "day", "row_no", "time", "value")
 
 
 def series_counts(cells: DataFrame, catalog: LayoutCatalog) -> DataFrame:

@@ -14,9 +14,9 @@ from tessera.functions.text import hours_between, is_integer_text, parse_number,
 from tessera.settings import LATE_THRESHOLD
 from tessera.sources.archives import decode_records
 
-# Relative standard error of the distinct-time sketch: 4 standard errors stay
-# inside 2%, so well under 1% of groups exceed 2% error.
-DISTINCT_RSD = 0.005
+# Base-2 logarithm of the distinct-time sketch's slots: a standard error of 0.6%,
+# so well under 1% of groups exceed 2% error.
+TIME_SKETCH_SIZE = 15
 # Accuracy of approximate percentiles: the rank error is at most n / accuracy,
 # here 0.1% of a group's values.
 PERCENTILE_ACCURACY = 1_000
@@ -79,11 +79,17 @@ def archive_volume_by_day(audit: DataFrame, inventory: DataFrame) -> DataFrame:
 
 
 def approx_fragment_counts(fragments: DataFrame) -> DataFrame:
-    """Per series and day: exact rows and sets, approximate distinct times."""
-    return fragments.groupBy("series", "day").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("set_id").alias("n_sets"),
-        F.approx_count_distinct("time", DISTINCT_RSD).alias("approx_times"),
+    """Per series and day: exact rows and sets, approximate distinct times.
+
+    Each set's times are sketched first, and the compact sketches are merged.
+    """
+    by_set = fragments.groupBy("series", "day", "set_id").agg(
+        F.count(F.lit(1)).alias("n"), F.hll_sketch_agg("time", TIME_SKETCH_SIZE).alias("sketch")
+    )
+    return by_set.groupBy("series", "day").agg(
+        F.sum("n").alias("n_rows"),
+        F.count("set_id").alias("n_sets"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_times"),
     )
 
 

@@ -130,11 +130,18 @@ class ArchiveRun:
     def known_gaps(self) -> DataFrame:
         return fetches.known_gap_days(self.outcomes)
 
+    @cached_property
+    def known_empty(self) -> DataFrame:
+        return fetches.known_empty_days(self.outcomes)
+
     # ------------------------------------------------------------ fragments
-    def cells(self, now: datetime | None = "clock") -> DataFrame:
-        """Decoded cells of the archives chosen at ``now`` (None: no settle delay)."""
+    def cells(self, now: datetime | None = "clock", raw: DataFrame | None = None) -> DataFrame:
+        """Decoded cells of the archives chosen at ``now`` (None: no settle delay).
+
+        ``raw`` narrows the keyed raw files, so that only its files are decoded.
+        """
         when = self.clock.now if now == "clock" else now
-        chosen = fragment.choose_archives(self.keyed_raw, self.inventory, when)
+        chosen = fragment.choose_archives(self.keyed_raw if raw is None else raw, self.inventory, when)
         return fragment.decoded_cells(chosen, self.catalog)
 
     @cached_property
@@ -167,4 +174,4 @@ class ArchiveRun:
 
     @cached_property
     def manifest(self) -> DataFrame:
-        return fragment.manifest_from_cells(self.chosen_cells, self.known_gaps, self.catalog)
+        return fragment.manifest_from_cells(self.chosen_cells, self.known_empty, self.catalog)

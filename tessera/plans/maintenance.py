@@ -12,13 +12,13 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.operators import coverage, fragment, sets
-from tessera.operators.fragment import FRAGMENT_COLUMNS
+from tessera.operators import audit, coverage, fragment, sets
 from tessera.plans import ingest
 from tessera.plans.context import ArchiveRun
 from tessera.sinks import tables
-from tessera.session import cut_lineage
+from tessera.session import bounded_broadcast, cut_lineage
 from tessera.settings import SETTLE_DELAY
+from tessera.sources.archives import scan_archive_files
 
 KEY = coverage.WORK_KEY
 
@@ -40,8 +40,9 @@ def chosen_verdicts(run: ArchiveRun, settle: bool = True) -> DataFrame:
 
 
 def _fragments_of_keys(run: ArchiveRun, keys: DataFrame) -> DataFrame:
-    typed = run.fragments.withColumn("archive_type", run.catalog.type_of(F.col("series")))
-    return typed.join(keys.select(*KEY), KEY, "left_semi").select(*FRAGMENT_COLUMNS)
+    """Fragments of the given archive keys; no other file is decoded."""
+    raw = run.keyed_raw.join(bounded_broadcast(keys.select(*KEY).distinct()), KEY, "left_semi")
+    return fragment.normalize_values(fragment.fragment_records(run.cells(raw=raw), run.catalog), run.precision)
 
 
 def repair_incomplete_days(run: ArchiveRun) -> DataFrame:
@@ -109,18 +110,14 @@ def reprocess_archive_day(run: ArchiveRun, set_id: str, archive_type: str, day:
 
     Without ``day`` the latest day with an archive passing audit is taken.
     """
+    named = (F.col("set_id") == set_id) & (F.col("archive_type") == archive_type)
     if day is None:
-        latest = run.audit.where(
-            (F.col("set_id") == set_id) & (F.col("archive_type") == archive_type) & F.col("error").isNull()
-        ).agg(F.max("day").alias("day")).first()
+        facts = scan_archive_files(run.keyed_raw.where(named))
+        audited = audit.audit_archives(run.inventory.where(named).join(facts, "path", "left"), run.catalog)
+        latest = audited.where(F.col("error").isNull()).agg(F.max("day").alias("day")).first()
         day = latest["day"] if latest else None
-    if day is None:
-        return run.fragments.where(F.lit(False))
-    cells = run.cells(now=None)
-    records = fragment.fragment_records(
-        cells.where((F.col("set_id") == set_id) & (F.col("archive_type") == archive_type) & (F.col("day") == F.lit(day))),
-        run.catalog,
-    )
+    raw = run.keyed_raw.where(named & (F.col("day") == F.lit(day).cast("date")))
+    records = fragment.fragment_records(run.cells(now=None, raw=raw), run.catalog)
     return fragment.normalize_values(records, run.precision)
 
 

@@ -2,9 +2,9 @@
 
 Layout under one output folder::
 
-    fragments/   Parquet, partitioned by set_id, series, day; each row carries
-                 the run_id that wrote it.  A run replaces exactly the (set,
-                 series, day) partitions it rewrites (dynamic overwrite).
+    fragments/   Parquet, partitioned by run_id, set_id, series, day.  A run
+                 writes only partitions of its own, so what earlier runs
+                 published stays readable until its manifest replaces it.
     manifest/    Parquet log, partitioned by run_id: one row per fragment the
                  run settled, with its row count (0 for an emptied fragment).
     quarantine/  Parquet log, partitioned by run_id: rejected raw files.
@@ -54,7 +54,7 @@ def _write_log(df: DataFrame, path: str, run_id: int) -> None:
 
 
 def write_fragments(fragments: DataFrame, root: str, run_id: int) -> None:
-    """Write fragment rows, replacing whole (set, series, day) partitions.
+    """Write a run's fragment rows beside those of earlier runs, a partition per (set, series, day).
 
     Rows are clustered by fragment and ordered by ``row_no`` inside each file,
     so a reader of one partition sees the rows in file order.
@@ -66,7 +66,7 @@ def write_fragments(fragments: DataFrame, root: str, run_id: int) -> None:
         .sortWithinPartitions(*FRAGMENT_KEY, "row_no")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*FRAGMENT_KEY)
+        .partitionBy("run_id", *FRAGMENT_KEY)
         .parquet(_path(root, "fragments"))
     )
 

@@ -23,10 +23,12 @@ from __future__ import annotations
 
 import csv
 import io
+import lzma
+import re
 import sys
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -48,8 +50,9 @@ CONTAINER_ERRORS = (INVALID_EXTENSION, INVALID_ZIP, CSV_COUNT)
 # Words whose presence (case-insensitive substring) marks a first row as a header.
 HEADER_WORDS = ("time", "date", "id")
 
-# Upper bound on the columns of one CSV; only used to type every column as text.
-_MAX_COLUMNS = 4096
+# What a damaged, encrypted or unsupported ZIP raises when it is opened or read.
+_ZIP_FAILURES = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
+
 # Bytes the CSV parser reads per block; bounds the rows held per batch.
 _BLOCK_BYTES = 1 << 20
 # Parsed batches of a file up to this size are kept from the validating pass and
@@ -118,7 +121,7 @@ def _csv_opener(path: str, content: bytes):
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
         names = [n for n in archive.namelist() if n.endswith(".csv") and "/" not in n]
-    except (zipfile.BadZipFile, zlib.error, EOFError, ValueError, OSError):
+    except _ZIP_FAILURES:
         return None, INVALID_ZIP
     if len(names) != 1:
         return None, CSV_COUNT
@@ -129,106 +132,90 @@ def _csv_opener(path: str, content: bytes):
 # Bytes read to find the width of a file's first record.
 _PEEK_BYTES = 1 << 16
 
+# A quoted field, or white space before one; the latter is not part of the field.
+_SPACE_BEFORE_QUOTE = re.compile(r'("(?:[^"]|"")*")|(?:(?<=[,\n\r])|^)[^\S\n\r]+(?=")')
 
-def _first_width(opener) -> int | None:
-    """Number of fields in the first non-empty record, or None if it is not whole in the peek."""
-    with opener() as stream:
-        head = stream.read(_PEEK_BYTES)
-    complete = len(head) < _PEEK_BYTES
-    text = head.decode("utf-8", "replace")
-    width = None
-    try:
-        for record in csv.reader(io.StringIO(text, newline="")):
-            if not record:
-                continue
-            if width is None:
-                width = len(record)
-                if complete:
-                    return width
-            else:
-                # A second record began, so the first one was read whole.
-                return width
-    except csv.Error:
-        return None
-    return width if complete else None
 
+class _NeedsWholeFile(Exception):
+    """The file cannot be parsed in blocks as it is."""
 
-def _text_columns(width: int | None) -> dict[str, pa.DataType]:
-    """Every column typed as text: exactly ``width`` of them, or the upper bound."""
-    return {f"f{i}": pa.string() for i in range(width or _MAX_COLUMNS)}
 
+@dataclass(frozen=True)
+class _Csv:
+    """A CSV to parse: in blocks as stored, or (``size`` set) cleaned and in one block."""
 
-def _csv_batches(opener) -> Iterator[pa.RecordBatch]:
-    """Stream the CSV as batches of text columns, leading white space removed."""
+    open: Callable[[], io.BufferedIOBase]
+    size: int | None = None
 
-    def on_invalid(row):
-        # A row narrower or wider than the first row makes the whole file malformed.
-        return "error"
+    def whole(self) -> _Csv:
+        """The same file as valid UTF-8 without white space before quoted fields.
 
-    read = pcsv.ReadOptions(
-        autogenerate_column_names=True, use_threads=False, block_size=_BLOCK_BYTES
-    )
-    parse = pcsv.ParseOptions(
-        delimiter=",",
-        quote_char='"',
-        double_quote=True,
-        escape_char=False,
-        newlines_in_values=True,
-        ignore_empty_lines=True,
-        invalid_row_handler=on_invalid,
-    )
-    convert = pcsv.ConvertOptions(
-        column_types=_text_columns(_first_width(opener)),
-        strings_can_be_null=False,
-        quoted_strings_can_be_null=False,
-        null_values=[],
-    )
+        Bytes that are not UTF-8 become U+FFFD.  One block then holds records of
+        any length and files of any width.
+        """
+        with self.open() as stream:
+            text = stream.read().decode("utf-8", "replace")
+        data = _SPACE_BEFORE_QUOTE.sub(lambda m: m[1] or "", text).encode()
+        return _Csv(lambda: io.BytesIO(data), len(data))
+
+
+def _first_width(source: _Csv) -> int | None:
+    """Number of fields in the first non-empty record, or None if there is none."""
+    peek = _PEEK_BYTES if source.size is None else source.size + 1
+    with source.open() as stream:
+        head = stream.read(peek)
+    text = head.decode("utf-8", "replace")
+    csv.field_size_limit(sys.maxsize)
+    records = filter(None, csv.reader(io.StringIO(text, newline="")))
     try:
-        reader = pcsv.open_csv(
-            opener(), read_options=read, parse_options=parse, convert_options=convert
-        )
-    except pa.ArrowInvalid as exc:
-        message = str(exc).strip()
-        if message == "Empty CSV file":
-            return
-        if "cannot infer number of columns" not in message:
-            raise
-        # The first block holds no complete line: a one-line file without a final
-        # line break (or an unterminated quote).  Such a file is read whole.
-        with opener() as stream:
-            data = stream.read()
-        if not data.strip(b"\r\n"):
-            return
-        reader = pcsv.open_csv(
-            pa.BufferReader(data + b"\n"), read_options=read, parse_options=parse, convert_options=convert
-        )
+        first = next(records, None)
+        if len(head) == peek and next(records, None) is None:
+            raise _NeedsWholeFile  # the first record may go on after the peek
+    except csv.Error:
+        raise _NeedsWholeFile from None
+    return len(first) if first else None
+
+
+def _csv_batches(source: _Csv, on_invalid: str = "error") -> Iterator[pa.RecordBatch]:
+    """Stream the CSV as batches of text columns, leading white space removed.
+
+    A row narrower or wider than the first one makes the whole file malformed,
+    unless ``on_invalid`` is ``skip``.
+    """
+    width = _first_width(source)
+    if width is None:
+        return
+    block = _BLOCK_BYTES if source.size is None else min(source.size + 2, 2**31 - 1)
+    reader = pcsv.open_csv(
+        source.open() if source.size is None else pa.BufferReader(source.open().read() + b"\n"),
+        read_options=pcsv.ReadOptions(autogenerate_column_names=True, use_threads=False, block_size=block),
+        parse_options=pcsv.ParseOptions(
+            delimiter=",", quote_char='"', double_quote=True, escape_char=False,
+            newlines_in_values=True, ignore_empty_lines=True, invalid_row_handler=lambda row: on_invalid,
+        ),
+        convert_options=pcsv.ConvertOptions(
+            column_types={f"f{i}": pa.string() for i in range(width)},
+            strings_can_be_null=False, quoted_strings_can_be_null=False, null_values=[],
+        ),
+    )
     for batch in reader:
         if batch.num_rows == 0:
             continue
-        yield pa.RecordBatch.from_arrays(
-            [pc.utf8_ltrim_whitespace(c) for c in batch.columns],
-            names=batch.schema.names,
-        )
+        trimmed = [pc.utf8_ltrim_whitespace(c) for c in batch.columns]
+        if source.size is None:
+            for before, after in zip(batch.columns, trimmed, strict=True):
+                if pc.any(pc.and_not(pc.starts_with(after, '"'), pc.starts_with(before, '"'))).as_py():
+                    raise _NeedsWholeFile  # white space hid the start of a quoted field
+        yield pa.RecordBatch.from_arrays(trimmed, names=batch.schema.names)
 
 
-def _lenient_first_row(opener) -> tuple[list[str] | None, int | None]:
+def _lenient_first_row(source: _Csv) -> tuple[list[str] | None, int | None]:
     """First CSV row of a malformed file, read while skipping bad rows; None if unreadable."""
-    parse = pcsv.ParseOptions(
-        delimiter=",", quote_char='"', double_quote=True, escape_char=False,
-        newlines_in_values=True, ignore_empty_lines=True, invalid_row_handler=lambda row: "skip",
-    )
-    convert = pcsv.ConvertOptions(
-        column_types={f"f{i}": pa.string() for i in range(_MAX_COLUMNS)},
-        strings_can_be_null=False, quoted_strings_can_be_null=False, null_values=[],
-    )
-    read = pcsv.ReadOptions(autogenerate_column_names=True, use_threads=False, block_size=_BLOCK_BYTES)
     try:
-        reader = pcsv.open_csv(opener(), read_options=read, parse_options=parse, convert_options=convert)
-        for batch in reader:
-            if batch.num_rows:
-                return [pc.utf8_ltrim_whitespace(c)[0].as_py() for c in batch.columns], batch.num_columns
-    except Exception:
-        return None, None
+        for batch in _csv_batches(source, "skip"):
+            return [c[0].as_py() for c in batch.columns], batch.num_columns
+    except (pa.ArrowException, _NeedsWholeFile):
+        pass
     return None, None
 
 
@@ -262,48 +249,54 @@ class _Replay:
 def scan_file(path: str, content: bytes | None, keep: bool = False) -> tuple[FileFacts, object]:
     """First pass: validate one file completely.
 
-    Returns the facts and a source for the second pass: the opener, or with
+    Returns the facts and a source for the second pass: the CSV, or with
     ``keep`` and a file below ``_KEEP_BYTES`` of parsed text, its kept batches.
+    A file that does not parse in blocks is parsed once more as a whole.
     """
-    facts = FileFacts()
     opener, error = _csv_opener(path, content or b"")
     if error:
-        facts.error = error
-        return facts, None
-    total = 0
-    kept: list[pa.RecordBatch] | None = [] if keep else None
-    kept_bytes = 0
+        return FileFacts(error=error), None
+    source = _Csv(opener)
     try:
-        for batch in _csv_batches(opener):
-            if facts.first_row is None:
-                facts.width = batch.num_columns
-                facts.first_row = [c[0].as_py() for c in batch.columns]
-            total += batch.num_rows
-            if kept is not None:
-                kept_bytes += batch.nbytes
-                if kept_bytes > _KEEP_BYTES:
-                    kept = None
-                else:
-                    kept.append(batch)
-    except (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError):
-        facts.error = INVALID_ZIP
-        return facts, None
-    except (pa.ArrowException, UnicodeDecodeError):
-        facts.error = MALFORMED_CSV
-        facts.n_rows = 0
-        if facts.first_row is None:
-            facts.first_row, facts.width = _lenient_first_row(opener)
+        try:
+            return _scan_csv(source, keep)
+        except (pa.ArrowException, _NeedsWholeFile):
+            source = source.whole()
+            return _scan_csv(source, keep)
+    except (pa.ArrowException, _NeedsWholeFile):
+        facts = FileFacts(error=MALFORMED_CSV)
+        facts.first_row, facts.width = _lenient_first_row(source)
         if facts.first_row is not None:
             facts.has_header = is_header(facts.first_row)
             facts.header = header_map(facts.first_row) if facts.has_header else None
         return facts, None
+    except _ZIP_FAILURES:
+        return FileFacts(error=INVALID_ZIP), None
+
+
+def _scan_csv(source: _Csv, keep: bool) -> tuple[FileFacts, object]:
+    """Read a CSV to its end; raises if it is malformed or its container is damaged."""
+    facts, total = FileFacts(), 0
+    kept: list[pa.RecordBatch] | None = [] if keep else None
+    kept_bytes = 0
+    for batch in _csv_batches(source):
+        if facts.first_row is None:
+            facts.width = batch.num_columns
+            facts.first_row = [c[0].as_py() for c in batch.columns]
+        total += batch.num_rows
+        if kept is not None:
+            kept_bytes += batch.nbytes
+            if kept_bytes > _KEEP_BYTES:
+                kept = None
+            else:
+                kept.append(batch)
     if facts.first_row is not None:
         facts.has_header = is_header(facts.first_row)
         if facts.has_header:
             facts.header = header_map(facts.first_row)
             total -= 1
     facts.n_rows = total
-    return facts, (_Replay(kept) if kept is not None else opener)
+    return facts, (_Replay(kept) if kept is not None else source)
 
 
 def resolve_targets(facts: FileFacts, layout: LayoutTargets) -> list[int] | None:
@@ -569,11 +562,25 @@ def decode_cells(raw: DataFrame, layouts: dict[str, LayoutTargets], with_fields:
 CONTAINER_SCHEMA = "path string, error string"
 
 
+def _container_error(path: str, content: bytes) -> str | None:
+    """The container verdict of one file; a ZIP entry is unpacked to its end to test its checksum."""
+    opener, error = _csv_opener(path, content)
+    if error or file_extension(path) != "zip":
+        return error
+    try:
+        with opener() as stream:
+            while stream.read(_BLOCK_BYTES):
+                pass
+    except _ZIP_FAILURES:
+        return INVALID_ZIP
+    return None
+
+
 def _container_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         paths = batch.column("path").to_pylist()
         contents = batch.column("content")
-        errors = [_csv_opener(p, contents[i].as_py() or b"")[1] for i, p in enumerate(paths)]
+        errors = [_container_error(p, contents[i].as_py() or b"") for i, p in enumerate(paths)]
         yield pa.RecordBatch.from_arrays(
             [pa.array(paths, pa.string()), pa.array(errors, pa.string())],
             names=["path", "error"],
@@ -583,8 +590,8 @@ def _container_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 def container_errors(raw: DataFrame) -> DataFrame:
     """Only the container verdict of each file (extension, ZIP validity, CSV count).
 
-    Reads the ZIP directory but never parses the CSV, so it is cheap enough to
-    run when planning downloads.
+    Unpacks each ZIP but never parses the CSV, so it is cheap enough to run when
+    planning downloads.
     """
     return spread_files(raw.select("path", "content")).mapInArrow(_container_batches, CONTAINER_SCHEMA)
 

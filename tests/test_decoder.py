@@ -121,3 +121,40 @@ def test_width_of_first_record(content, expected):
 def test_row_wider_than_first_is_malformed():
     facts, _ = A.scan_file("a.csv", b"time,price\n1,10\n2,20,30\n")
     assert facts.error == A.MALFORMED_CSV
+
+
+def test_records_and_files_of_any_size():
+    long = b"x" * (3 << 20)
+    facts, source = A.scan_file("a.csv", b"time,price\n1," + long + b"\n2,20\n", keep=True)
+    assert (facts.error, facts.n_rows) == (None, 2)
+    wide = b",".join(b"%d" % i for i in range(20_000))
+    facts, _ = A.scan_file("a.csv", wide + b"\n" + wide + b"\n")
+    assert (facts.error, facts.width, facts.n_rows) == (None, 20_000, 2)
+
+
+def test_white_space_before_quotes_and_odd_bytes():
+    assert cells("a.csv", b'1, "a,b"\n2,\t"c"\n3,"d , ""e"""\n') == [("1", "a,b"), ("2", "c"), ("3", 'd , "e"')]
+    assert cells("a.csv", b"1,caf\xe9\n2,5\n") == [("1", "caf\ufffd"), ("2", "5")]
+
+
+def damaged(method):
+    """A made-up ZIP whose compressed bytes are overwritten in the middle."""
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", method) as zf:
+        zf.writestr("a.csv", "".join(f"{i},{i * 7}\n" for i in range(5000)))
+    data = bytearray(buf.getvalue())
+    data[200:260] = bytes(60)
+    return bytes(data)
+
+
+@pytest.mark.parametrize("method", [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA])
+def test_damaged_zip_is_invalid_in_audit_and_planning(method):
+    assert A.scan_file("a.zip", damaged(method))[0].error == A.INVALID_ZIP
+    assert A._container_error("a.zip", damaged(method)) == A.INVALID_ZIP
+
+
+def test_encrypted_zip_is_invalid():
+    data = bytearray(zipped(("a.csv", "1,2\n")))
+    data[6] |= 1  # the flags in the local header and in the directory say that the entry is encrypted
+    data[data.index(b"PK\x01\x02") + 8] |= 1
+    assert A.scan_file("a.zip", bytes(data))[0].error == A.INVALID_ZIP

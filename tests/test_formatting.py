@@ -1,42 +1,50 @@
 """Precision formatting, trimming and number recognition as Spark expressions."""
 
-import pytest
 from pyspark.sql import functions as F
 
-from tessera.functions.text import WHITESPACE, format_decimal, is_plain_number, trim_space
-
-
-@pytest.mark.parametrize(
-    "value, decimals, expected",
-    [
-        ("2.675", 2, "2.68"),
-        ("5", 2, "5.00"),
-        ("1e-8", 8, "0.00000001"),
-        ("-0.001", 2, "0.00"),
-        ("-2.5", 0, "-3"),
-        ("abc", 2, "abc"),
-        ("1d", 2, "1d"),
-        ("NaN", 2, "NaN"),
-        ("1e21", 2, "1e21"),
-        ("n/a", 2, "n/a"),
-        ("0x1A", 2, "0x1A"),
-        ("1.23456", None, "1.23456"),
-        ("+.5", 1, "0.5"),
-        ("12345678901234567890", 0, "12345678901234567890"),
-        ("123456789012345678901", 0, "123456789012345678901"),
-    ],
-)
-def test_format_decimal(spark, value, decimals, expected):
-    df = spark.createDataFrame([(value, decimals)], "v string, d int")
-    assert df.select(format_decimal(F.col("v"), F.col("d"))).first()[0] == expected
+from tessera.functions.text import WHITESPACE, is_plain_number, trim_space, with_formatted
+
+
+CASES = [
+    ("2.675", 2, "2.68"),
+    ("5", 2, "5.00"),
+    ("1e-8", 8, "0.00000001"),
+    ("-0.001", 2, "0.00"),
+    ("-2.5", 0, "-3"),
+    ("abc", 2, "abc"),
+    ("1d", 2, "1d"),
+    ("NaN", 2, "NaN"),
+    ("1e21", 2, "1e21"),
+    ("n/a", 2, "n/a"),
+    ("0x1A", 2, "0x1A"),
+    ("1.23456", None, "1.23456"),
+    ("+.5", 1, "0.5"),
+    ("12345678901234567890", 0, "12345678901234567890"),
+    ("123456789012345678901", 0, "123456789012345678901"),
+    ("2.67499999999999999999999", 2, "2.67"),
+    ("-2.67500000000000000000001", 2, "-2.68"),
+    ("1.5", 19, "1.5000000000000000000"),
+    ("0.12345678901234567895", 19, "0.1234567890123456790"),
+    ("99.99999999999999999999", 3, "100.000"),
+    ("9.995e1", 1, "100.0"),
+    ("4.9999e-18", 17, "0.00000000000000000"),
+    ("-1e-400", 2, "0.00"),
+    ("1e999999999999", 2, "1e999999999999"),
+    ("99999999999999999999.6", 0, "100000000000000000000"),
+]
+
+
+def test_rounds_once_at_any_precision(spark):
+    df = spark.createDataFrame([(i, v, d) for i, (v, d, _) in enumerate(CASES)], "i int, v string, d int")
+    found = {r["i"]: r["v"] for r in with_formatted(df, "v", "d").collect()}
+    assert {CASES[i][:2]: v for i, v in found.items()} == {c[:2]: c[2] for c in CASES}
 
 
 def test_normalizing_twice_equals_once(spark):
     values = ["2.675", "-0.0049", "7", "1e-3", "x", "99.995", "0.5"]
     df = spark.createDataFrame([(v, d) for v in values for d in range(0, 5)], "v string, d int")
-    once = df.select(format_decimal(F.col("v"), F.col("d")).alias("v"), "d")
-    twice = once.select(format_decimal(F.col("v"), F.col("d")).alias("v"), "d")
-    assert sorted(once.collect()) == sorted(twice.collect())
+    once = with_formatted(df, "v", "d")
+    assert sorted(once.collect()) == sorted(with_formatted(once, "v", "d").collect())
 
 
 def test_trim_removes_unicode_white_space(spark):
