@@ -168,12 +168,12 @@ def _tools(shared: dict) -> tuple[Shingles, Sampler]:
     return shared["tools"]
 
 
-def _links(ids: np.ndarray, seen: np.ndarray, roots: np.ndarray, once: bool) -> list[np.ndarray]:
+def _links(ids: np.ndarray, seen: np.ndarray, roots: np.ndarray, weights: np.ndarray, once: bool) -> list[np.ndarray]:
     """Pairs worth verifying among texts that share a band value and are not in one class yet.
 
     ``seen`` has one byte per sample.  The text that is most like the others is
     compared with all of them, as edited copies are most like their common
-    source.  Unless ``once``, those that are not clearly its like then go on
+    source.  Texts whose total weights differ too much cannot be similar enough.  Unless ``once``, those that are not clearly its like then go on
     among themselves.
     """
     out = []
@@ -181,35 +181,36 @@ def _links(ids: np.ndarray, seen: np.ndarray, roots: np.ndarray, once: bool) ->
         some = seen[:: -(-len(ids) // 48)]
         middle = int(np.argmax([(some == s).sum() for s in seen])) if len(ids) > 2 else 0
         close = (seen == seen[middle]).mean(1)
-        near = ids[(close >= WORTH_CHECKING) & (roots != roots[middle])]
+        lighter, heavier = np.minimum(weights, weights[middle]), np.maximum(weights, weights[middle])
+        near = ids[(close >= WORTH_CHECKING) & (roots != roots[middle]) & (lighter >= (SIMILARITY - 1e-4) * heavier)]
         out.append(np.column_stack([np.full(len(near), ids[middle]), near]))
         rest = close < SETTLED
         rest[middle] = False
         if once:
             break
-        ids, seen, roots = ids[rest], seen[rest], roots[rest]
+        ids, seen, roots, weights = ids[rest], seen[rest], roots[rest], weights[rest]
     return out
 
 
 def candidate_pairs(texts: DataFrame, once: bool) -> DataFrame:
-    """Distinct pairs ``a < b`` of texts (``id, root, samples, brief``) of different classes that share a band and look alike."""
-    bands = texts.select("id", "root", "brief", F.explode(F.array(*[
+    """Distinct pairs ``a < b`` of texts (``id, root, samples, brief, weight``) of different classes that share a band and look alike."""
+    bands = texts.select("id", "root", "brief", "weight", F.explode(F.array(*[
         F.xxhash64(F.lit(b), F.substring("samples", 4 * BAND_SAMPLES * b + 1, 4 * BAND_SAMPLES)) for b in range(BANDS)
     ])).alias("key"))
     shared = bands.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
     split = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / GROUP_ROWS)).cast("int")
-    rows = bands.join(shared.where("low < high"), "key").select("key", split.alias("part"), "id", "root", "brief")
+    rows = bands.join(shared.where("low < high"), "key").select("key", split.alias("part"), "id", "root", "brief", "weight")
     rows = rows.repartition("key", "part").sortWithinPartitions("key", "part", "id")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept: list[tuple[np.ndarray, ...]] = []  # the group that may go on in the next batch
 
-        def pairs_of(group: np.ndarray, ids: np.ndarray, seen: np.ndarray, roots: np.ndarray) -> pa.RecordBatch:
+        def pairs_of(group: np.ndarray, ids: np.ndarray, *facts: np.ndarray) -> pa.RecordBatch:
             cut = np.flatnonzero((group[1:] != group[:-1]).any(1)) + 1
             found = [np.empty((0, 2), np.int64)]
             for a, b in zip(np.r_[0, cut], np.r_[cut, len(group)], strict=True):
-                found += _links(ids[a:b], seen[a:b], roots[a:b], once)
-            pairs = np.sort(np.concatenate(found), axis=1)
+                found += _links(ids[a:b], *(x[a:b] for x in facts), once)
+            pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
             return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
         for b in batches:
@@ -217,7 +218,7 @@ def candidate_pairs(texts: DataFrame, once: bool) -> DataFrame:
                 continue
             group = np.column_stack([b.column("key").to_numpy(), b.column("part").to_numpy()])
             seen = np.frombuffer(b"".join(b.column("brief").to_pylist()), np.uint8).reshape(-1, SAMPLES)
-            kept.append((group, b.column("id").to_numpy(), seen, b.column("root").to_numpy()))
+            kept.append((group, b.column("id").to_numpy(), seen, b.column("root").to_numpy(), b.column("weight").to_numpy()))
             if (group[-1] == kept[0][0][0]).all():
                 continue
             all_rows = [np.concatenate(x) for x in zip(*kept, strict=True)]
@@ -256,17 +257,19 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles, sampler = _tools(shared.value)
         for b, some in small_batches(batches):
-            drawn = sampler.draw(*shingles.of(some))
+            name, weight, starts = shingles.of(some)
+            drawn = sampler.draw(name, weight, starts)
             brief = (drawn * np.uint32(0x9E3779B1) >> np.uint32(24)).astype(np.uint8)
             digests = [hashlib.md5(t.encode().strip(), usedforsecurity=False).digest() for t in some]
             yield pa.RecordBatch.from_arrays(
-                [b.column("doc_id"), pa.array(digests, pa.binary()), pa.array([r.tobytes() for r in drawn], pa.binary()), pa.array([r.tobytes() for r in brief], pa.binary())],
-                ["doc_id", "digest", "samples", "brief"],
+                [b.column("doc_id"), pa.array(digests, pa.binary()), pa.array([r.tobytes() for r in drawn], pa.binary()), pa.array([r.tobytes() for r in brief], pa.binary()),
+                 pa.array(np.add.reduceat(weight, starts[:-1], dtype=np.float64))],
+                ["doc_id", "digest", "samples", "brief", "weight"],
             )
 
-    sampled = stored(texts.mapInArrow(sample, "doc_id long, digest binary, samples binary, brief binary"), "samples")
+    sampled = stored(texts.mapInArrow(sample, "doc_id long, digest binary, samples binary, brief binary, weight double"), "samples")
     # Exact copies are one text from here on, named by the smallest of their ids.
-    distinct = sampled.groupBy("digest").agg(F.min("doc_id").alias("id"), F.min("samples").alias("samples"), F.min("brief").alias("brief"))
+    distinct = sampled.groupBy("digest").agg(F.min("doc_id").alias("id"), F.min("samples").alias("samples"), F.min("brief").alias("brief"), F.min("weight").alias("weight"))
     distinct = stored(distinct, "texts")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
