@@ -12,10 +12,14 @@ from pyspark.sql import functions as F
 
 from tessera.operators import audit as audit_ops
 from tessera.operators import catalog as catalog_ops
-from tessera.operators import coverage, fetches, fragment, quality, sets
+from tessera.operators import coverage, fetches, fragment, markets, quality, sets
+from tessera.operators.deliveries import run_ids, verdict_states
+from tessera.operators.transforms import BACKTEST_RULES, Transform
+from tessera.plans import deliveries as delivery_plans
 from tessera.plans import ingest, maintenance
 from tessera.plans.context import ArchiveRun
 from tessera.session import scratch_path
+from tessera.settings import AUDIT_RUNS, PUBLISH_RUNS
 from tessera.sinks import tables as sink_tables
 from tessera.sinks.exports import read_fragment_exports
 from tessera.sources.archives import decode_records
@@ -360,6 +364,61 @@ def typed_fragment_view(spark: SparkSession, root: str) -> DataFrame:
     return quality.typed_fragment_view(_run(spark, root).fragments)
 
 
+def fragment_with_transforms(spark: SparkSession, root: str, transforms: dict[str, Transform] = BACKTEST_RULES) -> DataFrame:
+    """Fragments with user transforms applied; a failed check rejects the whole archive."""
+    return _run(spark, root).transformed_fragments(transforms)
+
+
+def build_trade_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Open, high, low, close and volume of spot trades per minute, hour and day."""
+    return markets.trade_bars(typed_fragment_view(spark, root))
+
+
+def order_book_liquidity(spark: SparkSession, root: str) -> DataFrame:
+    """Order book notional per set, hour and distance from the price."""
+    return markets.order_book_liquidity(typed_fragment_view(spark, root))
+
+
+# ---------------------------------------------------------------- deliveries over time
+
+
+def _publish(spark: SparkSession, root: str, instants) -> str:
+    """Publish the folder's deliveries as runs at ``instants`` do, into a fresh folder."""
+    out = scratch_path(spark, "published")
+    run = _run(spark, root)
+    delivery_plans.publish_deliveries(run, run.tables.read("archive_deliveries"), out, run_ids(instants))
+    return out
+
+
+def published_fragment_table(spark: SparkSession, root: str) -> DataFrame:
+    """What readers of the fragments table see after several runs over changing raw files."""
+    return sink_tables.published_fragments(spark, _publish(spark, root, PUBLISH_RUNS))
+
+
+def restated_fragments(spark: SparkSession, root: str) -> DataFrame:
+    """Published fragments that a later run changed, with the rows removed and added."""
+    return sink_tables.restated_fragments(spark, _publish(spark, root, PUBLISH_RUNS))
+
+
+def derive_basis_series(spark: SparkSession, root: str) -> DataFrame:
+    """Futures price less the latest spot price, from the published table."""
+    typed = quality.typed_fragment_view(published_fragment_table(spark, root))
+    return markets.basis_series(typed, _run(spark, root).tables.set_series)
+
+
+def compact_published_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Manifest of the published tables after the remains of daily runs are merged."""
+    compacted = sink_tables.compact_tables(spark, _publish(spark, root, AUDIT_RUNS), scratch_path(spark, "compacted"))
+    return compacted.select("set_id", "archive_type", "day", "series", "n_rows", "delivery_id")
+
+
+def quarantine_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every verdict each raw file received in daily runs, and whether the path was fixed since."""
+    run = _run(spark, root)
+    out = scratch_path(spark, "verdicts")
+    return verdict_states(delivery_plans.judge_deliveries(run, run.tables.read("archive_deliveries"), out, run_ids(AUDIT_RUNS)))
+
+
 # ---------------------------------------------------------------- download log
 
 

@@ -75,7 +75,8 @@ def _series_cells(cells: DataFrame, catalog: LayoutCatalog) -> DataFrame:
     )
     series = F.element_at(catalog.series_of(F.col("archive_type")), F.col("pos") + 1)
     return exploded.select(
-        "set_id", series.alias("series"), "day", "path", "row_no", "time", trim_space(F.col("cell")).alias("value"),
+        "set_id", "archive_type", series.alias("series"), "day", "path", "row_no", "time",
+        trim_space(F.col("cell")).alias("value"),
     )
 
 
@@ -86,15 +87,18 @@ def extract_row_times(cells: DataFrame) -> DataFrame:
     )
 
 
-def fragment_records(cells: DataFrame, catalog: LayoutCatalog) -> DataFrame:
-    """Long rows (set, series, day, row, time, raw value); blank values are dropped."""
-    return _series_cells(cells, catalog).where(F.length("value") > 0).select(*FRAGMENT_COLUMNS)
+def fragment_records(cells: DataFrame, catalog: LayoutCatalog, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Long rows (set, series, day, row, time, raw value); blank values are dropped.
+
+    ``keep`` names further columns of the archive (``archive_type``, ``path``) to carry along.
+    """
+    return _series_cells(cells, catalog).where(F.length("value") > 0).select(*FRAGMENT_COLUMNS, *keep)
 
 
 def normalize_values(fragments: DataFrame, precision: DataFrame) -> DataFrame:
     """Format numeric values to the (set, series) precision; other text is unchanged."""
     joined = fragments.join(bounded_broadcast(precision.select("set_id", "series", "decimals")), ["set_id", "series"], "left")
-    return with_formatted(joined, "value", "decimals").select("set_id", "series", "day", "row_no", "time", "value")
+    return with_formatted(joined, "value", "decimals").select(*fragments.columns)
 
 
 def series_counts(cells: DataFrame, catalog: LayoutCatalog) -> DataFrame:

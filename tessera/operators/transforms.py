@@ -46,6 +46,40 @@ class Transform:
     check: Callable[[Column, FieldFn], Column] | None = None
 
 
+def epoch_times(*archive_types: str) -> Transform:
+    """For the time column: ``YYYY-MM-DD HH:MM:SS`` (UTC) of these archive types as epoch milliseconds."""
+
+    def apply(value: Column, field: FieldFn) -> Column:
+        text = trim_space(value)
+        is_instant = F.col("archive_type").isin(*archive_types) & text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")
+        millis = F.when(is_instant, F.unix_millis(F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss"))))
+        return F.coalesce(millis.cast("string"), value)
+
+    return Transform(apply)
+
+
+def only_purchases(title: str, index: int) -> Transform:
+    """Drop the value unless the row's buyer-is-maker cell says ``false``."""
+    return Transform(lambda value, field: F.when(F.lower(trim_space(field(title, index))) == "false", value))
+
+
+def reject_negative() -> Transform:
+    """Keep values, but reject an archive that holds a number below zero, however large or small."""
+    negative = r"^-(?=[0-9.]*[1-9])([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+    return Transform(
+        lambda value, field: value,
+        check=lambda value, field: ~F.coalesce(trim_space(value).rlike(negative), F.lit(False)),
+    )
+
+
+# Purchase prices, one time format for all series, and no archive with negative futures quantities.
+BACKTEST_RULES = {
+    "_time": epoch_times("book_depth", "metrics"),
+    "trade_price": only_purchases("is_buyer_maker", 5),
+    "fut_qty": reject_negative(),
+}
+
+
 def field_resolver(fields: Column, header: Column) -> FieldFn:
     """``field(title, index)``: the cell by lower-cased header name if present, else by position."""
 

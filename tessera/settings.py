@@ -26,6 +26,9 @@ SETTLE_DELAY = timedelta(minutes=2)
 GAP_GRACE_DAYS = 7
 # An archive landing more than this long after its day counts as late.
 LATE_THRESHOLD = timedelta(days=2)
+# Deliveries are audited every day at 06:00 UTC since data collection began, and published less often.
+AUDIT_RUNS = tuple(datetime(2026, 1, 16, 6) + timedelta(days=i) for i in range(45))
+PUBLISH_RUNS = (datetime(2026, 2, 10, 6), datetime(2026, 2, 20, 6), datetime(2026, 3, 1, 6))
 # Base of remote download addresses.
 REMOTE_BASE = "https://dl.example.invalid/data"
 

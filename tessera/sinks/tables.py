@@ -43,9 +43,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def _write_log(df: DataFrame, path: str, run_id: int) -> None:
+def _of_run(df: DataFrame, run_id: int | None) -> DataFrame:
+    """Rows marked with their run; without ``run_id`` they must carry their own."""
+    return df if run_id is None else df.withColumn("run_id", F.lit(run_id).cast("bigint"))
+
+
+def _write_log(df: DataFrame, path: str, run_id: int | None) -> None:
     (
-        df.withColumn("run_id", F.lit(run_id).cast("bigint"))
+        _of_run(df, run_id)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_id")
@@ -53,17 +58,17 @@ def _write_log(df: DataFrame, path: str, run_id: int) -> None:
     )
 
 
-def write_fragments(fragments: DataFrame, root: str, run_id: int) -> None:
+def write_fragments(fragments: DataFrame, root: str, run_id: int | None = None) -> None:
     """Write a run's fragment rows beside those of earlier runs, a partition per (set, series, day).
 
     Rows are clustered by fragment and ordered by ``row_no`` inside each file,
-    so a reader of one partition sees the rows in file order.
+    so a reader of one partition sees the rows in file order.  Without ``run_id``
+    the rows name their runs themselves.
     """
     (
-        fragments.select(*FRAGMENT_COLUMNS)
-        .withColumn("run_id", F.lit(run_id).cast("bigint"))
-        .repartition(*FRAGMENT_KEY)
-        .sortWithinPartitions(*FRAGMENT_KEY, "row_no")
+        _of_run(fragments, run_id).select("run_id", *FRAGMENT_COLUMNS)
+        .repartition("run_id", *FRAGMENT_KEY)
+        .sortWithinPartitions("run_id", *FRAGMENT_KEY, "row_no")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_id", *FRAGMENT_KEY)
@@ -71,16 +76,25 @@ def write_fragments(fragments: DataFrame, root: str, run_id: int) -> None:
     )
 
 
-def write_manifest(manifest: DataFrame, root: str, run_id: int) -> None:
-    """Append a run's manifest; call only after its fragments are written."""
-    _write_log(manifest.select(*MANIFEST_COLUMNS), _path(root, "manifest"), run_id)
+def write_manifest(manifest: DataFrame, root: str, run_id: int | None = None) -> None:
+    """Append a run's manifest; call only after its fragments are written.
 
+    The delivery that a fragment comes from is kept where the manifest names it.
+    """
+    columns = [*MANIFEST_COLUMNS, *(c for c in ("delivery_id",) if c in manifest.columns)]
+    _write_log(_of_run(manifest, run_id).select("run_id", *columns), _path(root, "manifest"), None)
 
-def write_quarantine(rejected: DataFrame, root: str, run_id: int) -> None:
+
+def write_quarantine(rejected: DataFrame, root: str, run_id: int | None = None) -> None:
     """Append a run's rejected raw files with their reason."""
     _write_log(rejected, _path(root, "quarantine"), run_id)
 
 
+def write_verdicts(verdicts: DataFrame, root: str) -> None:
+    """Append verdicts on raw files, each marked with its run; earlier ones stay."""
+    verdicts.write.mode("append").partitionBy("run_id").parquet(_path(root, "verdicts"))
+
+
 def write_download_plan(plan: DataFrame, root: str, run_id: int) -> None:
     """Append a run's download plan."""
     _write_log(plan, _path(root, "downloads"), run_id)
@@ -126,6 +140,57 @@ def published_fragments(spark: SparkSession, root: str) -> DataFrame:
     return rows.join(live, [*FRAGMENT_KEY, "run_id"], "left_semi").select(*FRAGMENT_COLUMNS)
 
 
+def restated_fragments(spark: SparkSession, root: str) -> DataFrame:
+    """Per run and fragment that an earlier run had published: rows before, after, removed and added.
+
+    Rows are equal if time and value are; a repeated row counts once per copy.
+    Fragments whose rows stayed the same are left out.
+    """
+    log, rows = read_log(spark, root, "manifest"), read_log(spark, root, "fragments")
+    names = "run_at timestamp, set_id string, series string, day date, n_before bigint, n_after bigint, n_removed bigint, n_added bigint"
+    if log is None or rows is None:
+        return spark.createDataFrame([], names)
+    before = F.lag("run_id").over(Window.partitionBy(*FRAGMENT_KEY).orderBy("run_id"))
+    replaced = log.select(*FRAGMENT_KEY, F.col("run_id").alias("by"), before.alias("old")).where(F.col("old").isNotNull())
+    sides = replaced.select(*FRAGMENT_KEY, "by", F.explode(F.array("old", "by")).alias("run_id"))
+    is_new = F.col("run_id") == F.col("by")
+    kinds = rows.join(sides, [*FRAGMENT_KEY, "run_id"]).groupBy("by", *FRAGMENT_KEY, "time", "value").agg(
+        F.count(F.when(~is_new, 1)).alias("b"), F.count(F.when(is_new, 1)).alias("a")
+    )
+    changes = kinds.groupBy("by", *FRAGMENT_KEY).agg(
+        F.sum("b").alias("n_before"), F.sum("a").alias("n_after"),
+        F.sum(F.greatest(F.col("b") - F.col("a"), F.lit(0))).alias("n_removed"),
+        F.sum(F.greatest(F.col("a") - F.col("b"), F.lit(0))).alias("n_added"),
+    )
+    return changes.where("n_removed + n_added > 0").select(
+        F.timestamp_seconds("by").alias("run_at"), *FRAGMENT_KEY, "n_before", "n_after", "n_removed", "n_added"
+    )
+
+
+def compact_tables(spark: SparkSession, root: str, target: str) -> DataFrame | None:
+    """Write what readers of ``root`` see to the new folder ``target`` and return its manifest.
+
+    All fragments then belong to the latest run: one manifest entry and one
+    file each, and the latest verdict per rejected path.  ``root`` stays as it
+    is, so a broken-off compaction loses nothing; switch readers to ``target``
+    afterwards.  Compacting ``target`` again gives the same tables.
+    """
+    if os.path.normpath(root) == os.path.normpath(target):
+        raise ValueError("compaction needs a folder of its own")
+    log = read_log(spark, root, "manifest")
+    if log is None:
+        return None
+    run_id = log.agg(F.max("run_id")).first()[0]
+    columns = [c for c in log.columns if c not in FRAGMENT_KEY]
+    latest = log.groupBy(*FRAGMENT_KEY).agg(F.max_by(F.struct(*columns), "run_id").alias("m")).select(*FRAGMENT_KEY, "m.*")
+    write_fragments(published_fragments(spark, root), target, run_id)
+    write_manifest(latest, target, run_id)
+    rejected = read_log(spark, root, "quarantine")
+    if rejected is not None:
+        write_quarantine(latest_by_key(rejected, ["path"]), target, run_id)
+    return read_log(spark, target, "manifest")
+
+
 def latest_by_key(log: DataFrame, key: list[str]) -> DataFrame:
     """Rows of the newest run per key of an append-only log."""
     w = Window.partitionBy(*key)

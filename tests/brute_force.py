@@ -112,7 +112,10 @@ def csv_text(path: str, content: bytes):
     names = [n for n in zf.namelist() if n.endswith(".csv") and "/" not in n]
     if len(names) != 1:
         return None, "csv_count"
-    return zf.read(names[0]), None
+    try:
+        return zf.read(names[0]), None
+    except zipfile.BadZipFile:  # wrong checksum
+        return None, "invalid_zip"
 
 
 def parse_csv(data: bytes):
