@@ -48,13 +48,13 @@ def arrival_delay_quantiles(inventory: DataFrame) -> DataFrame:
 def duplicate_archives(inventory: DataFrame, raw: DataFrame) -> DataFrame:
     """Archive keys with several raw files, and whether the copies are byte-identical.
 
-    Only the duplicated files' contents are read, reduced to a SHA-256 digest and
-    length before any shuffle.
+    Contents are reduced to a SHA-256 digest and length below the join, so no
+    shuffle moves them.
     """
     keyed = inventory.where(F.col("set_id").isNotNull()).select("path", *KEY)
     dup_keys = keyed.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n_files")).where(F.col("n_files") >= 2)
     dup_files = keyed.join(dup_keys, KEY, "left_semi")
-    digests = raw.join(dup_files.select("path"), "path", "left_semi").select(
+    digests = raw.select(
         "path", F.sha2("content", 256).alias("digest"), F.length("content").alias("size")
     )
     joined = dup_files.join(digests, "path", "left")

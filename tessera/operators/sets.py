@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.text import archive_symbol
+from tessera.functions.text import archive_symbol, trim_space
 
 
 def _ranked_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def _winning_entries(snapshot: DataFrame) -> DataFrame:
 
 
 def _is_valid(set_id, id_parts):
-    return (F.length(F.trim(set_id)) > 0) & (F.coalesce(F.size(id_parts), F.lit(0)) >= 2)
+    return (F.length(trim_space(set_id)) > 0) & (F.coalesce(F.size(id_parts), F.lit(0)) >= 2)
 
 
 def sets_at(snapshots: DataFrame, rank: int = 1) -> DataFrame:
@@ -53,7 +53,7 @@ def invalid_set_entries(snapshots: DataFrame) -> DataFrame:
     w = Window.partitionBy("snapshot_at", "set_id")
     marked = snapshots.withColumn("last_position", F.max("position").over(w))
     reason = (
-        F.when(F.length(F.trim("set_id")) == 0, F.lit("blank_id"))
+        F.when(F.length(trim_space(F.col("set_id"))) == 0, F.lit("blank_id"))
         .when(F.coalesce(F.size("id_parts"), F.lit(0)) < 2, F.lit("too_few_parts"))
         .when(F.col("position") < F.col("last_position"), F.lit("superseded"))
     )

@@ -33,6 +33,8 @@ class ArchiveRun:
         snapshot_rank: int = 1,
         overrides: dict[str, DataFrame] | None = None,
     ):
+        # Archive days are UTC days, whatever the session was set to.
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
         self.spark = spark
         self.tables = ArchiveTables(spark, root, overrides or {})
         self.clock = clock or clock_of(spark)
@@ -157,15 +159,18 @@ class ArchiveRun:
         """The fragments of all settled, accepted archives at catalog precision."""
         return fragment.normalize_values(self.fragment_records, self.precision)
 
-    def transformed_fragments(self, transforms: dict, now: datetime | None = "clock") -> DataFrame:
-        """Fragments of the chosen, accepted archives with user transforms applied (see ``operators.transforms``)."""
+    def accepted_records(self, now: datetime | None = "clock") -> DataFrame:
+        """Data rows of the chosen, accepted archives with all fields and the archive key."""
         when = self.clock.now if now == "clock" else now
         chosen = fragment.choose_archives(self.keyed_raw, self.inventory, when)
         accepted = self.audit.where(F.col("error").isNull() & F.col("set_id").isNotNull()).select(
             "path", "set_id", "archive_type", "day"
         )
-        records = decode_records(chosen).where(F.col("row_no").isNotNull()).join(bounded_broadcast(accepted), "path")
-        rows = transforms_ops.fragment_with_transforms(records, self.catalog, transforms)
+        return decode_records(chosen).where(F.col("row_no").isNotNull()).join(bounded_broadcast(accepted), "path")
+
+    def transformed_fragments(self, transforms: dict, now: datetime | None = "clock") -> DataFrame:
+        """Fragments of the chosen, accepted archives with user transforms applied (see ``operators.transforms``)."""
+        rows = transforms_ops.fragment_with_transforms(self.accepted_records(now), self.catalog, transforms)
         return fragment.normalize_values(rows, self.precision)
 
     @cached_property

@@ -6,10 +6,15 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import brute_force as model
 import pytest
+from pyspark.sql import functions as F
 
 from tessera import jobs
 from tessera.operators import markets
+from tessera.operators.transforms import Transform
+from tessera.plans.context import ArchiveRun
+from tessera.plans.ingest import publish_transformed
 from tessera.settings import DEFAULT_NOW
+from tessera.sinks import tables
 
 EPOCH = dt.datetime(1970, 1, 1)
 DAY = dt.date(2026, 1, 15)
@@ -122,3 +127,18 @@ def test_user_rules(spark, data_dir, name):
     got = collections.Counter(tuple(r) for r in jobs.fragment_with_transforms(spark, root).collect())
     want = with_rules(root)
     assert not (got - want) and not (want - got)
+
+
+def test_publish_with_user_rules(spark, data_dir, scratch):
+    """The rules here refuse every trade, so only the other archives are published."""
+    run, out = ArchiveRun(spark, str(data_dir / "sf0.001")), str(scratch)
+    refuse = Transform(lambda value, field: value, check=lambda value, field: F.lit(False))
+    publish_transformed(run, out, {"trade_price": refuse})
+    want = collections.Counter(tuple(r) for r in run.fragments.where("series NOT LIKE 'trade%'").collect())
+    assert want and collections.Counter(tuple(r) for r in tables.published_fragments(spark, out).collect()) == want
+    manifest = tables.latest_manifest(spark, out).collect()
+    sizes = collections.Counter(k[:3] for k in want.elements())
+    assert {(r.set_id, r.series, r.day): r.n_rows for r in manifest if r.n_rows} == sizes
+    rejected = tables.read_log(spark, out, "quarantine").where("error = 'transform_error'").collect()
+    trades = run.accepted.where("archive_type = 'trades' AND n_rows > 0").collect()
+    assert trades and {r.path for r in rejected} == {r.path for r in trades}
