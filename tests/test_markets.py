@@ -131,7 +131,7 @@ def test_user_rules(spark, data_dir, name):
 
 def test_publish_with_user_rules(spark, data_dir, scratch):
     """The rules here refuse every trade, so only the other archives are published."""
-    run, out = ArchiveRun(spark, str(data_dir / "sf0.001")), str(scratch)
+    run, out = ArchiveRun(spark, str(data_dir / "odd")), str(scratch)
     refuse = Transform(lambda value, field: value, check=lambda value, field: F.lit(False))
     publish_transformed(run, out, {"trade_price": refuse})
     want = collections.Counter(tuple(r) for r in run.fragments.where("series NOT LIKE 'trade%'").collect())
