@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +30,11 @@ BANDS, BAND_SAMPLES = 12, 3
 SAMPLES = BANDS * BAND_SAMPLES
 DRAWS = 1 << 14  # prepared random draws per sample
 IDF_WORDS = 50_000  # words with a document frequency of their own; rarer ones share that of the rarest
-GROUP_ROWS = 20_000  # texts with one band value that a task compares; larger groups are split
+GROUP_ROWS = 20_000  # texts with one band value in a part; larger groups have several parts
+MIDDLE_ROWS = 48  # texts of a group, about, among which its middle is found
+PAIR_ROWS = 1 << 18
+PROFILE_PARTS = 128  # parts into which a text's shingles fall by their hash
 WORTH_CHECKING = 0.6  # estimated similarity from which a pair is verified
-SETTLED = 0.8  # estimated similarity from which a text needs no second partner in its group
 BATCH_BYTES = 1 << 21
 
 HASH_BITS = np.uint64(48)
@@ -168,65 +171,120 @@ def _tools(shared: dict) -> tuple[Shingles, Sampler]:
     return shared["tools"]
 
 
-def _links(ids: np.ndarray, seen: np.ndarray, roots: np.ndarray, weights: np.ndarray, once: bool) -> list[np.ndarray]:
-    """Pairs worth verifying among texts that share a band value and are not in one class yet.
+@dataclass
+class Group:
+    """Texts that share a band value; each array has an entry or row per text, ``seen`` a column."""
 
-    ``seen`` has one byte per sample.  The text that is most like the others is
-    compared with all of them, as edited copies are most like their common
-    source.  Texts whose total weights differ too much cannot be similar enough.  Unless ``once``, those that are not clearly its like then go on
-    among themselves.
-    """
-    out = []
-    while len(ids) > 1 and (roots != roots[0]).any():
-        some = seen[:: -(-len(ids) // 48)]
-        middle = int(np.argmax([(some == s).sum() for s in seen])) if len(ids) > 2 else 0
-        close = (seen == seen[middle]).mean(1)
-        lighter, heavier = np.minimum(weights, weights[middle]), np.maximum(weights, weights[middle])
-        near = ids[(close >= WORTH_CHECKING) & (roots != roots[middle]) & (lighter >= (SIMILARITY - 1e-4) * heavier)]
-        out.append(np.column_stack([np.full(len(near), ids[middle]), near]))
-        rest = close < SETTLED
-        rest[middle] = False
-        if once:
-            break
-        ids, seen, roots, weights = ids[rest], seen[rest], roots[rest], weights[rest]
-    return out
+    ids: np.ndarray
+    roots: np.ndarray
+    weights: np.ndarray
+    marks: np.ndarray
+    seen: np.ndarray
+    profiles: np.ndarray
+
+    def pairs(self, i: int, others: np.ndarray) -> np.ndarray:
+        """Pairs of text ``i`` and those of ``others`` that are worth verifying.
+
+        Texts whose total weights or profiles differ too much cannot be similar
+        enough: the weights that two texts do not share are at least the
+        difference of their sums in every part of a profile.
+        """
+        near = others[(self.seen[:, others] == self.seen[:, i, None]).sum(0, dtype=np.uint8) >= WORTH_CHECKING * SAMPLES]
+        w, v = self.weights[near], self.weights[i]
+        near = near[np.minimum(w, v) >= (SIMILARITY - 1e-4) * np.maximum(w, v)]
+        w = self.weights[near]
+        apart = np.abs(self.profiles[near] * w[:, None] - self.profiles[i] * v).sum(1)
+        near = near[apart <= ((1 - SIMILARITY) / (1 + SIMILARITY) + 2e-3) * (w + v)]  # profiles are rounded
+        return np.column_stack([np.full(len(near), self.ids[i]), self.ids[near]])
+
+    def links_to_middle(self) -> Iterator[np.ndarray]:
+        """Pairs of the group's middle and texts of other classes.
+
+        The middle is the marked text that is most like the other marked ones, as
+        edited copies are most like their common source.
+        """
+        marked = np.flatnonzero(self.marks)
+        if len(marked):
+            some = self.seen[:, marked]
+            middle = marked[np.argmax([(some == some[:, i, None]).sum() for i in range(len(marked))])]
+            yield self.pairs(middle, np.flatnonzero(self.roots != self.roots[middle]))
+
+    def links_between_classes(self) -> Iterator[np.ndarray]:
+        """Pairs of texts of different classes; if only some texts are marked, pairs of a marked and an unmarked one."""
+        _, which, sizes = np.unique(self.roots, return_inverse=True, return_counts=True)
+        order = np.lexsort([which, sizes[which]])  # the largest class comes last, and is only compared with
+        ends = np.append(np.flatnonzero(np.diff(which[order])) + 1, len(order))
+        across = (self.marks != self.marks[0]).any()
+        for start, end in zip(np.r_[0, ends[:-1]], ends[:-1], strict=False):
+            for i in order[start:end]:
+                later = order[end:]
+                yield self.pairs(i, later[self.marks[later] != self.marks[i]] if across else later)
 
 
 def candidate_pairs(texts: DataFrame, once: bool) -> DataFrame:
-    """Distinct pairs ``a < b`` of texts (``id, root, samples, brief, weight``) of different classes that share a band and look alike."""
-    bands = texts.select("id", "root", "brief", "weight", F.explode(F.array(*[
+    """Distinct pairs ``a < b`` of texts (``id, root, samples, brief, weight, profile``) of different classes that share a band and look alike.
+
+    With ``once``, each text is compared only with the middle of its groups, else
+    with every text there.  Large groups are dealt out in parts: all parts get the
+    texts among which the middle is found, or each pair of parts meets in a task.
+    """
+    bands = texts.select("id", "root", F.explode(F.array(*[
         F.xxhash64(F.lit(b), F.substring("samples", 4 * BAND_SAMPLES * b + 1, 4 * BAND_SAMPLES)) for b in range(BANDS)
     ])).alias("key"))
     shared = bands.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
-    split = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / GROUP_ROWS)).cast("int")
-    rows = bands.join(shared.where("low < high"), "key").select("key", split.alias("part"), "id", "root", "brief", "weight")
+    parts = F.ceil(F.col("n") / GROUP_ROWS).cast("int")
+    rows = bands.join(shared.where("low < high"), "key").select(
+        "key", "id", "root", parts.alias("parts"), F.pmod(F.xxhash64("id"), parts).cast("int").alias("own"),
+        (F.pmod(F.xxhash64(F.lit("middle"), "id"), F.ceil(F.col("n") / MIDDLE_ROWS)) == 0).alias("mark"),
+    )
+    every = F.sequence(F.lit(0), F.col("parts") - 1)
+    if once:
+        rows = rows.withColumn("part", F.explode(F.when(F.col("mark"), every).otherwise(F.array("own"))))
+    else:
+        rows = rows.withColumn("other", F.explode(every)).withColumn("mark", F.col("own") < F.col("other"))
+        rows = rows.withColumn("part", F.least("own", "other") * F.col("parts") + F.greatest("own", "other"))
+    rows = rows.select("key", "part", "id", "root", "mark").join(texts.select("id", "brief", "weight", "profile"), "id")
     rows = rows.repartition("key", "part").sortWithinPartitions("key", "part", "id")
+    links = Group.links_to_middle if once else Group.links_between_classes
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept: list[tuple[np.ndarray, ...]] = []  # the group that may go on in the next batch
 
-        def pairs_of(group: np.ndarray, ids: np.ndarray, *facts: np.ndarray) -> pa.RecordBatch:
-            cut = np.flatnonzero((group[1:] != group[:-1]).any(1)) + 1
-            found = [np.empty((0, 2), np.int64)]
-            for a, b in zip(np.r_[0, cut], np.r_[cut, len(group)], strict=True):
-                found += _links(ids[a:b], *(x[a:b] for x in facts), once)
+        def batch_of(found: list[np.ndarray]) -> pa.RecordBatch:
             pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
             return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
+        def pairs_of(group: np.ndarray, *facts: np.ndarray) -> Iterator[pa.RecordBatch]:
+            cut = np.flatnonzero((group[1:] != group[:-1]).any(1)) + 1
+            found, size = [], 0
+            for a, b in zip(np.r_[0, cut], np.r_[cut, len(group)], strict=True):
+                *columns, seen, profiles = (x[a:b] for x in facts)
+                for some in links(Group(*columns, np.ascontiguousarray(seen.T), profiles.astype(np.float32))):
+                    if len(some):
+                        found.append(some)
+                        size += len(some)
+                    if size >= PAIR_ROWS:
+                        yield batch_of(found)
+                        found, size = [], 0
+            if size:
+                yield batch_of(found)
+
         for b in batches:
             if not b.num_rows:
                 continue
             group = np.column_stack([b.column("key").to_numpy(), b.column("part").to_numpy()])
+            columns = [b.column(c).to_numpy(zero_copy_only=False) for c in ("id", "root", "weight", "mark")]
             seen = np.frombuffer(b"".join(b.column("brief").to_pylist()), np.uint8).reshape(-1, SAMPLES)
-            kept.append((group, b.column("id").to_numpy(), seen, b.column("root").to_numpy(), b.column("weight").to_numpy()))
+            profiles = np.frombuffer(b"".join(b.column("profile").to_pylist()), np.float16).reshape(-1, PROFILE_PARTS)
+            kept.append((group, *columns, seen, profiles))
             if (group[-1] == kept[0][0][0]).all():
                 continue
             all_rows = [np.concatenate(x) for x in zip(*kept, strict=True)]
             last = np.flatnonzero((all_rows[0] != group[-1]).any(1))[-1] + 1
-            yield pairs_of(*(x[:last] for x in all_rows))
+            yield from pairs_of(*(x[:last] for x in all_rows))
             kept = [tuple(x[last:] for x in all_rows)]
         if kept:
-            yield pairs_of(*(np.concatenate(x) for x in zip(*kept, strict=True)))
+            yield from pairs_of(*(np.concatenate(x) for x in zip(*kept, strict=True)))
 
     return rows.mapInArrow(compare, "a long, b long").distinct()
 
@@ -261,15 +319,19 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
             drawn = sampler.draw(name, weight, starts)
             brief = (drawn * np.uint32(0x9E3779B1) >> np.uint32(24)).astype(np.uint8)
             digests = [hashlib.md5(t.encode().strip(), usedforsecurity=False).digest() for t in some]
+            total = np.add.reduceat(weight, starts[:-1], dtype=np.float64)
+            part = np.repeat(np.arange(len(some)), np.diff(starts)) * PROFILE_PARTS + (name % np.uint64(PROFILE_PARTS)).astype(np.int64)
+            profiles = np.bincount(part, weight, len(some) * PROFILE_PARTS).reshape(-1, PROFILE_PARTS) / total[:, None]
             yield pa.RecordBatch.from_arrays(
                 [b.column("doc_id"), pa.array(digests, pa.binary()), pa.array([r.tobytes() for r in drawn], pa.binary()), pa.array([r.tobytes() for r in brief], pa.binary()),
-                 pa.array(np.add.reduceat(weight, starts[:-1], dtype=np.float64))],
-                ["doc_id", "digest", "samples", "brief", "weight"],
+                 pa.array(total), pa.array([r.tobytes() for r in profiles.astype(np.float16)], pa.binary())],
+                ["doc_id", "digest", "samples", "brief", "weight", "profile"],
             )
 
-    sampled = stored(texts.mapInArrow(sample, "doc_id long, digest binary, samples binary, brief binary, weight double"), "samples")
+    sampled = stored(texts.mapInArrow(sample, "doc_id long, digest binary, samples binary, brief binary, weight double, profile binary"), "samples")
     # Exact copies are one text from here on, named by the smallest of their ids.
-    distinct = sampled.groupBy("digest").agg(F.min("doc_id").alias("id"), F.min("samples").alias("samples"), F.min("brief").alias("brief"), F.min("weight").alias("weight"))
+    facts = ("samples", "brief", "weight", "profile")
+    distinct = sampled.groupBy("digest").agg(F.min("doc_id").alias("id"), *(F.min(c).alias(c) for c in facts))
     distinct = stored(distinct, "texts")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -296,7 +358,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         return both.select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long")
 
     # First each text is compared with the middle of its groups.  That joins most copies, so
-    # few pairs are left when all groups that still hold several classes are searched through.
+    # few pairs are left when all texts of different classes that share a group are compared.
     named = distinct.where("id IS NOT NULL").withColumn("root", F.col("id"))
     first = stored(candidate_pairs(named, once=True), "pairs")
     links = stored(verified(first), "links")

@@ -149,6 +149,14 @@ def test_near_duplicates(spark, docs):
     assert near_duplicates.drop_near_duplicates(docs).count() == len(set(found.values()))
 
 
+def test_large_groups_of_near_copies_stay_whole(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "GROUP_ROWS", 25)
+    # Made-up copies of one text, each with a word of its own.
+    base = prose(5, 500)
+    copies = spark.createDataFrame([(i, f"{base} own{i}") for i in range(60)], "doc_id long, text string")
+    assert {r["class_id"] for r in near_duplicates.near_duplicate_classes(copies).collect()} == {0}
+
+
 def test_components(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(50, 51), (52, 50), (60, 60)], "a long, b long")
     roots = {r["id"]: r["root"] for r in components.connected_components(chain).collect()}
