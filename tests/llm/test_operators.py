@@ -6,6 +6,7 @@ import os
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -157,6 +158,18 @@ def test_large_groups_of_near_copies_stay_whole(spark, monkeypatch):
     assert {r["class_id"] for r in near_duplicates.near_duplicate_classes(copies).collect()} == {0}
 
 
+def test_texts_like_the_middle_are_compared_with_each_other(spark):
+    def row(i, changed):
+        drawn = np.arange(near_duplicates.SAMPLES, dtype=np.uint32)
+        drawn[changed] += 100 + i
+        profile = np.full(near_duplicates.PROFILE_PARTS, 1 / near_duplicates.PROFILE_PARTS, np.float16)
+        return i, i, drawn.tobytes(), drawn.astype(np.uint8).tobytes(), 100.0, profile.tobytes()
+
+    rows = [row(1, slice(0, 0)), row(2, slice(30, 35)), row(3, slice(31, 36))]
+    texts = spark.createDataFrame(rows, "id long, root long, samples binary, brief binary, weight double, profile binary")
+    assert {tuple(r) for r in near_duplicates.candidate_pairs(texts, once=False).collect()} == {(1, 2), (1, 3), (2, 3)}
+
+
 def test_components(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(50, 51), (52, 50), (60, 60)], "a long, b long")
     roots = {r["id"]: r["root"] for r in components.connected_components(chain).collect()}
