@@ -370,6 +370,12 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` names its class: one document of each, columns unchanged."""
-    kept = near_duplicate_classes(docs).where("doc_id = class_id").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(bounded_broadcast(kept), docs["doc_id"] == kept["_kept"], "left_semi")
+    """One row of each class of near duplicates, columns unchanged: that with the smallest ``doc_id``.
+
+    Every row counts as a document of its own, also without ``doc_id`` or with a repeated one.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    classes = near_duplicate_classes(rows.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
+    kept = classes.join(rows.select("_row", "doc_id"), "_row").groupBy("class_id").agg(first).select(F.col("first._row").alias("_row"))
+    return rows.join(bounded_broadcast(kept), "_row", "left_semi").select(*(rows[c] for c in docs.columns))

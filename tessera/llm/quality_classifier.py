@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -20,8 +20,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import bounded_broadcast
-
 LABELLED = 12_000  # most labelled documents to learn from
 UNLABELLED = 4_000  # most documents that the two views label for each other
 LEARNED_BYTES = 16_384  # longer texts are scored whole but not learned from
@@ -270,6 +268,23 @@ def training_sample(docs: DataFrame, labels: DataFrame) -> tuple[list[Page], np.
     )
 
 
+def learned_odds(docs: DataFrame, labels: DataFrame) -> Callable[[pa.RecordBatch], np.ndarray] | None:
+    """A function for tasks that finds the odds of each fault for rows with ``text, _source, _lang``; None with too few labels."""
+    labelled, faults, unlabelled = training_sample(docs, labels)
+    if len(labelled) < LEAST_LABELLED:
+        return None
+    model = cloudpickle.dumps(learn_faults(labelled, faults, unlabelled))
+    shared = docs.sparkSession.sparkContext.broadcast({"model": model})
+
+    def odds(b: pa.RecordBatch) -> np.ndarray:
+        if "scorer" not in shared.value:
+            shared.value["scorer"] = DocumentScorer(cloudpickle.loads(shared.value["model"]))
+        texts = (t or "" for t in b.column("text").to_pylist())
+        return shared.value["scorer"].odds(list(zip(texts, b.column("_source").to_pylist(), b.column("_lang").to_pylist(), strict=True)))
+
+    return odds
+
+
 def classify_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Judge every whole document: ``doc_id, harmful_odds, worthless_odds, kept``.
 
@@ -280,33 +295,37 @@ def classify_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     of its own.  Repeated rows each get a row.  With fewer than 40 labelled
     documents nothing is learned: the odds are null and all are kept.
     """
-    labelled, faults, unlabelled = training_sample(docs, labels)
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.col("source").cast("string"), F.col("lang").cast("string"))
-    if len(labelled) < LEAST_LABELLED:
+    odds_of = learned_odds(docs, labels)
+    if odds_of is None:
         unknown = F.lit(None).cast("double")
-        return rows.select("doc_id", unknown.alias("harmful_odds"), unknown.alias("worthless_odds"), F.lit(True).alias("kept"))
-    model = cloudpickle.dumps(learn_faults(labelled, faults, unlabelled))
-    shared = docs.sparkSession.sparkContext.broadcast({"model": model})
+        return docs.select("doc_id", unknown.alias("harmful_odds"), unknown.alias("worthless_odds"), F.lit(True).alias("kept"))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if "scorer" not in shared.value:
-            shared.value["scorer"] = DocumentScorer(cloudpickle.loads(shared.value["model"]))
         for b in batches:
             if b.num_rows:
-                odds = shared.value["scorer"].odds(list(zip(*(b.column(c).to_pylist() for c in ("text", "source", "lang")), strict=True)))
+                odds = odds_of(b)
                 yield pa.RecordBatch.from_arrays(
                     [b.column("doc_id"), pa.array(odds[:, 0]), pa.array(odds[:, 1]), pa.array(odds.max(1) <= 0)],
                     ["doc_id", "harmful_odds", "worthless_odds", "kept"],
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
+    rows = docs.select("doc_id", "text", *(F.col(c).cast("string").alias(f"_{c}") for c in ("source", "lang")))
     return rows.mapInArrow(judge, f"doc_id {kind}, harmful_odds double, worthless_odds double, kept boolean")
 
 
 def keep_classified(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` the classifier keeps, columns unchanged.
+    """The rows of ``docs`` that the classifier keeps, columns unchanged.
 
-    A row without id is judged like any other, together with the rest that have none.
+    Each row is judged on its own, also without ``doc_id`` or with a repeated one.
     """
-    rejected = classify_documents(docs, labels).where(~F.col("kept")).select(F.col("doc_id").alias("_rejected")).distinct()
-    return docs.join(bounded_broadcast(rejected), F.col("doc_id").eqNullSafe(F.col("_rejected")), "left_anti")
+    odds_of, columns = learned_odds(docs, labels), docs.columns
+    if odds_of is None:
+        return docs
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            if b.num_rows:
+                yield b.select(columns).filter(pa.array(odds_of(b).max(1) <= 0))
+
+    return docs.select("*", *(F.col(c).cast("string").alias(f"_{c}") for c in ("source", "lang"))).mapInArrow(keep, docs.schema)

@@ -170,6 +170,13 @@ def test_texts_like_the_middle_are_compared_with_each_other(spark):
     assert {tuple(r) for r in near_duplicates.candidate_pairs(texts, once=False).collect()} == {(1, 2), (1, 3), (2, 3)}
 
 
+def test_one_document_of_each_class_stays_whatever_its_id(spark):
+    texts = [prose(s, 60) for s in (90, 91, 92, 93)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1] + " end"), (7, texts[2]), (7, texts[2]), (7, texts[3])]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r["text"].removesuffix(" end") for r in kept) == sorted(texts)
+
+
 def test_components(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(50, 51), (52, 50), (60, 60)], "a long, b long")
     roots = {r["id"]: r["root"] for r in components.connected_components(chain).collect()}
@@ -186,6 +193,10 @@ def test_classifier_on_held_out_documents(spark):
     unseen = [r for r in quality_classifier.classify_documents(docs, labels).collect() if (r["doc_id"] or 0) >= 600]
     assert sum(r["kept"] == (r["doc_id"] % 5 > 1) for r in unseen) >= 0.97 * len(unseen)
     assert quality_classifier.classify_documents(docs, labels.limit(5)).where("kept").count() == 901
+    unnamed = docs.withColumn("doc_id", F.when(F.col("doc_id") < 600, F.col("doc_id")))
+    kept = quality_classifier.keep_classified(unnamed, labels)
+    stay = {r["text"] for r in kept.where("doc_id IS NULL").collect()}
+    assert kept.columns == docs.columns and sum((text(i) in stay) == (i % 5 > 1) for i in range(600, 900)) >= 0.97 * 300
 
 
 def test_revisits(spark):
