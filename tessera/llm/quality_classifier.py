@@ -220,7 +220,8 @@ def co_train(bags: WordBags, pages: np.ndarray, bad: np.ndarray) -> TwoViewClass
     levels = LinearModel().fit(text_scores[:, None], bad[tests]), LinearModel().fit(page_scores[:, None], bad[tests])
     out = TwoViewClassifier(text, page, levels, LinearModel())
     out.combined.fit(out.calibrated(text_scores, page_scores), bad[tests])
-    text.learn(bags, np.arange(n), bad)  # now that all weights are set, from every labelled document
+    # Now that all weights are set, the words count from every labelled document and from those that the page view taught.
+    text.learn(bags, np.r_[np.arange(n), np.array(list(for_text), int)], np.r_[bad, np.array(list(for_text.values()), float)])
     return out
 
 

@@ -199,6 +199,15 @@ def test_classifier_on_held_out_documents(spark):
     assert kept.columns == docs.columns and sum((text(i) in stay) == (i % 5 > 1) for i in range(600, 900)) >= 0.97 * 300
 
 
+def test_words_of_taught_documents_count():
+    # Made-up documents: those from one source are harmful, and an invented insult occurs only in unlabelled ones.
+    bad = np.arange(700) % 2 == 0
+    texts = [prose(i, 40) + (" snarfle" if i >= 400 and bad[i] else " grumblo" if bad[i] else "") for i in range(700)]
+    pages = np.array([quality_classifier.page_features(t, "x" if b else "y", "en") for t, b in zip(texts, bad, strict=True)])
+    learned = quality_classifier.co_train(quality_classifier.WordBags.of(texts), pages, bad[:400].astype(float))
+    assert learned.text.evidence[quality_classifier.word_marks(b"snarfle")].max() > 0
+
+
 def test_revisits(spark):
     # Made-up crawl records.
     rows = [
