@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import language_model, mixing, pieces, quality_classifier, quality_rules, sharding, top_k
+from tessera.llm import fingerprints, language_model, mixing, pieces, quality_classifier, quality_rules, ranked_search, sharding, top_k, whitening
 from tessera.llm import near_duplicates as near_dup
 from tessera.llm.frames import read_table
 
@@ -58,3 +58,18 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def classify_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Judge every document by classifiers learned from the labelled ones."""
     return quality_classifier.classify_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def whiten_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The first four whitened components of every vector."""
+    return whitening.whiten(read_table(spark, folder, "embeddings"))
+
+
+def rank_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def similar_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of every document, and the class of documents with fingerprints like it."""
+    return fingerprints.fingerprint_components(read_table(spark, folder, "documents"))
