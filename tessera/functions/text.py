@@ -23,13 +23,11 @@ WHITESPACE = (
 # with an optional point and digits on at least one side, optional exponent.
 PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# Decimal places up to which the exact decimal type below also holds the digit that
-# decides the rounding, and the most places a value can be formatted to.
-EXACT_PLACES = 17
-MAX_DECIMALS = 30
+# Numbers with more digits before the point are not formatted: they are 1e20 or more.
+MAX_WHOLE_DIGITS = 20
 
-# Exact decimal type used between parsing and formatting: 20 integer digits hold
-# every magnitude below 1e20, 18 fraction digits hold every supported precision.
+# Exact decimal type for computing with values: 20 integer digits hold every
+# magnitude below 1e20.
 EXACT_DECIMAL = "decimal(38,18)"
 
 
@@ -48,37 +46,48 @@ def is_plain_number(value: Column) -> Column:
     return parse_number(value).isNotNull()
 
 
-def _plain_digits(value: Column) -> Column:
-    """A number without exponent; its fraction is exact to at least 18 places."""
-    wide = [value.try_cast(f"decimal(38,{scale})").cast("string") for scale in (37, 27, 18)]
-    return F.when(value.contains("e") | value.contains("E"), F.coalesce(*wide)).otherwise(value)
-
-
-def _cut(value: Column, places: int) -> Column:
-    """A plain number with its fraction cut, not rounded, after ``places`` digits."""
-    return F.regexp_extract(value, rf"^[+-]?[0-9]*(\.[0-9]{{0,{places}}})?", 0)
-
-
 def with_formatted(df: DataFrame, name: str, decimals: str) -> DataFrame:
     """Round the numeric text in column ``name`` half away from zero to ``decimals`` places.
 
     The result has exactly ``decimals`` fraction digits, no exponent and no minus
-    sign on zero.  Text that is not a plain number below 1e20, any value whose
-    ``decimals`` is null, and one that would need more than 38 digits pass
-    unchanged.  Surplus digits are cut before the one rounding.  ``round`` needs
-    a literal scale, so there is one branch per precision; the parsed number is a
-    column of its own, so that it is parsed once.
+    sign on zero.  Text that is not a plain number below 1e20, and any value whose
+    ``decimals`` is null or negative, pass unchanged.  The digits themselves are
+    rounded as text, so that neither their number nor the precision is limited.
+    Each step is a column of its own, as later ones use it several times.
     """
-    value, d = F.col(name), F.col(decimals)
-    number = value.rlike(PLAIN_NUMBER)
-    long = (F.length(value) > 19) | value.contains("e") | value.contains("E")
-    exact = F.when(number, F.when(long, _cut(_plain_digits(value), 18)).otherwise(value).try_cast(EXACT_DECIMAL))
-    df = df.withColumn("_exact", exact).withColumn("_digits", F.when((d > EXACT_PLACES) & number, _plain_digits(value)))
-    formatted = F.when(d == 0, F.round("_exact", 0).cast("decimal(38,0)").cast("string"))
-    for n in range(1, MAX_DECIMALS + 1):
-        parsed = F.col("_exact") if n <= EXACT_PLACES else _cut(F.col("_digits"), n + 1).try_cast(f"decimal(38,{n + 1})")
-        formatted = formatted.when(d == n, F.round(parsed, n).cast(f"decimal(38,{n})").cast("string"))
-    return df.withColumn(name, F.coalesce(formatted, value)).drop("_exact", "_digits")
+    value, places = F.col(name), F.col(decimals).cast("int")
+    bare, whole, digits, significant, keep, kept, head, rounded, full = (
+        F.col(f"_{c}") for c in ("bare", "whole", "digits", "significant", "keep", "kept", "head", "rounded", "full")
+    )
+    mantissa, exponent = F.substring_index(bare, "e", 1), F.substring_index(bare, "e", -1)
+    # An exponent beyond 32 bits is as good as an endless one.
+    endless = F.when(exponent.startswith("-"), F.lit(-(2**31))).otherwise(2**31 - 1)
+    shift = F.when(bare.contains("e"), F.coalesce(exponent.try_cast("int"), endless)).otherwise(0).cast("long")
+    steps = {
+        "_bare": F.when(value.rlike(PLAIN_NUMBER) & (places >= 0), F.replace(F.ltrim(value, F.lit("+-")), F.lit("E"), F.lit("e"))),
+        "_whole": F.substring_index(mantissa, ".", 1),
+        "_digits": F.replace(mantissa, F.lit("."), F.lit("")),
+        "_significant": F.ltrim(digits, F.lit("0")),
+        # Digits before the point, counted from the first that is not zero; there are fewer than none in 0.01.
+        "_point": F.when(significant != "", shift + F.length(whole) - F.length(digits) + F.length(significant)).otherwise(-places),
+        "_keep": F.when(F.col("_point") <= MAX_WHOLE_DIGITS, F.greatest(F.col("_point") + places, F.lit(-1)).cast("int")),
+        "_kept": F.rpad(significant, keep, F.lit("0")),
+        # What is left of the kept digits before nines that turn to zeros; null if the rest is cut off.
+        "_head": F.when((keep >= 0) & (F.substr(significant, keep + 1, F.lit(1)) >= "5"), F.rtrim(kept, F.lit("9"))),
+        "_rounded": F.when(head.isNull(), kept).otherwise(F.concat(
+            F.substr(head, F.lit(1), F.length(head) - 1),
+            F.when(head == "", "1").otherwise(F.char(F.ascii(F.right(head, F.lit(1))) + 1)),
+            F.repeat(F.lit("0"), F.length(kept) - F.length(head)),
+        )),
+        "_full": F.lpad(rounded, F.greatest(places + 1, F.length(rounded)), F.lit("0")),
+    }
+    out = df
+    for step, expression in steps.items():
+        out = out.withColumn(step, expression)
+    sign = F.when(value.startswith("-") & (rounded != ""), "-").otherwise("")
+    point = F.length(full) - places
+    text = F.concat(sign, F.substr(full, F.lit(1), point), F.when(places > 0, ".").otherwise(""), F.substr(full, point + 1))
+    return out.withColumn(name, F.coalesce(text, value)).drop(*steps)
 
 
 def archive_symbol(id_parts: Column) -> Column:

@@ -1,5 +1,8 @@
 """Precision formatting, trimming and number recognition as Spark expressions."""
 
+import decimal
+import random
+
 from pyspark.sql import functions as F
 
 from tessera.functions.text import WHITESPACE, is_plain_number, trim_space, with_formatted
@@ -31,6 +34,11 @@ CASES = [
     ("-1e-400", 2, "0.00"),
     ("1e999999999999", 2, "1e999999999999"),
     ("99999999999999999999.6", 0, "100000000000000000000"),
+    ("1e19", 18, "10000000000000000000.000000000000000000"),
+    ("-0e99999999999", 3, "0.000"),
+    ("1e-999999999999999999999999", 1, "0.0"),
+    ("123456789", 40, "123456789." + "0" * 40),
+    ("5", -1, "5"),
 ]
 
 
@@ -40,6 +48,27 @@ def test_rounds_once_at_any_precision(spark):
     assert {CASES[i][:2]: v for i, v in found.items()} == {c[:2]: c[2] for c in CASES}
 
 
+def test_rounding_equals_exact_decimals(spark):
+    """Made-up digit strings full of nines, zeros and fives, of any length, with and without exponents."""
+    rng = random.Random(2)
+
+    def digits(most):
+        return "".join(rng.choices("0199995", k=rng.randint(1, most)))
+
+    values = [rng.choice(["", "-", "+"]) + digits(24) + rng.choice(["", f".{digits(40)}"]) + rng.choice(["", f"e{rng.randint(-30, 15)}"]) for _ in range(2000)]
+    exact = decimal.Context(prec=200, rounding=decimal.ROUND_HALF_UP)
+    rows = [(v, d) for v in values for d in (0, 2, 8, 45)]
+
+    def expected(v, d):
+        x = exact.create_decimal(v)
+        rounded = exact.quantize(x, decimal.Decimal(1).scaleb(-d))
+        return v if abs(x) >= 10**20 else f"{abs(rounded) if not rounded else rounded:f}"
+
+    df = spark.createDataFrame([(i, v, d) for i, (v, d) in enumerate(rows)], "i int, v string, d int")
+    found = {r["i"]: r["v"] for r in with_formatted(df, "v", "d").collect()}
+    assert found == {i: expected(*row) for i, row in enumerate(rows)}
+
+
 def test_normalizing_twice_equals_once(spark):
     values = ["2.675", "-0.0049", "7", "1e-3", "x", "99.995", "0.5"]
     df = spark.createDataFrame([(v, d) for v in values for d in range(0, 5)], "v string, d int")
