@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,6 +49,22 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: i
                 yield rows, [t or b"" for t in rows.column(column).to_pylist()]
 
 
+def shared(spark: SparkSession, value: Any) -> Callable[[], Any]:
+    """A function with which tasks get ``value``, sent to each executor once.
+
+    Its classes travel along, so that executors need not have this package.
+    """
+    sent = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(value)})
+
+    def get() -> Any:
+        held = sent.value  # a worker keeps it from task to task
+        if "value" not in held:
+            held["value"] = cloudpickle.loads(held.pop("pickled"))
+        return held["value"]
+
+    return get
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder of the shared checkpoint folder and read it back.
 

@@ -73,15 +73,16 @@ def mix_sources(
     temperature: float = 0.5,
     size: float = 1.0,
     seed: int = 20260301,
+    number: str | None = "copy",
 ) -> DataFrame:
     """The rows of ``docs``, each repeated by its own Poisson count, in one global random order.
 
-    Adds ``copy`` (1, 2, ... per document).  The count depends on ``doc_id``,
+    Adds the column ``number`` (1, 2, ... per document), or none if that is None.  The count depends on ``doc_id``,
     ``text`` and ``seed`` only, so equal rows get equal counts.  Nulls are
-    ordinary values.  An empty table gives an empty table.  A column ``copy``
-    of the input is replaced.
+    ordinary values.  An empty table gives an empty table.  A column of the
+    input that is called like ``number`` is replaced; all others stay as they are.
     """
-    names = [c for c in docs.columns if c.lower() != "copy"]
+    names = [c for c in docs.columns if number is None or c.lower() != number.lower()]
     rates = source_rates(docs, weights, temperature, size)
     rates = rates.where("rate > 0").select(F.col("source").alias("_source"), poisson_steps(F.col("rate")).alias("_steps"))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("_row"), F.col("source").alias("_key"))
@@ -89,7 +90,8 @@ def mix_sources(
     drawn = drawn.join(bounded_broadcast(rates), F.col("_key").eqNullSafe(F.col("_source")))
     count = F.size(F.filter("_steps", lambda p: p <= F.col("_u")))
     copies = with_value(drawn.select("_row", "_u", count.alias("_n")).where("_n > 0"), "_copies", F.sequence(F.lit(1), F.col("_n")))
-    copies = copies.select("_row", "_u", F.explode("_copies").alias("copy"))
+    copies = copies.select("_row", "_u", F.explode("_copies").alias("_copy"))
     # Sorting by a hash is a global shuffle: range partitions are even, as hashes are.
-    order = F.xxhash64(F.lit(seed + 1), "_u", "copy")
-    return copies.withColumn("_order", order).orderBy("_order").select("_row.*", "copy")
+    order = F.xxhash64(F.lit(seed + 1), "_u", "_copy")
+    copies = copies.withColumn("_order", order).orderBy("_order")
+    return copies.select("_row.*", *([] if number is None else [F.col("_copy").alias(number)]))

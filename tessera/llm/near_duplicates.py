@@ -374,8 +374,10 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
 
     Every row counts as a document of its own, also without ``doc_id`` or with a repeated one.
     """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
-    classes = near_duplicate_classes(rows.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
-    kept = classes.join(rows.select("_row", "doc_id"), "_row").groupBy("class_id").agg(first).select(F.col("first._row").alias("_row"))
-    return rows.join(bounded_broadcast(kept), "_row", "left_semi").select(*(rows[c] for c in docs.columns))
+    packed = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"))
+    rows = stored(packed.select("row", F.monotonically_increasing_id().alias("key")), "rows")
+    classes = near_duplicate_classes(rows.select(F.col("key").alias("doc_id"), F.col("row.text").alias("text"))).withColumnRenamed("doc_id", "key")
+    named = rows.select("key", F.col("row.doc_id").alias("doc_id"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")).alias("first")
+    kept = classes.join(named, "key").groupBy("class_id").agg(first).select(F.col("first.key").alias("key"))
+    return rows.join(bounded_broadcast(kept), "key", "left_semi").select("row.*")

@@ -131,7 +131,7 @@ class PieceTransducer:
         """Packed ids of a text; none for an empty one."""
         if not text:
             return b""
-        if text[0] != " " and text[-1] != " " and "  " not in text:
+        if text[0] != " " and text[-1] != " " and "  " not in text and SPACE not in text:
             return b"".join(map(self.known.__getitem__, text.split(" ")))
         return b"".join(map(self.shortest_path, self.stretches(SPACE + text.replace(" ", SPACE))))
 

@@ -1,37 +1,46 @@
 """Tell documents worth keeping from harmful or worthless ones by co-training.
 
 Two classifiers see different views of a document: one its words, the other its
-page metadata (source, language, length and typographic profile).  Both learn
-from labelled documents.  Over some rounds each then labels the unlabelled
-documents it is surest of, and the other one learns from these.  At the end both
-are calibrated on labelled documents that they have not seen, and combined.
+page metadata (source, language, length and typographic profile).  Each weighs
+the evidence that a view's marks give, which is how much more common they are in
+bad documents.  Both start from labelled documents.  In every round each then
+judges all unlabelled documents, and the other one counts the marks of those that
+it is sure of.  At the end both views are calibrated on labelled documents whose
+own marks were left out of the evidence, and combined.
+
+Marks are counted in the tasks and summed by Spark.  No text reaches the driver.
 """
 
 from __future__ import annotations
 
-import math
 import zlib
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-LABELLED = 12_000  # most labelled documents to learn from
-UNLABELLED = 4_000  # most documents that the two views label for each other
-LEARNED_BYTES = 16_384  # longer texts are scored whole but not learned from
+from tessera.llm.frames import shared, stored, text_slices
+
+LABELLED = 12_000  # labelled documents to learn from, about; chosen by a hash of their id
+LEAST_LABELLED = 40  # with fewer nothing is learned, and all documents are kept
 ROUNDS = 2
 SURE = 0.98  # confidence from which a view teaches the other
-TAUGHT_SHARE = 0.2  # most of the unlabelled documents taught per round and view
-SOURCE_SLOTS = 64
-MARK_SLOTS = 1 << 22
-PREFIXES = (5, 6, 7, 8)  # bytes
-CACHED_WORDS = 400_000
 FAULTS = ("harmful", "worthless")
-LEAST_LABELLED = 40  # with fewer labelled documents nothing is learned, and all are kept
+FOLDS = 2  # labelled documents are judged by evidence from the other fold
+
+WORD_BITS = 20
+WORD_SLOTS = 1 << WORD_BITS
+PAGE_SLOTS = 1 << 14  # these follow the slots of the words
+DOCUMENTS = WORD_SLOTS + PAGE_SLOTS  # a slot that every document counts in
+PREFIXES = (5, 7)  # bytes
+FACETS = 9
+
+BLANK = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
+FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB], np.uint64)
 
 
 def logistic(x: np.ndarray) -> np.ndarray:
@@ -65,225 +74,268 @@ class LinearModel:
         return (x - self.mean) / self.scale @ self.weights[:-1] + self.weights[-1]
 
 
-def word_marks(word: bytes) -> list[int]:
-    """Slots of a word, of its beginnings (which inflected forms share) and of its last two bytes."""
-    crc = zlib.crc32
-    out = [crc(word), crc(word[-2:], 1)]
-    out += [crc(word[:n], 2) for n in PREFIXES if len(word) >= n]
-    return [m & MARK_SLOTS - 1 for m in out]
+def word_marks(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The slots of each word's marks, a row per word, and the text that it comes from.
 
+    A word, A to Z in lower case, is marked by itself, by its beginnings, which
+    inflected forms share, and by its last two bytes.  Words longer than 24 bytes
+    with equal ends count as one.
+    """
+    data = np.frombuffer(b" ".join(texts).lower() + bytes(24), np.uint8)
+    solid = ~BLANK[data]
+    solid[-24:] = False
+    edges = np.flatnonzero(np.diff(solid, prepend=False))
+    start, end = edges[::2], edges[1::2]
+    owner = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), start, side="right")
+    eight = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))  # the eight bytes from every place on
+    n = end - start
+    first = eight[start] & FIRST_BYTES[np.minimum(n, 8)]
+    word = first * MIX[0] ^ (eight[start + 8] & FIRST_BYTES[np.clip(n - 8, 0, 8)]) * MIX[1]
+    word ^= np.where(n > 16, eight[np.maximum(end - 8, 0)], 0).astype(np.uint64) * MIX[2]
+    word = (word ^ word >> np.uint64(29)) * MIX[3]
+    marks = [word]
+    for k in PREFIXES:
+        marks.append(np.where(n >= k, ((first & FIRST_BYTES[k]) + np.uint64(k)) * MIX[4], word))
+    marks.append(np.where(n >= 2, ((eight[np.maximum(end - 2, 0)] & FIRST_BYTES[2]) + np.uint64(1)) * MIX[5], word))
+    marks = np.column_stack(marks)
+    return ((marks ^ marks >> np.uint64(32)) * MIX[0] >> np.uint64(64 - WORD_BITS)).astype(np.int32), owner
+
+
+def page_marks(texts: Sequence[bytes], sources: Sequence[str | None], langs: Sequence[str | None]) -> np.ndarray:
+    """The slots of each page's facets, a row per page: source, language, and sizes and shares in steps."""
+    kinds = np.array([np.bincount(np.frombuffer(t, np.uint8), minlength=256) for t in texts])
+    n = kinds.sum(1)
+    counts = [kinds[:, 65:91], kinds[:, 48:58], kinds[:, 97:123], kinds[:, 128:], kinds[:, [32, *range(9, 14)]]]
+    upper, digits, lower, wide, blanks = (c.sum(1) for c in counts)
+    shares = np.column_stack([upper, digits, n - upper - digits - lower - wide - blanks, wide, blanks]) / np.maximum(n, 1)[:, None]
+    steps = np.column_stack([2 * np.log2(np.column_stack([n, kinds[:, 10]]) + 1), 20 * np.sqrt(shares)]).round().astype(int)
+    rows = [[f"0={s}", f"1={g}", *(f"{i}={v}" for i, v in enumerate(row, 2))] for s, g, row in zip(sources, langs, steps.tolist(), strict=True)]
+    return WORD_SLOTS + np.array([[zlib.crc32(m.encode()) % PAGE_SLOTS for m in row] for row in rows])
+
+
+@dataclass(frozen=True)
+class Evidence:
+    """By slot, log ratios of how common a mark is in bad and in good documents; a column per fault."""
+
+    slots: np.ndarray
+    ratios: np.ndarray
+
+    def table(self) -> np.ndarray:
+        out = np.zeros((DOCUMENTS + 1, self.ratios.shape[1]), np.float32)
+        out[self.slots] = self.ratios
+        return out
 
-class WordEvidence(dict):
-    """By word: the strongest evidence among its marks for each fault, or None; found on first use."""
 
-    def __init__(self, by_slot: np.ndarray) -> None:
-        """``by_slot`` has a row per fault."""
-        self.by_slot = by_slot
+def text_features(evidence: np.ndarray, marks: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray:
+    """From the evidence that each text's different words give: the three strongest, and the sum by length."""
+    out = np.zeros((texts, 4))
+    by_word = evidence[marks].max(1)
+    found = np.flatnonzero(by_word > 0)
+    found = found[np.unique(owner[found] * WORD_SLOTS + marks[found, 0], return_index=True)[1]]
+    found = found[np.lexsort([-by_word[found], owner[found]])]
+    at, strength = owner[found], by_word[found]
+    rank = np.arange(len(at)) - np.searchsorted(at, at)
+    top = rank < 3
+    out[at[top], rank[top]] = strength[top]
+    out[:, 3] = np.bincount(at, strength, texts) / np.maximum(np.bincount(owner, minlength=texts), 10)
+    return out
+
+
+@dataclass
+class Views:
+    """The models of both views for each fault, and the one that combines them."""
 
-    def __missing__(self, word: bytes) -> tuple[float, ...] | None:
-        found = self.by_slot[:, word_marks(word)].max(1)
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = out = tuple(found.tolist()) if found.any() else None
+    text: list[LinearModel]
+    page: list[LinearModel]
+    combined: list[LinearModel]
+
+    @staticmethod
+    def features(table: np.ndarray, marks: np.ndarray, owner: np.ndarray, pages: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """What the models of the text and of the page see, by fault."""
+        faults = range(table.shape[1])
+        columns = [np.ascontiguousarray(table[:, f]) for f in faults]
+        return [text_features(c, marks, owner, len(pages)) for c in columns], [c[pages] for c in columns]
+
+    @classmethod
+    def fit(cls, texts: list[np.ndarray], pages: list[np.ndarray], bad: np.ndarray) -> Views:
+        out = cls([], [], [])
+        for text, page, y in zip(texts, pages, bad.T, strict=True):
+            out.text.append(LinearModel().fit(text, y))
+            out.page.append(LinearModel().fit(page, y))
+            both = np.column_stack([out.text[-1].score(text), out.page[-1].score(page)]).clip(-12, 12)
+            out.combined.append(LinearModel().fit(both, y))
         return out
 
+    def odds(self, texts: list[np.ndarray], pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Log odds of each fault (columns) by the text, by the page, and by both."""
+        text = np.column_stack([m.score(x) for m, x in zip(self.text, texts, strict=True)]).clip(-12, 12)
+        page = np.column_stack([m.score(x) for m, x in zip(self.page, pages, strict=True)]).clip(-12, 12)
+        both = [m.score(np.column_stack([text[:, f], page[:, f]])) for f, m in enumerate(self.combined)]
+        return text, page, np.column_stack(both)
 
-def text_features(found: Sequence[float], n: int) -> tuple[float, ...]:
-    """From the evidence that the ``n`` distinct words of a text give: the three strongest, and the mean."""
-    top = sorted(found)[-3:]
-    return (*[0.0] * (3 - len(top)), *top, sum(found) / max(n, 10))
 
+class Judge:
+    """Finds the odds of documents; made once per Python worker."""
 
-@dataclass
-class WordBags:
-    """The distinct words of texts as numbers, and the marks of each text."""
+    def __init__(self, evidence: Evidence, views: Views) -> None:
+        self.evidence, self.views, self.table = evidence, views, None
 
-    marks: list[np.ndarray]
-    words: list[np.ndarray]
-    marks_of_word: np.ndarray
+    def __getstate__(self) -> dict:
+        return self.__dict__ | {"table": None}
 
-    @classmethod
-    def of(cls, texts: Sequence[str]) -> WordBags:
-        known: dict[bytes, int] = {}
-        words = [
-            np.array([known.setdefault(w, len(known)) for w in set(t.encode().lower().split())], np.int32) for t in texts
-        ]
-        width = len(PREFIXES) + 2
-        table = np.empty((len(known), width), np.int32)
-        for i, w in enumerate(known):
-            m = word_marks(w)
-            table[i] = m + m[:1] * (width - len(m))
-        return cls([np.unique(table[w]) for w in words], words, table)
-
-
-class TextView:
-    """Finds marks that are surely more common in bad documents, then weighs the strongest of them."""
-
-    def __init__(self) -> None:
-        self.evidence = np.zeros(MARK_SLOTS, np.float32)
-        self.model = LinearModel()
+    def odds(self, marks: np.ndarray, owner: np.ndarray, pages: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        if self.table is None:
+            self.table = self.evidence.table()
+        return self.views.odds(*Views.features(self.table, marks, owner, pages))
 
-    @staticmethod
-    def _evidence(marks: Sequence[np.ndarray], bad: np.ndarray) -> np.ndarray:
-        """By mark: how much more common it is at least in bad documents, as log ratio of cautious rates."""
-        def hits(of: float) -> np.ndarray:
-            some = [m for m, b in zip(marks, bad, strict=True) if b == of]
-            return np.bincount(np.concatenate([np.empty(0, np.int32), *some]), minlength=MARK_SLOTS).astype(np.float64)
 
-        a, b = hits(1.0), hits(0.0)
-        least, most = a - 1.5 * np.sqrt(a), b + 1.5 * np.sqrt(b) + 1.5
-        ratio = np.maximum(least, 1e-9) / most * ((len(bad) - bad.sum() + 1) / (bad.sum() + 1))
-        return np.maximum(np.log(ratio), 0).astype(np.float32)
+def _marked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows in slices of bounded size, with the marks and owners of their words and the marks of their pages."""
+    for b, texts in text_slices(batches, "_text"):
+        yield b, *word_marks(texts), page_marks(texts, b.column("_source").to_pylist(), b.column("_lang").to_pylist())
 
-    @staticmethod
-    def features(evidence: np.ndarray, bags: WordBags, rows: Sequence[int]) -> np.ndarray:
-        by_word = evidence[bags.marks_of_word].max(1) if len(bags.marks_of_word) else np.zeros(0)
-        found = (by_word[bags.words[i]] for i in rows)
-        return np.array([text_features(e[e > 0].tolist(), len(e)) for e in found]).reshape(-1, 4)
-
-    def fit(self, bags: WordBags, rows: np.ndarray, bad: np.ndarray) -> TextView:
-        # The weights are fitted on evidence from the other half of the documents, as for unseen ones.
-        half = np.arange(len(rows)) % 2 == 0
-        x = np.zeros((len(rows), 4))
-        for side in (half, ~half):
-            x[~side] = self.features(self._evidence([bags.marks[i] for i in rows[side]], bad[side]), bags, rows[~side])
-        self.model.fit(x, bad)
-        self.learn(bags, rows, bad)
-        return self
 
-    def learn(self, bags: WordBags, rows: np.ndarray, bad: np.ndarray) -> None:
-        """Take the evidence from these documents."""
-        self.evidence = self._evidence([bags.marks[i] for i in rows], bad)
-
-    def score(self, bags: WordBags, rows: Sequence[int]) -> np.ndarray:
-        return self.model.score(self.features(self.evidence, bags, rows))
-
-
-def page_features(text: str, source: str | None, lang: str | None) -> np.ndarray:
-    """Source and language as hashed indicators; length, lines, and shares of kinds of characters."""
-    out = np.zeros(SOURCE_SLOTS + 7)
-    out[zlib.crc32(f"s{source}".encode()) % SOURCE_SLOTS] = 1
-    out[zlib.crc32(f"l{lang}".encode()) % SOURCE_SLOTS] += 1
-    data = np.frombuffer(text.encode(), np.uint8)
-    n = max(len(data), 1)
-    kinds = np.bincount(data, minlength=256)
-    symbols = n - kinds[48:58].sum() - kinds[65:91].sum() - kinds[97:123].sum() - kinds[128:].sum() - kinds[32] - kinds[10]
-    blanks = kinds[32] + kinds[9:14].sum()
-    out[SOURCE_SLOTS:] = (
-        math.log(n), math.log1p(kinds[10]), kinds[65:91].sum() / n, kinds[48:58].sum() / n, symbols / n, kinds[128:].sum() / n, blanks / n,
+def _count(rows: DataFrame, groups: int, labels: Callable[..., tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """By slot, how many different words of each document, summed by group, have the mark, and how many pages do.
+
+    ``labels`` gives two boolean matrices for a slice, of the groups in which each
+    document (row) counts with its words, and of those with its page.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((groups, DOCUMENTS + 1), np.int32)
+        for b, marks, owner, pages in _marked(batches):
+            by_words, by_page = labels(b, marks, owner, pages)
+            some = np.flatnonzero(by_words.any(1)[owner])
+            some = some[np.unique(owner[some] * WORD_SLOTS + marks[some, 0], return_index=True)[1]]
+            for g in range(groups):
+                total[g] += np.bincount(marks[some[by_words[owner[some], g]]].ravel(), minlength=DOCUMENTS + 1)
+                total[g] += np.bincount(pages[by_page[:, g]].ravel(), minlength=DOCUMENTS + 1)
+                total[g, DOCUMENTS] += by_words[:, g].sum()
+        held = np.flatnonzero(total.any(0))
+        yield pa.RecordBatch.from_arrays([pa.array(held), *(pa.array(t[held].astype(np.int64)) for t in total)], ["slot", *(f"g{g}" for g in range(groups))])
+
+    return rows.mapInArrow(run, ", ".join(["slot long", *(f"g{g} long" for g in range(groups))]))
+
+
+def _evidence(labelled: DataFrame, taught: DataFrame | None) -> list[Evidence]:
+    """The evidence without each fold of the labelled documents, and that from all; taught documents always count.
+
+    Words count only as evidence of faults, and cautiously: by the least rate in bad
+    documents and the highest in good ones that the counts leave likely.  All taught
+    documents with one label weigh at most as much as the labelled ones, however many
+    they are, as some of them are labelled wrongly.
+    """
+    groups = [c for c in labelled.columns if c != "slot"]
+    extra = [f"t{g}" for g in range(2 * len(FAULTS))]
+    none = [F.lit(0).cast("long").alias(c) for c in extra]
+    rows = labelled.select("slot", *groups, *none)
+    if taught is not None:
+        rows = rows.union(taught.select("slot", *[F.lit(0).cast("long")] * len(groups), *taught.columns[1:]))
+    rows = rows.groupBy("slot").agg(*(F.sum(c).alias(c) for c in (*groups, *extra)))
+    rows = stored(rows, "mark-counts")
+    total = rows.where(F.col("slot") == DOCUMENTS).first()
+
+    def count(of: Callable[[str], Column | int], without: int, fault: int, bad: int) -> Column | int:
+        kind = 2 * fault + bad
+        known = [f"g{2 * len(FAULTS) * fold + kind}" for fold in range(FOLDS) if fold != without]
+        weight = min(1.0, sum(total[c] for c in known) / max(total[f"t{kind}"], 1))
+        return sum((of(c) for c in known), of(f"t{kind}") * weight)
+
+    ratios = []
+    for without in range(FOLDS + 1):
+        for fault in range(len(FAULTS)):
+            a, b = (count(F.col, without, fault, bad) for bad in (1, 0))
+            n_bad, n_good = (count(total.__getitem__, without, fault, bad) for bad in (1, 0))
+            likely = F.log(F.greatest(a - 1.5 * F.sqrt(a), F.lit(1e-9)) / (b + 1.5 * F.sqrt(b) + 1.5) * ((n_good + 1) / (n_bad + 1)))
+            even = F.log((a + 0.5) / (b + 0.5) * ((n_good + 1) / (n_bad + 1)))
+            ratios.append(F.when(F.col("slot") < WORD_SLOTS, F.greatest(likely, F.lit(0.0))).otherwise(even).cast("float").alias(f"r{len(ratios)}"))
+    names = [f"r{i}" for i in range(len(ratios))]
+    found = rows.where(F.col("slot") < DOCUMENTS).select("slot", *ratios).where(" OR ".join(f"{n} <> 0" for n in names)).toPandas()
+    slots, values, width = found["slot"].to_numpy(), found[names].to_numpy(), len(FAULTS)
+    return [Evidence(slots, values[:, i : i + width]) for i in range(0, len(names), width)]
+
+
+def _with_views(docs: DataFrame, *others: Column | str) -> DataFrame:
+    text = F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("_text")
+    return docs.select(*others, text, F.col("source").cast("string").alias("_source"), F.col("lang").cast("string").alias("_lang"))
+
+
+def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Documents with both labels: ``id``, both views, a column per fault, and ``fold``, into which every kind of label is dealt evenly."""
+    known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL AND toxic IS NOT NULL").groupBy(F.col("doc_id").alias("id")).agg(
+        F.max(F.col("toxic") == 1).alias(FAULTS[0]), F.max(F.col("quality") == 0).alias(FAULTS[1])
     )
-    return out
+    share = min(1.0, LABELLED / max(known.count(), 1))
+    picked = known.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    place = F.row_number().over(Window.partitionBy(*FAULTS).orderBy(F.xxhash64("id"), "id"))
+    picked = picked.withColumn("fold", F.pmod(place, F.lit(FOLDS)))
+    return _with_views(docs, "doc_id").join(F.broadcast(picked), F.col("doc_id") == F.col("id")).drop("doc_id")
 
 
-@dataclass
-class TwoViewClassifier:
-    """Both views, the calibration of each, and the weights that combine them."""
+def learn(docs: DataFrame, labels: DataFrame) -> Judge | None:
+    """Co-train both views on the labelled documents and all others; None with too few labels."""
+    labelled = stored(labelled_documents(docs, labels), "labelled")
+    if labelled.count() < LEAST_LABELLED:
+        return None
+    ids = labelled.select("id").distinct()  # about LABELLED at most
+    others = _with_views(docs, "doc_id").join(F.broadcast(ids), F.col("doc_id") == F.col("id"), "left_anti")
 
-    text: TextView
-    page: LinearModel
-    levels: tuple[LinearModel, LinearModel]
-    combined: LinearModel
+    def known(b: pa.RecordBatch, *_: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        fold = b.column("fold").to_numpy()
+        groups = np.column_stack([(fold == k) & (b.column(f).to_numpy(zero_copy_only=False) == bad) for k in range(FOLDS) for f in FAULTS for bad in (False, True)])
+        return groups, groups
 
-    def calibrated(self, text_scores: np.ndarray, page_scores: np.ndarray) -> np.ndarray:
-        """Calibrated log odds of being bad, by view."""
-        return np.column_stack([m.score(s[:, None]) for m, s in zip(self.levels, (text_scores, page_scores), strict=True)]).clip(-12, 12)
+    counts, taught = stored(_count(labelled, 2 * FOLDS * len(FAULTS), known), "labelled-counts"), None
+    for turn in range(ROUNDS + 1):
+        *apart, together = _evidence(counts, taught)
+        judge = Judge(together, _fit(labelled, apart))
+        if turn < ROUNDS:
+            taught = _taught(others, judge)
+    return judge
 
 
-Page = tuple[str, str | None, str | None]  # text, source, lang
+def _fit(labelled: DataFrame, apart: list[Evidence]) -> Views:
+    """Models that weigh the evidence from other folds than a document's own."""
+    folds = shared(labelled.sparkSession, apart)
 
+    def see(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = [e.table() for e in folds()]
+        for b, marks, owner, pages in _marked(batches):
+            fold = b.column("fold").to_numpy()
+            by_fold = [np.column_stack([x for view in Views.features(t, marks, owner, pages) for x in view]) for t in tables]
+            seen = np.where(fold[:, None] == 0, *by_fold)
+            yield pa.RecordBatch.from_arrays([pa.array(list(seen)), *(b.column(f) for f in FAULTS)], ["seen", *FAULTS])
 
-def learn_faults(labelled: Sequence[Page], faults: np.ndarray, unlabelled: Sequence[Page]) -> list[TwoViewClassifier]:
-    """A classifier for each column of ``faults``, which has a row per labelled document."""
-    bags = WordBags.of([t for t, _, _ in (*labelled, *unlabelled)])
-    pages = np.array([page_features(*d) for d in (*labelled, *unlabelled)])
-    return [co_train(bags, pages, column) for column in faults.T.astype(float)]
+    rows = labelled.mapInArrow(see, "seen array<double>, " + ", ".join(f"{f} boolean" for f in FAULTS)).toPandas()
+    seen, faults = np.stack(rows["seen"].to_numpy()), range(len(FAULTS))
+    texts = [seen[:, 4 * f : 4 * f + 4] for f in faults]
+    pages = [seen[:, 4 * len(FAULTS) + FACETS * f :][:, :FACETS] for f in faults]
+    return Views.fit(texts, pages, rows[list(FAULTS)].to_numpy(float))
 
 
-def co_train(bags: WordBags, pages: np.ndarray, bad: np.ndarray) -> TwoViewClassifier:
-    """Fit both views; the first ``len(bad)`` documents are labelled, and a quarter of these is kept for calibration."""
-    n = len(bad)
-    tests = np.arange(3, n, 4)
-    learn, pool = np.setdiff1d(np.arange(n), tests), np.arange(n, len(pages))
-    for_text: dict[int, float] = {}  # what each view has been taught by the other
-    for_page: dict[int, float] = {}
-    text, page = TextView(), LinearModel()
-    for turn in range(ROUNDS + 1):
-        text.fit(bags, np.r_[learn, np.array(list(for_text), int)], np.r_[bad[learn], np.array(list(for_text.values()), float)])
-        page.fit(pages[np.r_[learn, np.array(list(for_page), int)]], np.r_[bad[learn], np.array(list(for_page.values()), float)])
-        if turn == ROUNDS or not len(pool):
-            break
-        for scores, taught in ((text.score(bags, pool), for_page), (page.score(pages[pool]), for_text)):
-            p = logistic(scores)
-            sure = [i for i in np.argsort(-np.abs(scores)) if max(p[i], 1 - p[i]) >= SURE and int(pool[i]) not in taught]
-            taught.update({int(pool[i]): float(p[i] > 0.5) for i in sure[: int(TAUGHT_SHARE * len(pool))]})
-    text_scores, page_scores = text.score(bags, tests), page.score(pages[tests])
-    levels = LinearModel().fit(text_scores[:, None], bad[tests]), LinearModel().fit(page_scores[:, None], bad[tests])
-    out = TwoViewClassifier(text, page, levels, LinearModel())
-    out.combined.fit(out.calibrated(text_scores, page_scores), bad[tests])
-    # Now that all weights are set, the words count from every labelled document and from those that the page view taught.
-    text.learn(bags, np.r_[np.arange(n), np.array(list(for_text), int)], np.r_[bad, np.array(list(for_text.values()), float)])
-    return out
+def _taught(others: DataFrame, judge: Judge) -> DataFrame:
+    """Mark counts of unlabelled documents: words where the page is sure of a label, pages where the text is."""
+    judge_of = shared(others.sparkSession, judge)
+    least = np.log(SURE / (1 - SURE))
 
+    def sure(b: pa.RecordBatch, marks: np.ndarray, owner: np.ndarray, pages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        text, page, _ = judge_of().odds(marks, owner, pages)
+        by_text, by_page = (np.column_stack([s * o[:, f] >= least for f in range(len(FAULTS)) for s in (-1, 1)]) for o in (text, page))
+        return by_page, by_text
 
-class DocumentScorer:
-    """Scores whole texts with the classifiers of all faults, reading each text once."""
-
-    def __init__(self, classifiers: list[TwoViewClassifier]) -> None:
-        self.classifiers = classifiers
-        self.evidence = WordEvidence(np.stack([c.text.evidence for c in classifiers]))
-
-    def odds(self, docs: Sequence[Page]) -> np.ndarray:
-        """Log odds of each fault (columns) for each document."""
-        pages = np.array([page_features(*d) for d in docs])
-        features = np.zeros((len(self.classifiers), len(docs), 4))
-        for i, (text, _, _) in enumerate(docs):
-            words = set(text.encode().lower().split())
-            found = [e for e in map(self.evidence.__getitem__, words) if e]
-            for k in range(len(self.classifiers)):
-                features[k, i] = text_features([e[k] for e in found], len(words))
-        return np.column_stack([
-            c.combined.score(c.calibrated(c.text.model.score(x), c.page.score(pages)))
-            for c, x in zip(self.classifiers, features, strict=True)
-        ])
-
-
-def training_sample(docs: DataFrame, labels: DataFrame) -> tuple[list[Page], np.ndarray, list[Page]]:
-    """Labelled documents, their faults, and unlabelled documents: bounded samples, chosen by a hash of the id."""
-    marked = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL AND toxic IS NOT NULL").select(
-        F.col("doc_id").alias("_id"), (F.col("toxic") == 1).alias("harmful"), (F.col("quality") == 0).alias("worthless")
-    )
-    short = docs.where(F.octet_length(F.coalesce("text", F.lit(""))) <= LEARNED_BYTES)
-    pool = short.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("_id")).orderBy(F.xxhash64("doc_id")).limit(UNLABELLED)
-    picked = marked.orderBy(F.xxhash64("_id")).limit(LABELLED)
-    none = F.lit(None).cast("boolean")
-    chosen = picked.union(pool.select("_id", none, none)).groupBy("_id").agg(F.max("harmful").alias("harmful"), F.max("worthless").alias("worthless"))
-    rows = short.join(F.broadcast(chosen), short["doc_id"] == chosen["_id"]).select(
-        F.coalesce("text", F.lit("")).alias("text"), F.col("source").cast("string"), F.col("lang").cast("string"), "harmful", "worthless"
-    ).toPandas()
-    is_labelled = rows["harmful"].notna().to_numpy()
-    pages = list(zip(rows["text"], rows["source"], rows["lang"], strict=True))
-    return (
-        [p for p, known in zip(pages, is_labelled, strict=True) if known],
-        rows.loc[is_labelled, list(FAULTS)].to_numpy(bool),
-        [p for p, known in zip(pages, is_labelled, strict=True) if not known],
-    )
+    return _count(others, 2 * len(FAULTS), sure)
 
 
-def learned_odds(docs: DataFrame, labels: DataFrame) -> Callable[[pa.RecordBatch], np.ndarray] | None:
-    """A function for tasks that finds the odds of each fault for rows with ``text, _source, _lang``; None with too few labels."""
-    labelled, faults, unlabelled = training_sample(docs, labels)
-    if len(labelled) < LEAST_LABELLED:
-        return None
-    model = cloudpickle.dumps(learn_faults(labelled, faults, unlabelled))
-    shared = docs.sparkSession.sparkContext.broadcast({"model": model})
+def _judged(docs: DataFrame, judge: Judge, schema: str, finish: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch]) -> DataFrame:
+    """``docs``, which hold both views, as ``finish`` makes them of each slice and its odds."""
+    judge_of = shared(docs.sparkSession, judge)
 
-    def odds(b: pa.RecordBatch) -> np.ndarray:
-        if "scorer" not in shared.value:
-            shared.value["scorer"] = DocumentScorer(cloudpickle.loads(shared.value["model"]))
-        texts = (t or "" for t in b.column("text").to_pylist())
-        return shared.value["scorer"].odds(list(zip(texts, b.column("_source").to_pylist(), b.column("_lang").to_pylist(), strict=True)))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b, *marks in _marked(batches):
+            yield finish(b, judge_of().odds(*marks)[2])
 
-    return odds
+    return docs.mapInArrow(run, schema)
 
 
 def classify_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -292,41 +344,32 @@ def classify_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     The odds are natural logarithms; a document is kept if neither is above 0.
     ``docs`` has ``doc_id, text, source, lang``, and ``labels`` has ``doc_id,
     quality`` (0: worthless) and ``toxic`` (1: harmful); labels with a null do
-    not count.  Null texts are empty, and a null source or language is a value
-    of its own.  Repeated rows each get a row.  With fewer than 40 labelled
-    documents nothing is learned: the odds are null and all are kept.
+    not count, and of several for one document the bad ones do.  Null texts are
+    empty, and a null source or language is a value of its own.  Repeated rows
+    each get a row.  With fewer than 40 labelled documents nothing is learned: the
+    odds are null and all are kept.  Other columns are not read.
     """
-    odds_of = learned_odds(docs, labels)
-    if odds_of is None:
+    judge = learn(docs, labels)
+    if judge is None:
         unknown = F.lit(None).cast("double")
         return docs.select("doc_id", unknown.alias("harmful_odds"), unknown.alias("worthless_odds"), F.lit(True).alias("kept"))
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            if b.num_rows:
-                odds = odds_of(b)
-                yield pa.RecordBatch.from_arrays(
-                    [b.column("doc_id"), pa.array(odds[:, 0]), pa.array(odds[:, 1]), pa.array(odds.max(1) <= 0)],
-                    ["doc_id", "harmful_odds", "worthless_odds", "kept"],
-                )
+    def verdict(b: pa.RecordBatch, odds: np.ndarray) -> pa.RecordBatch:
+        columns = [b.column("doc_id"), pa.array(odds[:, 0]), pa.array(odds[:, 1]), pa.array(odds.max(1) <= 0)]
+        return pa.RecordBatch.from_arrays(columns, ["doc_id", "harmful_odds", "worthless_odds", "kept"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    rows = docs.select("doc_id", "text", *(F.col(c).cast("string").alias(f"_{c}") for c in ("source", "lang")))
-    return rows.mapInArrow(judge, f"doc_id {kind}, harmful_odds double, worthless_odds double, kept boolean")
+    return _judged(_with_views(docs, "doc_id"), judge, f"doc_id {kind}, harmful_odds double, worthless_odds double, kept boolean", verdict)
 
 
 def keep_classified(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that the classifier keeps, columns unchanged.
+    """The rows of ``docs`` that the classifier keeps, all columns unchanged.
 
     Each row is judged on its own, also without ``doc_id`` or with a repeated one.
     """
-    odds_of, columns = learned_odds(docs, labels), docs.columns
-    if odds_of is None:
+    judge = learn(docs, labels)
+    if judge is None:
         return docs
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            if b.num_rows:
-                yield b.select(columns).filter(pa.array(odds_of(b).max(1) <= 0))
-
-    return docs.select("*", *(F.col(c).cast("string").alias(f"_{c}") for c in ("source", "lang"))).mapInArrow(keep, docs.schema)
+    rows = _with_views(docs, F.struct(*(docs[c] for c in docs.columns)).alias("_row"))
+    kept = _judged(rows, judge, f"_row {rows.schema['_row'].dataType.simpleString()}", lambda b, odds: b.select(["_row"]).filter(pa.array(odds.max(1) <= 0)))
+    return kept.select("_row.*")

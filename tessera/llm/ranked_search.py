@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.frames import stored, text_slices
+from tessera.llm.frames import shared, stored, text_slices
 
 BLOCK_BITS = 13  # documents of a block: up to two to this power
 BLOCK_POSTINGS = 1 << 20  # postings of a block, about
@@ -117,10 +117,10 @@ class Queries:
 
 def count_terms(docs: DataFrame, number_of: dict[bytes, int]) -> DataFrame:
     """By document its number of ``words``, and the number and count of each term that ``number_of`` knows."""
-    shared = docs.sparkSession.sparkContext.broadcast(number_of)
+    known_terms = shared(docs.sparkSession, number_of)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
+        known = known_terms()
         for b, texts in text_slices(batches):
             words, sizes, numbers, times = [], [0], [], []
             for t in texts:
@@ -149,9 +149,9 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at += rows
 
 
-def _rank_for(docs: DataFrame, queries: list[list[str]], k: int) -> DataFrame:
-    """``item`` (a query's place), ``doc_id`` and ``score``: the ``k`` best documents of each part of ``docs`` for the texts of each query."""
-    words = [{w for t in texts for w in terms_of(t.encode())} for texts in queries]
+def _rank_for(docs: DataFrame, texts: list[list[str]], k: int) -> DataFrame:
+    """``item`` (a query's place), ``doc_id`` and ``score``: the ``k`` best documents of each part of ``docs`` for each query's texts."""
+    words = [{w for t in some for w in terms_of(t.encode())} for some in texts]
     number_of = {w: i for i, w in enumerate(sorted(set().union(*words)))}
     counted = stored(count_terms(docs, number_of), "term-counts")
     size = counted.agg(F.count_if(F.col("words") > 0), F.sum("words")).first()
@@ -159,16 +159,16 @@ def _rank_for(docs: DataFrame, queries: list[list[str]], k: int) -> DataFrame:
     for r in counted.select(F.explode("terms").alias("term")).groupBy("term").count().collect():  # as many as the queries have terms
         holding[r["term"]] = r["count"]
     weights = [math.floor(1000 * math.log((2 * size[0] + 2) / (2 * int(n) + 1))) for n in holding]
-    asked = Queries([np.array(sorted(number_of[w] for w in some), np.int64) for some in words], np.array(weights, np.int64), size[0], size[1] or 1)
-    shared = docs.sparkSession.sparkContext.broadcast(asked)
+    queries = Queries([np.array(sorted(number_of[w] for w in some), np.int64) for some in words], np.array(weights, np.int64), size[0], size[1] or 1)
+    asked = shared(docs.sparkSession, queries)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        asked = shared.value
-        best: list[list[tuple[int, bool, int | None]]] = [[] for _ in asked.terms]  # a score counts negative, so that the best come first
+        queries = asked()
+        best: list[list[tuple[int, bool, int | None]]] = [[] for _ in queries.terms]  # a score counts negative, so that the best come first
         for b in _blocks(batches):
-            lists = asked.index(b.column("words").to_pylist(), b.column("terms"), b.column("counts"))
+            lists = queries.index(b.column("words").to_pylist(), b.column("terms"), b.column("counts"))
             ids = b.column("doc_id").to_pylist()
-            for item, terms in enumerate(asked.terms):
+            for item, terms in enumerate(queries.terms):
                 least = -best[item][-1][0] if len(best[item]) == k else 0
                 places, scores = lists.search(terms, k, least)
                 if len(scores) > k:

@@ -59,6 +59,8 @@ def resolve_revisits(records: DataFrame, block_seconds: int = 86_400) -> DataFra
     time); ``changed`` if an entity tag, or without one a modification date,
     differs from the stored one; or ``no_validator`` if there is none to
     compare.  Only resolved rows carry ``headers`` (merged) and ``body``.
+    Repeated revisits each get a row, and repeated responses count once; of
+    different bodies under one id, URL and time the largest is taken.
 
     The timeline of a URL is cut into blocks of ``block_seconds``.  Only the
     last response of each block is carried forward, so a URL that holds a large
@@ -119,6 +121,8 @@ def resolve_revisits(records: DataFrame, block_seconds: int = 86_400) -> DataFra
         F.col("_of.fetched_at").alias("response_at"),
         F.when(F.col("outcome") == "resolved", merged).alias("headers"),
     )
-    bodies = records.where(is_full).select(F.col("record_id").alias("_id"), "body")
-    key = F.when(F.col("outcome") == "resolved", F.col("response_id"))
-    return judged.join(bodies, key == F.col("_id"), "left").drop("_id")
+    # A response is found by its id, URL and time, and repeated ones count once.
+    bodies = with_value(records.where(is_full).select("record_id", "url", "fetched_at", "body"), "_url", canonical_url(F.col("url")))
+    bodies = bodies.groupBy(F.col("record_id").alias("_id"), F.col("fetched_at").alias("_at"), "_url").agg(F.max("body").alias("body"))
+    same = (F.col("outcome") == "resolved") & (F.col("response_at") == F.col("_at")) & (F.col("canonical") == F.col("_url"))
+    return judged.join(bodies, same & F.col("response_id").eqNullSafe(F.col("_id")), "left").drop("_id", "_at", "_url")

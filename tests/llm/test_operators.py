@@ -122,13 +122,13 @@ def test_pieces_equal_the_library(spark, docs):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
         model = f.read()
     rng = random.Random(6)
-    odd = ["  two  spaces ", "tab\tand\nline", "日本 \x00 é", "https://a.b/c?d=1", *("".join(rng.choices("abcdehinorst ,.é中\n", k=40)) for _ in range(200))]
+    odd = ["x\u2581 \u2581y", "\u2581", "  two  spaces ", "tab\tand\nline", "日本 \x00 é", "https://a.b/c?d=1", *("".join(rng.choices("abcdehinorst ,.é中\n", k=40)) for _ in range(200))]
     rows = docs.select("doc_id", "text").union(spark.createDataFrame([(100 + i, t) for i, t in enumerate(odd)], "doc_id long, text string"))
     texts = {r["doc_id"]: r["text"] or "" for r in rows.collect()}
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
     encoded = pieces.encode_documents(rows, model)
     assert {r["doc_id"]: r["ids"] for r in encoded.collect()} == {i: library.encode(t) for i, t in texts.items()}
-    assert {r["doc_id"]: r["text"] for r in pieces.decode_documents(encoded, model).collect()} == texts
+    assert {r["doc_id"]: r["text"] for r in pieces.decode_documents(encoded, model).collect()} == {i: t.replace("\u2581", " ") for i, t in texts.items()}
 
 
 def test_language_model(spark, docs):
@@ -199,13 +199,29 @@ def test_classifier_on_held_out_documents(spark):
     assert kept.columns == docs.columns and sum((text(i) in stay) == (i % 5 > 1) for i in range(600, 900)) >= 0.97 * 300
 
 
-def test_words_of_taught_documents_count():
+def test_words_of_taught_documents_count(spark):
     # Made-up documents: those from one source are harmful, and an invented insult occurs only in unlabelled ones.
-    bad = np.arange(700) % 2 == 0
-    texts = [prose(i, 40) + (" snarfle" if i >= 400 and bad[i] else " grumblo" if bad[i] else "") for i in range(700)]
-    pages = np.array([quality_classifier.page_features(t, "x" if b else "y", "en") for t, b in zip(texts, bad, strict=True)])
-    learned = quality_classifier.co_train(quality_classifier.WordBags.of(texts), pages, bad[:400].astype(float))
-    assert learned.text.evidence[quality_classifier.word_marks(b"snarfle")].max() > 0
+    rows = [(i, prose(i, 40) + (" snarfle" if i >= 400 else " grumblo") * (i % 2 == 0), "xy"[i % 2], "en") for i in range(1600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    labels = spark.createDataFrame([(i, 1, int(i % 2 == 0)) for i in range(400)], "doc_id long, quality int, toxic int")
+    learned = quality_classifier.learn(docs, labels).evidence.table()
+    marks, _ = quality_classifier.word_marks([b"snarfle", b"elsewhere"])
+    assert learned[marks[0, 0], 0] > 1 and learned[marks[1, 0], 0] == 0
+
+
+def test_word_marks():
+    texts = [b" One  two\n", b"", b"ONE \xc3\xa9 inflected inflects", b"x" * 40 + b" " + b"x" * 39]
+    marks, owner = quality_classifier.word_marks(texts)
+    assert owner.tolist() == [0, 0, 2, 2, 2, 2, 3, 3]
+    assert (marks[0] == marks[2]).all() and (marks[4, 1:3] == marks[5, 1:3]).all() and marks[4, 0] != marks[5, 0]
+    assert (0 <= marks).all() and (marks < quality_classifier.WORD_SLOTS).all()
+
+
+def test_labels_are_dealt_evenly(spark):
+    docs = spark.range(100).selectExpr("id doc_id", "'a' text", "'s' source", "'en' lang")
+    labels = spark.createDataFrame([(i, int(i % 10 != 1), int(i % 10 == 0)) for i in range(100)] + [(5, None, 1)], "doc_id long, quality int, toxic int")
+    found = Counter((r["harmful"], r["worthless"], r["fold"]) for r in quality_classifier.labelled_documents(docs, labels).collect())
+    assert found == {(h, w, f): n for h, w, n in ((True, False, 5), (False, True, 5), (False, False, 40)) for f in (0, 1)}
 
 
 def test_revisits(spark):
@@ -217,12 +233,18 @@ def test_revisits(spark):
         (4, "http://a.example/", 300_000, "revisit", 304, None, None),
         (5, "http://b.example/", 5, "revisit", 304, {"etag": '"1"'}, None),
         (6, None, 5, "revisit", 304, {"etag": '"1"'}, None),
+        (None, "http://c.example/", 5, "response", 200, {"etag": '"3"'}, "three"),
+        (None, "http://d.example/", 5, "response", 200, {"etag": '"3"'}, "other"),
+        (7, "http://c.example/", 6, "revisit", 304, {"etag": '"3"'}, None),
     ]
+    rows += rows[:1] + rows[6:7]  # repeated responses
     schema = "record_id long, url string, s long, record_type string, status int, headers map<string,string>, body string"
     records = spark.createDataFrame(rows, schema).withColumn("fetched_at", F.timestamp_seconds("s"))
-    found = {r["record_id"]: r for r in revisits.resolve_revisits(records).collect()}
+    resolved = revisits.resolve_revisits(records).collect()
+    found = {r["record_id"]: r for r in resolved}
+    assert len(resolved) == len(found) and found[7]["body"] == "three"
     assert {i: r["outcome"] for i, r in found.items()} == {
-        2: "resolved", 3: "changed", 4: "no_validator", 5: "no_earlier_response", 6: "no_earlier_response"
+        2: "resolved", 3: "changed", 4: "no_validator", 5: "no_earlier_response", 6: "no_earlier_response", 7: "resolved"
     }
     assert found[2]["body"] == "one" and found[2]["headers"] == {"etag": 'W/"1"', "content-length": "3", "age": "2"}
     assert found[3]["body"] is None
