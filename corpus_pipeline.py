@@ -1,7 +1,11 @@
 """Turn crawled documents into tokenized training data, one stored table per stage.
 
 Every stage is a function of (session, documents, data folder).  All but the last
-return documents with unchanged columns; the last returns token ids.
+return documents with unchanged columns, extra ones included; the last returns token
+ids.  A null text counts as an empty one, and a null in any other column is a value
+of its own.  Every row is a document, also with a repeated ``doc_id`` or none, so of
+repeated rows the near-duplicate stage keeps one.  Without documents every stage
+returns an empty table.
 """
 
 from __future__ import annotations
@@ -31,7 +35,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and drop documents so that small sources weigh more."""
-    return mixing.mix_sources(docs).select(docs.columns)
+    return mixing.mix_sources(docs, number=None)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
