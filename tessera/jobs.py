@@ -29,6 +29,15 @@ def _run(spark: SparkSession, root: str) -> ArchiveRun:
     return ArchiveRun(spark, root)
 
 
+# ---------------------------------------------------------------- further sources
+
+
+def ingest_declared_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """Fragments of feeds whose layouts say whether their files have a header row."""
+    t = _run(spark, root).tables
+    return ingest.publish_feeds(t.files("feed_files"), t.read("feed_layouts"), scratch_path(spark, "feeds"))
+
+
 # ---------------------------------------------------------------- set list and catalogs
 
 
@@ -386,7 +395,7 @@ def _publish(spark: SparkSession, root: str, instants) -> str:
     """Publish the folder's deliveries as runs at ``instants`` do, into a fresh folder."""
     out = scratch_path(spark, "published")
     run = _run(spark, root)
-    delivery_plans.publish_deliveries(run, run.tables.read("archive_deliveries"), out, run_ids(instants))
+    delivery_plans.publish_deliveries(run, run.tables.files("archive_deliveries"), out, run_ids(instants))
     return out
 
 
@@ -416,7 +425,7 @@ def quarantine_history(spark: SparkSession, root: str) -> DataFrame:
     """Every verdict each raw file received in daily runs, and whether the path was fixed since."""
     run = _run(spark, root)
     out = scratch_path(spark, "verdicts")
-    return verdict_states(delivery_plans.judge_deliveries(run, run.tables.read("archive_deliveries"), out, run_ids(AUDIT_RUNS)))
+    return verdict_states(delivery_plans.judge_deliveries(run, run.tables.files("archive_deliveries"), out, run_ids(AUDIT_RUNS)))
 
 
 # ---------------------------------------------------------------- download log

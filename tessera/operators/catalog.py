@@ -113,14 +113,6 @@ class InvalidLayouts(ValueError):
     """Raised before any archive is read when the layouts have problems."""
 
 
-def require_valid_layouts(layouts: DataFrame, layout_columns: DataFrame, allow=("no_columns",)) -> None:
-    """Fail the run when the layouts have a problem other than those in ``allow``."""
-    problems = validate_layouts(layouts, layout_columns).where(~F.col("problem").isin(*allow))
-    found = problems.limit(20).collect()
-    if found:
-        raise InvalidLayouts("; ".join(f"{r.archive_type}/{r.series}: {r.problem}" for r in found))
-
-
 class LayoutCatalog:
     """The archive layouts as plain values, for the decoder and for literal lookups.
 
@@ -156,6 +148,20 @@ class LayoutCatalog:
             for t, h in self.heads.items()
         }
 
+    def require_valid(self) -> LayoutCatalog:
+        """Fail before any archive is read if the layouts have a problem that ``validate_layouts`` lists.
+
+        A type without columns yields nothing and harms no other one, so it passes.
+        """
+        series = [c[2] for c in self.columns]
+        problems = [f"{s}: duplicate_series" for s in sorted({s for s in series if series.count(s) > 1})]
+        problems += [f"{c[2]}: unresolvable" for c in self.columns if not c[3].strip(" ") and c[4] < 0]
+        problems += [f"{t}: no_time" for t, layout in self.targets.items() if not layout.time.title.strip(" ") and layout.time.index < 0]
+        problems += [f"{t}: unknown_type" for t in self.series_by_type if t not in self.heads]
+        if problems:
+            raise InvalidLayouts("; ".join(problems))
+        return self
+
     def all_columns(self) -> Column:
         """Literal array of every layout column as struct(archive_type, column_ordinal, series)."""
         return F.array(

@@ -43,7 +43,7 @@ class ArchiveRun:
     # ------------------------------------------------------------ catalogs
     @cached_property
     def catalog(self) -> catalog_ops.LayoutCatalog:
-        return catalog_ops.LayoutCatalog(self.tables.archive_layouts, self.tables.layout_columns)
+        return catalog_ops.LayoutCatalog(self.tables.archive_layouts, self.tables.layout_columns).require_valid()
 
     @cached_property
     def sets(self) -> DataFrame:

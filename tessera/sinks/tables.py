@@ -79,9 +79,9 @@ def write_fragments(fragments: DataFrame, root: str, run_id: int | None = None)
 def write_manifest(manifest: DataFrame, root: str, run_id: int | None = None) -> None:
     """Append a run's manifest; call only after its fragments are written.
 
-    The delivery that a fragment comes from is kept where the manifest names it.
+    The delivery or file that a fragment comes from is kept where the manifest names it.
     """
-    columns = [*MANIFEST_COLUMNS, *(c for c in ("delivery_id",) if c in manifest.columns)]
+    columns = [*MANIFEST_COLUMNS, *(c for c in ("delivery_id", "path") if c in manifest.columns)]
     _write_log(_of_run(manifest, run_id).select("run_id", *columns), _path(root, "manifest"), None)
 
 

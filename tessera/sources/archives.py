@@ -29,12 +29,13 @@ import sys
 import zipfile
 import zlib
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.csv as pcsv
+from pyarrow import fs as filesystems
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
@@ -94,10 +95,16 @@ class ColumnTarget:
 
 @dataclass(frozen=True)
 class LayoutTargets:
-    """Columns one archive type must yield: its time column and its series, in order."""
+    """Columns one archive type must yield: its time column and its series, in order.
+
+    ``header`` says whether the first row is a header: ``yes``, ``no``, or else as
+    its text suggests.  Rows carry ``name``, or without one the archive type.
+    """
 
     time: ColumnTarget
     series: tuple[ColumnTarget, ...]
+    header: str = "auto"
+    name: str | None = None
 
 
 # --------------------------------------------------------------------------- #
@@ -111,15 +118,33 @@ def file_extension(path: str) -> str:
     return name.rsplit(".", 1)[1] if "." in name else ""
 
 
-def _csv_opener(path: str, content: bytes):
+def open_in(folder: str, path: str) -> pa.NativeFile:
+    """Open a file of a folder that lies in local or remote storage, to read any part of it."""
+    storage, base = filesystems.FileSystem.from_uri(folder)
+    return storage.open_input_file(f"{base.rstrip('/')}/{path}")
+
+
+Content = bytes | Callable[[], io.BufferedIOBase | pa.NativeFile]
+
+
+def _content(batch: pa.RecordBatch, i: int) -> Content:
+    """The bytes of a row's file, or for one that lies in a folder a function that opens it."""
+    if "content" in batch.schema.names:
+        return batch.column("content")[i].as_py() or b""
+    folder, path = batch.column("folder")[i].as_py(), batch.column("path")[i].as_py()
+    return lambda: open_in(folder, path)
+
+
+def _csv_opener(path: str, content: Content):
     """Return (opener, error): ``opener()`` gives a fresh binary stream of the CSV."""
     ext = file_extension(path)
+    opened = content if callable(content) else lambda: io.BytesIO(content)
     if ext == "csv":
-        return (lambda: io.BytesIO(content)), None
+        return opened, None
     if ext != "zip":
         return None, INVALID_EXTENSION
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
+        archive = zipfile.ZipFile(opened())
         names = [n for n in archive.namelist() if n.endswith(".csv") and "/" not in n]
     except _ZIP_FAILURES:
         return None, INVALID_ZIP
@@ -238,6 +263,14 @@ class FileFacts:
     has_header: bool | None = None
     header: dict[str, int] | None = None
 
+    def under(self, rule: str) -> FileFacts:
+        """The facts if the first row is a header by this rule (see ``LayoutTargets``)."""
+        if rule not in ("yes", "no") or self.first_row is None:
+            return self
+        given = rule == "yes"
+        n_rows = self.n_rows + bool(self.has_header) - given
+        return replace(self, n_rows=n_rows, has_header=given, header=header_map(self.first_row) if given else None)
+
 
 class _Replay:
     """The parsed batches of a small file, kept from the validating pass."""
@@ -246,7 +279,7 @@ class _Replay:
         self.batches = batches
 
 
-def scan_file(path: str, content: bytes | None, keep: bool = False) -> tuple[FileFacts, object]:
+def scan_file(path: str, content: Content | None, keep: bool = False) -> tuple[FileFacts, object]:
     """First pass: validate one file completely.
 
     Returns the facts and a source for the second pass: the CSV, or with
@@ -357,9 +390,8 @@ def _repeat_map(header: dict[str, int] | None, n: int) -> pa.Array:
 def _records_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         paths = batch.column("path").to_pylist()
-        contents = batch.column("content")
         for i, path in enumerate(paths):
-            facts, opener = scan_file(path, contents[i].as_py(), keep=True)
+            facts, opener = scan_file(path, _content(batch, i), keep=True)
             if facts.error or facts.n_rows == 0:
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -389,10 +421,9 @@ def _records_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def _files_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         paths = batch.column("path").to_pylist()
-        contents = batch.column("content")
         rows = []
         for i, path in enumerate(paths):
-            facts, _ = scan_file(path, contents[i].as_py())
+            facts, _ = scan_file(path, _content(batch, i))
             rows.append((path, facts))
         if not rows:
             continue
@@ -413,63 +444,45 @@ def _files_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         )
 
 
-def _cells_function(layouts: dict[str, LayoutTargets], with_fields: bool = False):
+def _cells_function(layouts: dict[str, LayoutTargets | tuple[LayoutTargets, ...]], with_fields: bool = False):
     schema = _CELLS_FIELDS_ARROW if with_fields else _CELLS_ARROW
+    several = {t: layout if isinstance(layout, tuple) else (layout,) for t, layout in layouts.items()}
+
+    def layout_rows(key: tuple, facts: FileFacts, source: object, positions: list[int]) -> Iterator[pa.RecordBatch]:
+        def batch_of(n: int, *columns: pa.Array) -> pa.RecordBatch:
+            keys = [pa.array([v] * n, f.type) for v, f in zip(key, schema, strict=False)]
+            return pa.RecordBatch.from_arrays([*keys, *columns[: len(schema) - len(key)]], schema=schema)
+
+        # Marker row: the file was accepted, with its data-row count.
+        none = pa.nulls(1, _STR_LIST)
+        yield batch_of(1, pa.nulls(1, pa.int64()), pa.nulls(1, pa.string()), none, pa.array([facts.n_rows], pa.int64()), none)
+        if facts.n_rows == 0:
+            return
+        time_pos, series_pos = positions[0], positions[1:]
+        for start, data in _data_batches(source, bool(facts.has_header)):
+            n = data.num_rows
+            yield batch_of(
+                n, pa.array(np.arange(start, start + n, dtype=np.int64)), data.column(time_pos),
+                _row_lists([data.column(p) for p in series_pos], n), pa.nulls(n, pa.int64()),
+                *([_row_lists(list(data.columns), n)] if with_fields else []),
+            )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            paths = batch.column("path").to_pylist()
-            types = batch.column("archive_type").to_pylist()
-            set_ids = batch.column("set_id")
-            days = batch.column("day")
-            contents = batch.column("content")
+            paths, types, set_ids, days = (batch.column(c).to_pylist() for c in ("path", "archive_type", "set_id", "day"))
             for i, path in enumerate(paths):
-                layout = layouts.get(types[i])
-                if layout is None:
+                wanted = several.get(types[i])
+                if not wanted:
                     continue
-                facts, opener = scan_file(path, contents[i].as_py(), keep=True)
+                facts, source = scan_file(path, _content(batch, i), keep=True)
                 if facts.error:
                     continue
-                positions = resolve_targets(facts, layout)
-                if positions is None:
-                    continue
-
-                def key_columns(n: int) -> list[pa.Array]:
-                    return [
-                        pa.array([set_ids[i].as_py()] * n, pa.string()),
-                        pa.array([types[i]] * n, pa.string()),
-                        pa.array([days[i].as_py()] * n, pa.date32()),
-                        pa.array([path] * n, pa.string()),
-                    ]
-
-                # Marker row: the file was accepted, with its data-row count.
-                yield pa.RecordBatch.from_arrays(
-                    key_columns(1)
-                    + [
-                        pa.nulls(1, pa.int64()),
-                        pa.nulls(1, pa.string()),
-                        pa.nulls(1, _STR_LIST),
-                        pa.array([facts.n_rows], pa.int64()),
-                    ]
-                    + ([pa.nulls(1, _STR_LIST)] if with_fields else []),
-                    schema=schema,
-                )
-                if facts.n_rows == 0:
+                views = [facts.under(layout.header) for layout in wanted]
+                positions = [resolve_targets(v, layout) for v, layout in zip(views, wanted, strict=True)]
+                if None in positions:
                     continue
-                time_pos, series_pos = positions[0], positions[1:]
-                for start, data in _data_batches(opener, bool(facts.has_header)):
-                    n = data.num_rows
-                    yield pa.RecordBatch.from_arrays(
-                        key_columns(n)
-                        + [
-                            pa.array(np.arange(start, start + n, dtype=np.int64)),
-                            data.column(time_pos),
-                            _row_lists([data.column(p) for p in series_pos], n),
-                            pa.nulls(n, pa.int64()),
-                        ]
-                        + ([_row_lists(list(data.columns), n)] if with_fields else []),
-                        schema=schema,
-                    )
+                for layout, view, places in zip(wanted, views, positions, strict=True):
+                    yield from layout_rows((set_ids[i], layout.name or types[i], days[i], path), view, source, places)
 
     return run
 
@@ -514,36 +527,43 @@ _CELLS_FIELDS_ARROW = _CELLS_ARROW.append(pa.field("fields", _STR_LIST))
 # --------------------------------------------------------------------------- #
 
 
-def spread_files(raw: DataFrame) -> DataFrame:
-    """Make sure every core gets files to decode.
+def spread_files(table: DataFrame) -> DataFrame:
+    """Make sure every core gets files of a stored table to decode.
 
     A table that stores file contents may pack many files into one row group,
     and then into one scan task.  When the scan has fewer partitions than twice
     the default parallelism, rows are spread by path hash; a large table already
     has enough partitions and is left as it is, so its bytes are never shuffled.
+    Call it on the table itself, before any join: counting the partitions of a
+    join would run what comes before it.
     """
-    target = 2 * raw.sparkSession.sparkContext.defaultParallelism
-    if raw.rdd.getNumPartitions() >= target:
-        return raw
-    return raw.repartition(target, "path")
+    target = 2 * table.sparkSession.sparkContext.defaultParallelism
+    if table.rdd.getNumPartitions() >= target:
+        return table
+    return table.repartition(target, "path")
+
+
+def _files(raw: DataFrame, *columns: str) -> DataFrame:
+    """What the decoders read: these columns, and each file's ``content``, or the ``folder`` in which it lies."""
+    return raw.select("path", *columns, "content" if "content" in raw.columns else "folder")
 
 
 def decode_records(raw: DataFrame) -> DataFrame:
     """Every data row of every file with its fields and header map, or one error row.
 
-    ``raw`` needs ``path`` and ``content``.  A file with a decode error yields one
+    ``raw`` needs ``path`` and ``content``, or ``folder`` for files that lie there.  A file with a decode error yields one
     row carrying the error; a file without data rows yields one row with null
     ``row_no``, ``fields``, ``header`` and ``error``.
     """
-    return spread_files(raw.select("path", "content")).mapInArrow(_records_batches, RECORDS_SCHEMA)
+    return _files(raw).mapInArrow(_records_batches, RECORDS_SCHEMA)
 
 
 def scan_archive_files(raw: DataFrame) -> DataFrame:
     """One row of facts per file: decode error, data-row count, width, first row, header."""
-    return spread_files(raw.select("path", "content")).mapInArrow(_files_batches, FILES_SCHEMA)
+    return _files(raw).mapInArrow(_files_batches, FILES_SCHEMA)
 
 
-def decode_cells(raw: DataFrame, layouts: dict[str, LayoutTargets], with_fields: bool = False) -> DataFrame:
+def decode_cells(raw: DataFrame, layouts: dict[str, LayoutTargets | tuple[LayoutTargets, ...]], with_fields: bool = False) -> DataFrame:
     """Time cell and series cells of every data row of every fully valid file.
 
     ``raw`` needs ``path``, ``set_id``, ``archive_type``, ``day`` and ``content``.
@@ -551,12 +571,11 @@ def decode_cells(raw: DataFrame, layouts: dict[str, LayoutTargets], with_fields:
     columns do not resolve inside the row width yield nothing.  An accepted file
     yields one marker row (null ``row_no``, its data-row count in ``n_rows``) and
     one row per data row, whose ``cells`` follow ``layouts[archive_type].series``.
-    With ``with_fields`` every row also carries all its fields.
+    With ``with_fields`` every row also carries all its fields.  A type with several
+    layouts gives the rows of each, if the file is valid under all of them.
     """
     schema = CELLS_SCHEMA + (", fields array<string>" if with_fields else "")
-    return spread_files(raw.select("path", "set_id", "archive_type", "day", "content")).mapInArrow(
-        _cells_function(layouts, with_fields), schema
-    )
+    return _files(raw, "set_id", "archive_type", "day").mapInArrow(_cells_function(layouts, with_fields), schema)
 
 
 CONTAINER_SCHEMA = "path string, error string"
@@ -579,8 +598,7 @@ def _container_error(path: str, content: bytes) -> str | None:
 def _container_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         paths = batch.column("path").to_pylist()
-        contents = batch.column("content")
-        errors = [_container_error(p, contents[i].as_py() or b"") for i, p in enumerate(paths)]
+        errors = [_container_error(p, _content(batch, i)) for i, p in enumerate(paths)]
         yield pa.RecordBatch.from_arrays(
             [pa.array(paths, pa.string()), pa.array(errors, pa.string())],
             names=["path", "error"],
@@ -593,7 +611,7 @@ def container_errors(raw: DataFrame) -> DataFrame:
     Unpacks each ZIP but never parses the CSV, so it is cheap enough to run when
     planning downloads.
     """
-    return spread_files(raw.select("path", "content")).mapInArrow(_container_batches, CONTAINER_SCHEMA)
+    return _files(raw).mapInArrow(_container_batches, CONTAINER_SCHEMA)
 
 
 # Tasks carry this module's code, so executors need not have the package installed.

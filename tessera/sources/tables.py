@@ -15,6 +15,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.sources.archives import spread_files
+
 # Key columns that identify exact copies of one logical row, per table.
 COPY_KEYS = {
     "layout_columns": ("archive_type", "column_ordinal"),
@@ -79,5 +81,10 @@ class ArchiveTables:
 
     @property
     def raw_archives(self) -> DataFrame:
-        """Raw archives with their bytes."""
-        return self.read("raw_archives").select("path", "modified_at", "length", "content")
+        """Raw archives with their bytes, or the folder in which each lies."""
+        return self.files("raw_archives")
+
+    def files(self, name: str) -> DataFrame:
+        """A table of files to decode; one that is stored is spread over the cores."""
+        df = self.read(name)
+        return df if name in self.overrides else spread_files(df)
