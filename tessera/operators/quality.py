@@ -7,7 +7,7 @@ in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import hours_between, is_integer_text, parse_number, trim_space
@@ -145,21 +145,23 @@ MIN_EPOCH_MS = -62_135_596_800_000
 MAX_EPOCH_MS = 253_402_300_799_999
 
 
+def event_time(time: Column) -> Column:
+    """The instant that a row time names, as epoch milliseconds or ``YYYY-MM-DD HH:MM:SS`` (UTC), else null."""
+    millis = time.try_cast("bigint")
+    return F.when(is_integer_text(time) & millis.between(MIN_EPOCH_MS, MAX_EPOCH_MS), F.timestamp_millis(millis)).when(
+        time.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"),
+        F.try_to_timestamp(time, F.lit("yyyy-MM-dd HH:mm:ss")),
+    )
+
+
 def typed_fragment_view(fragments: DataFrame) -> DataFrame:
     """Fragments with a parsed event time and a numeric value next to the text.
 
     An integer time outside the range of timestamps gives a null event time
     instead of failing the query.
     """
-    t = F.col("time")
-    millis = t.try_cast("bigint")
-    in_range = millis.between(MIN_EPOCH_MS, MAX_EPOCH_MS)
-    event_time = F.when(is_integer_text(t) & in_range, F.timestamp_millis(millis)).when(
-        t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"),
-        F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss")),
-    )
     return fragments.select(
-        "set_id", "series", "day", "row_no", event_time.alias("event_time"),
+        "set_id", "series", "day", "row_no", event_time(F.col("time")).alias("event_time"),
         parse_number(F.col("value")).alias("num_value"), F.col("value").alias("text_value"),
     )
 

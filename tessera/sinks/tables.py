@@ -8,6 +8,7 @@ Layout under one output folder::
     manifest/    Parquet log, partitioned by run_id: one row per fragment the
                  run settled, with its row count (0 for an emptied fragment).
     quarantine/  Parquet log, partitioned by run_id: rejected raw files.
+    rows/        Parquet log, partitioned by run_id: single rows that were rejected.
     downloads/   Parquet log, partitioned by run_id: planned downloads.
 
 The manifest is written after the fragments.  The published view keeps a row
@@ -90,6 +91,11 @@ def write_quarantine(rejected: DataFrame, root: str, run_id: int | None = None)
     _write_log(rejected, _path(root, "quarantine"), run_id)
 
 
+def write_rejected_rows(rows: DataFrame, root: str, run_id: int) -> None:
+    """Append single rows that a run could not place, with their reason."""
+    _write_log(rows, _path(root, "rows"), run_id)
+
+
 def write_verdicts(verdicts: DataFrame, root: str) -> None:
     """Append verdicts on raw files, each marked with its run; earlier ones stay."""
     verdicts.write.mode("append").partitionBy("run_id").parquet(_path(root, "verdicts"))
