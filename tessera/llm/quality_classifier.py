@@ -37,6 +37,8 @@ PAGE_SLOTS = 1 << 14  # these follow the slots of the words
 DOCUMENTS = WORD_SLOTS + PAGE_SLOTS  # a slot that every document counts in
 PREFIXES = (5, 7)  # bytes
 FACETS = 9
+SLICE_BYTES = 1 << 20  # text whose marks a task holds at once
+BATCH_ROWS = 1 << 16  # counts that a task hands over at once
 
 BLANK = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
@@ -191,7 +193,7 @@ class Judge:
 
 def _marked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
     """Rows in slices of bounded size, with the marks and owners of their words and the marks of their pages."""
-    for b, texts in text_slices(batches, "_text"):
+    for b, texts in text_slices(batches, "_text", SLICE_BYTES):
         yield b, *word_marks(texts), page_marks(texts, b.column("_source").to_pylist(), b.column("_lang").to_pylist())
 
 
@@ -212,8 +214,10 @@ def _count(rows: DataFrame, groups: int, labels: Callable[..., tuple[np.ndarray,
                 total[g] += np.bincount(marks[some[by_words[owner[some], g]]].ravel(), minlength=DOCUMENTS + 1)
                 total[g] += np.bincount(pages[by_page[:, g]].ravel(), minlength=DOCUMENTS + 1)
                 total[g, DOCUMENTS] += by_words[:, g].sum()
-        held = np.flatnonzero(total.any(0))
-        yield pa.RecordBatch.from_arrays([pa.array(held), *(pa.array(t[held].astype(np.int64)) for t in total)], ["slot", *(f"g{g}" for g in range(groups))])
+        slots = np.flatnonzero(total.any(0))
+        for at in range(0, len(slots), BATCH_ROWS):
+            some = slots[at : at + BATCH_ROWS]
+            yield pa.RecordBatch.from_arrays([pa.array(some), *(pa.array(t[some].astype(np.int64)) for t in total)], ["slot", *(f"g{g}" for g in range(groups))])
 
     return rows.mapInArrow(run, ", ".join(["slot long", *(f"g{g} long" for g in range(groups))]))
 
