@@ -18,6 +18,14 @@ from tessera.llm import jobs, mixing, near_duplicates, pieces, quality_classifie
 from tessera.llm.frames import read_table, stored
 
 
+BATCH_BYTES = 8 << 20
+
+
+def hold_less_text(spark: SparkSession) -> None:
+    """Hand documents to Python in small batches, as one executor's workers serve all stages after each other."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the current rule policy."""
     return quality_rules.keep_good_documents(docs)
@@ -25,11 +33,13 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the classifiers, learned from the folder's labels, find harmful or worthless."""
+    hold_less_text(spark)
     return quality_classifier.keep_classified(docs, read_table(spark, sf_dir, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
+    hold_less_text(spark)
     return near_duplicates.drop_near_duplicates(docs)
 
 
@@ -40,6 +50,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document."""
+    hold_less_text(spark)
     return pieces.encode_documents(docs, jobs.piece_model())
 
 
