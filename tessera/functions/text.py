@@ -87,7 +87,8 @@ def with_formatted(df: DataFrame, name: str, decimals: str) -> DataFrame:
     sign = F.when(value.startswith("-") & (rounded != ""), "-").otherwise("")
     point = F.length(full) - places
     text = F.concat(sign, F.substr(full, F.lit(1), point), F.when(places > 0, ".").otherwise(""), F.substr(full, point + 1))
-    return out.withColumn(name, F.coalesce(text, value)).drop(*steps)
+    # A generator's output is never replaced by its expression, as a later filter on the column would otherwise do with every step.
+    return out.withColumn(name, F.explode(F.array(F.coalesce(text, value)))).drop(*steps)
 
 
 def archive_symbol(id_parts: Column) -> Column:

@@ -69,6 +69,13 @@ def test_rounding_equals_exact_decimals(spark):
     assert found == {i: expected(*row) for i, row in enumerate(rows)}
 
 
+def test_filters_on_formatted_values_keep_the_plan_small(spark):
+    df = with_formatted(spark.createDataFrame([("2.675", 2), ("x", 2)], "v string, d int"), "v", "d")
+    numbers = df.where(is_plain_number(F.col("v")) & (F.col("v") > "1") & (F.col("v") != "3"))
+    assert [r.v for r in numbers.collect()] == ["2.68"]
+    assert len(numbers._jdf.queryExecution().optimizedPlan().toString()) < 20_000
+
+
 def test_normalizing_twice_equals_once(spark):
     values = ["2.675", "-0.0049", "7", "1e-3", "x", "99.995", "0.5"]
     df = spark.createDataFrame([(v, d) for v in values for d in range(0, 5)], "v string, d int")
