@@ -19,7 +19,7 @@ from tessera.plans import deliveries as delivery_plans
 from tessera.plans import ingest, maintenance
 from tessera.plans.context import ArchiveRun
 from tessera.session import scratch_path
-from tessera.settings import AUDIT_RUNS, PUBLISH_RUNS
+from tessera.settings import AUDIT_RUNS, PUBLISH_RUNS, REPROCESS_SINCE
 from tessera.sinks import tables as sink_tables
 from tessera.sinks.exports import read_fragment_exports
 from tessera.sources.archives import decode_records
@@ -404,6 +404,15 @@ def published_fragment_table(spark: SparkSession, root: str) -> DataFrame:
     return sink_tables.published_fragments(spark, _publish(spark, root, PUBLISH_RUNS))
 
 
+def reprocess_published_days(spark: SparkSession, root: str, transforms: dict[str, Transform] = BACKTEST_RULES) -> DataFrame:
+    """The published table after recent days were made anew with user transforms; ``reprocessed`` marks their rows."""
+    out, run = _publish(spark, root, PUBLISH_RUNS), _run(spark, root)
+    files = run.tables.files("archive_deliveries")
+    run_id = delivery_plans.reprocess_days(run, files, out, run.clock.now, REPROCESS_SINCE, transforms)
+    rows = sink_tables.published_fragments(spark, out, with_run=True)
+    return rows.withColumn("reprocessed", F.col("run_id") == run_id).drop("run_id")
+
+
 def restated_fragments(spark: SparkSession, root: str) -> DataFrame:
     """Published fragments that a later run changed, with the rows removed and added."""
     return sink_tables.restated_fragments(spark, _publish(spark, root, PUBLISH_RUNS))

@@ -43,6 +43,11 @@ def sets_at(snapshots: DataFrame, rank: int = 1) -> DataFrame:
     )
 
 
+def sets_in_force(snapshots: DataFrame, epoch_seconds: int) -> DataFrame:
+    """Valid sets of the latest snapshot taken at or before an instant."""
+    return sets_at(snapshots.where(F.unix_micros("snapshot_at") <= epoch_seconds * 1_000_000), 1)
+
+
 def latest_valid_sets(snapshots: DataFrame) -> DataFrame:
     """The current set list: latest snapshot, one entry per set, invalid ones removed."""
     return sets_at(snapshots, 1)

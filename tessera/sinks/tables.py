@@ -10,6 +10,8 @@ Layout under one output folder::
     quarantine/  Parquet log, partitioned by run_id: rejected raw files.
     rows/        Parquet log, partitioned by run_id: single rows that were rejected.
     downloads/   Parquet log, partitioned by run_id: planned downloads.
+    picks/       Parquet log, partitioned by run_id: the file a run chose per
+                 archive key, with its verdict.
 
 The manifest is written after the fragments.  The published view keeps a row
 only when the latest manifest entry of its fragment names the run that wrote
@@ -101,6 +103,11 @@ def write_verdicts(verdicts: DataFrame, root: str) -> None:
     verdicts.write.mode("append").partitionBy("run_id").parquet(_path(root, "verdicts"))
 
 
+def write_picks(picks: DataFrame, root: str) -> None:
+    """Append the file that a run chose for each archive key, with its verdict; call last in the run."""
+    _write_log(picks, _path(root, "picks"), None)
+
+
 def write_download_plan(plan: DataFrame, root: str, run_id: int) -> None:
     """Append a run's download plan."""
     _write_log(plan, _path(root, "downloads"), run_id)
@@ -136,14 +143,19 @@ def latest_manifest(spark: SparkSession, root: str) -> DataFrame | None:
     ).select(*FRAGMENT_KEY, "m.archive_type", "m.n_rows", "m.run_id")
 
 
-def published_fragments(spark: SparkSession, root: str) -> DataFrame:
-    """Rows of every fragment as its latest manifest entry says, in table columns."""
+def published_fragments(spark: SparkSession, root: str, with_run: bool = False) -> DataFrame:
+    """Rows of every fragment as its latest manifest entry says, in table columns.
+
+    ``with_run`` adds the ``run_id`` of the run that wrote each row.
+    """
+    columns = [*FRAGMENT_COLUMNS, "run_id"] if with_run else FRAGMENT_COLUMNS
     manifest = latest_manifest(spark, root)
     rows = read_log(spark, root, "fragments")
     if manifest is None or rows is None:
-        return spark.createDataFrame([], "set_id string, series string, day date, row_no bigint, time string, value string")
+        names = "set_id string, series string, day date, row_no bigint, time string, value string, run_id bigint"
+        return spark.createDataFrame([], names).select(*columns)
     live = manifest.where(F.col("n_rows") > 0).select(*FRAGMENT_KEY, "run_id")
-    return rows.join(live, [*FRAGMENT_KEY, "run_id"], "left_semi").select(*FRAGMENT_COLUMNS)
+    return rows.join(live, [*FRAGMENT_KEY, "run_id"], "left_semi").select(*columns)
 
 
 def restated_fragments(spark: SparkSession, root: str) -> DataFrame:
@@ -210,3 +222,10 @@ def next_run_id(spark: SparkSession, root: str) -> int:
         return 1
     last = log.agg(F.max("run_id")).first()[0]
     return int(last or 0) + 1
+
+
+def unused_run_id(spark: SparkSession, root: str) -> int:
+    """A run id past every published run and past the rows of runs that broke off before their manifest."""
+    rows = read_log(spark, root, "fragments")
+    last = rows.agg(F.max("run_id")).first()[0] if rows is not None else 0
+    return max(next_run_id(spark, root), int(last or 0) + 1)

@@ -1,13 +1,18 @@
 """Runs over raw files that replace each other, against a row-by-row model of the same rules."""
 
 import collections
+import contextlib
 import datetime as dt
+from decimal import Decimal
 
 import brute_force as model
 import pytest
+from pyspark.sql import functions as F
 
 from tessera import jobs
-from tessera.settings import AUDIT_RUNS, PUBLISH_RUNS
+from tessera.plans import deliveries
+from tessera.plans.context import ArchiveRun
+from tessera.settings import AUDIT_RUNS, PUBLISH_RUNS, REPROCESS_SINCE
 from tessera.sinks import tables
 
 SETTLE = dt.timedelta(minutes=2)
@@ -21,13 +26,21 @@ class History:
         self.precision = model.precision(root, self.sets)
         rows = model.table(root, "archive_deliveries")
         self.deliveries = sorted(rows, key=lambda r: (model.utc(r["delivered_at"]), r["delivery_id"]))
-        self.judged = {}
+        self.judged, self.root, self.snapshots = {}, root, model.table(root, "set_snapshots")
+        latest = max(model.utc(r["snapshot_at"]) for r in self.snapshots)
+        self.latest_snapshot = (latest - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
 
     def audit(self, r):
         if r["delivery_id"] not in self.judged:
             self.judged[r["delivery_id"]] = model.audit(r["path"], r["content"], self.layouts, self.sets)
         return self.judged[r["delivery_id"]]
 
+    def sets_at(self, run, late, gone):
+        """The set list in force at ``run``, with ``late`` only in the latest snapshot and ``gone`` only before it."""
+        shots = sorted({model.utc(r["snapshot_at"]) for r in self.snapshots}, reverse=True)
+        rank = next(i for i, at in enumerate(shots, 1) if at <= run)
+        return {s: p for s, p in model.latest_sets(self.root, rank).items() if s != (gone if rank == 1 else late)}
+
     def seen(self, run):
         files = {r["path"]: r for r in self.deliveries if model.utc(r["delivered_at"]) <= run}
         return [r for r in files.values() if model.utc(r["delivered_at"]) <= run - SETTLE]
@@ -121,6 +134,79 @@ def test_verdicts(spark, folder, history):
     assert rows(jobs.quarantine_history(spark, folder)) == want
 
 
+def with_rules(layouts, kind, d):
+    """Data rows after the backtest rules, as (time, cell per series), or None where a check fails."""
+    head = layouts.heads[kind]
+    at, _ = model.resolve(head["time_title"], head["time_index"], d.header) if d.data else (0, None)
+    where = {c["series"]: model.resolve(c["title"], c["source_index"], d.header)[0] for c in layouts.columns.get(kind, [])}
+    out = []
+    for row in d.data:
+        size = row[where["fut_qty"]].strip() if "fut_qty" in where else ""
+        if model.NUMBER.match(size) and Decimal(size) < 0:
+            return None
+        time, cells = row[at].strip(), {s: row[pos].strip() for s, pos in where.items()}
+        if kind in ("book_depth", "metrics"):
+            with contextlib.suppress(ValueError):
+                instant = dt.datetime.strptime(time, "%Y-%m-%d %H:%M:%S")
+                time = str((instant - dt.datetime(1970, 1, 1)) // dt.timedelta(milliseconds=1))
+        if "trade_price" in cells and cells["trade_buyer_maker"].lower() != "false":
+            cells["trade_price"] = ""
+        out.append((time, cells))
+    return out
+
+
+def test_reprocessed_days(spark, folder, history):
+    before = history.fragments(history.published(PUBLISH_RUNS)[-1])
+    want = {key: [(*r, False) for r in found] for key, found in before.items()}
+    picks = {}
+    for r in history.seen(PUBLISH_RUNS[-1]):
+        layout, *key = model.archive_key(r["path"], history.layouts, history.sets)
+        if layout and key[2] >= REPROCESS_SINCE:
+            picks.setdefault(tuple(key), []).append((layout != "canonical", r["path"], r["delivery_id"], r))
+    for (set_id, kind, day), files in picks.items():
+        *_, error, d = history.audit(min(files)[3])
+        made = None if error else with_rules(history.layouts, kind, d)
+        for c in history.layouts.columns.get(kind, []) if made is not None else []:
+            s, decimals = c["series"], history.precision.get((set_id, c["series"]))
+            want[set_id, s, day] = [(i, t, model.normalize(v[s], decimals), True) for i, (t, v) in enumerate(made) if v[s]]
+    got = rows(jobs.reprocess_published_days(spark, folder))
+    assert got == collections.Counter((*key, *r) for key, found in want.items() for r in found)
+
+
+def test_files_wait_until_their_set_is_listed(spark, folder, history, scratch):
+    """One set is listed from the third run on, and another leaves the list then; runs are repeated."""
+    run, out = ArchiveRun(spark, folder), str(scratch)
+    late, gone = "zolt-usdz", min(s for s in history.sets if s != "zolt-usdz")
+    latest = history.latest_snapshot
+    snapshots = run.tables.set_snapshots.where(
+        F.when(F.unix_micros("snapshot_at") == latest, F.col("set_id") != gone).otherwise(F.col("set_id") != late)
+    )
+    run = ArchiveRun(spark, folder, overrides={"set_snapshots": snapshots})
+    runs = [dt.datetime(2026, 2, d, 6) for d in (27, 28)] + [dt.datetime(2026, 3, 1, 6)]
+    found = {}
+    for at in runs:
+        sets = history.sets_at(at, late, gone)
+        picks = {}
+        for r in history.seen(at):
+            layout, *key = model.archive_key(r["path"], history.layouts, sets)
+            if layout and key[0] in sets:
+                picks.setdefault(tuple(key), []).append((layout != "canonical", r["path"], r["delivery_id"], r))
+        for key, files in picks.items():
+            best = min(files)[3]
+            if model.audit(best["path"], best["content"], history.layouts, sets)[5] is None:
+                found[key] = (found.get(key, (at,))[0], at, best)
+        for _ in range(2 if at == runs[1] else 1):
+            deliveries.publish_listed(run, run.tables.files("archive_deliveries"), out, at)
+    sizes = history.fragments({key: r for key, (_, _, r) in found.items()})
+    want = collections.Counter(
+        (*key, c["series"], first, last, r["delivery_id"], len(sizes[key[0], c["series"], key[2]]))
+        for key, (first, last, r) in found.items() for c in history.layouts.columns.get(key[1], [])
+    )
+    assert rows(deliveries.accepted_history(spark, out)) == want
+    if any(key[0] == late for key in found):
+        assert {first for key, (first, _, _) in found.items() if key[0] == late} == {runs[2]}
+
+
 # Made-up fragments of three runs: the second restates one, the third only writes another again.
 FRAGMENTS = "run_id bigint, set_id string, series string, day date, row_no bigint, time string, value string"
 MANIFEST = "run_id bigint, set_id string, archive_type string, day date, series string, n_rows bigint, delivery_id bigint"

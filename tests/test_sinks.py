@@ -6,6 +6,7 @@ import io
 import zipfile
 
 from tessera.operators.fragment import upsert_fragments
+from tessera.plans.ingest import unsettled_gaps
 from tessera.sinks import tables
 from tessera.sinks.exports import export_zipped_csv, read_fragment_exports
 
@@ -88,6 +89,17 @@ def test_published_table_honours_emptied_fragments(spark, scratch):
     assert counter(tables.published_fragments(spark, out)) == expected
 
 
+def test_confirmed_gap_does_not_empty_a_published_day(spark, scratch):
+    """A made-up gap log names one day that an earlier run published, one that this run wrote, and one that is new."""
+    tables.publish(spark.createDataFrame(ROWS, FRAG), spark.createDataFrame(MANIFEST, MAN), str(scratch), 1)
+    gaps = spark.createDataFrame(
+        [("s1", "trades", D1), ("s1", "trades", D2), ("s2", "trades", D2)], "set_id string, archive_type string, day date"
+    )
+    assert counter(unsettled_gaps(gaps, str(scratch), 2)) == collections.Counter({("s1", "trades", D2): 1})
+    assert counter(unsettled_gaps(gaps, str(scratch), 1)) == counter(gaps)
+    assert counter(unsettled_gaps(gaps, str(scratch / "new"), 1)) == counter(gaps)
+
+
 def test_upsert_is_idempotent(spark):
     old = spark.createDataFrame(ROWS, FRAG)
     new = spark.createDataFrame([("s2", "price", D2, 0, "2000", "b")], FRAG)
