@@ -19,7 +19,7 @@ from tessera.plans import deliveries as delivery_plans
 from tessera.plans import ingest, maintenance
 from tessera.plans.context import ArchiveRun
 from tessera.session import scratch_path
-from tessera.settings import AUDIT_RUNS, PUBLISH_RUNS, REPROCESS_SINCE
+from tessera.settings import AUDIT_RUNS, PANEL_HOURS, PUBLISH_RUNS, REPROCESS_SINCE
 from tessera.sinks import tables as sink_tables
 from tessera.sinks.exports import read_fragment_exports
 from tessera.sources.archives import decode_records
@@ -101,6 +101,14 @@ def coverage_at_timeframe(spark: SparkSession, root: str) -> DataFrame:
     return coverage.coverage_at_timeframe(eligible, run.tables.series_ranges, run.clock.timeframe_ms)
 
 
+def advance_coverage(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Coverage of each series moved forward over the days now complete, and stored for the next planning run.
+
+    Without ``out`` the new ``series_ranges`` table goes to a fresh folder under the shared checkpoint folder.
+    """
+    return maintenance.store_coverage(_run(spark, root), out or scratch_path(spark, "coverage"))
+
+
 def missing_days(spark: SparkSession, root: str) -> DataFrame:
     """Days still to be archived per eligible series."""
     run = _run(spark, root)
@@ -424,6 +432,21 @@ def derive_basis_series(spark: SparkSession, root: str) -> DataFrame:
     return markets.basis_series(typed, _run(spark, root).tables.set_series)
 
 
+def match_trades_to_quotes(spark: SparkSession, root: str) -> DataFrame:
+    """Each published spot trade with the bid and ask in force, and the spread it paid."""
+    quotes = ingest_declared_feeds(spark, root)
+    key = ["set_id", "day", "row_no"]
+    sides = quotes.where(F.col("series") == "quote_side").select(*key, F.col("value").alias("side"))
+    prices = quality.typed_fragment_view(quotes.where(F.col("series") == "quote_price"))
+    trades = published_fragment_table(spark, root).where(F.col("series") == "trade_price")
+    return markets.trades_with_quotes(quality.typed_fragment_view(trades), prices.join(sides, key))
+
+
+def build_research_panel(spark: SparkSession, root: str) -> DataFrame:
+    """Prices, open interest and trader ratios per set and hour, each as last known."""
+    return markets.research_panel(quality.typed_fragment_view(published_fragment_table(spark, root)), *PANEL_HOURS)
+
+
 def compact_published_tables(spark: SparkSession, root: str) -> DataFrame:
     """Manifest of the published tables after the remains of daily runs are merged."""
     compacted = sink_tables.compact_tables(spark, _publish(spark, root, AUDIT_RUNS), scratch_path(spark, "compacted"))

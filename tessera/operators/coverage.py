@@ -30,6 +30,27 @@ def coverage_at_timeframe(eligible: DataFrame, series_ranges: DataFrame, timefra
     return eligible.join(ranges, ["set_id", "series"])
 
 
+def advance_coverage(coverage: DataFrame, done: DataFrame, as_of: date) -> DataFrame:
+    """Each coverage end moved forward over the unbroken run of done days that starts on its own day.
+
+    ``done`` holds ``set_id, series, day``.  ``n_stranded`` counts the done days
+    before ``as_of`` that lie behind a gap.  Coverage never moves back.
+    """
+    pair, start = ["set_id", "series"], F.to_date("range_end")
+    ahead = coverage.join(done.select(*pair, "day").distinct(), pair).where(
+        (F.col("day") >= start) & (F.col("day") < F.lit(as_of))
+    )
+    place = F.row_number().over(Window.partitionBy(*pair).orderBy("day"))
+    counts = ahead.select(*pair, (F.date_diff("day", start) == place - 1).alias("unbroken")).groupBy(*pair).agg(
+        F.count_if("unbroken").cast("int").alias("n_moved"), F.count_if(~F.col("unbroken")).alias("n_stranded")
+    )
+    moved = F.when(F.col("n_moved") > 0, F.date_add(start, F.col("n_moved")).cast("timestamp"))
+    return coverage.join(counts, pair, "left").select(
+        *pair, F.col("range_end").alias("old_end"), F.coalesce(moved, "range_end").alias("new_end"),
+        F.coalesce("n_stranded", F.lit(0)).alias("n_stranded"),
+    )
+
+
 def missing_days(coverage: DataFrame, as_of: date) -> DataFrame:
     """One row per day from the UTC day of ``range_end`` (inclusive) to ``as_of`` (exclusive)."""
     start = F.to_date("range_end")

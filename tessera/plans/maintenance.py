@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import audit, coverage, fragment, sets
+from tessera.operators.catalog import eligible_series
 from tessera.plans import ingest
 from tessera.plans.context import ArchiveRun
 from tessera.sinks import tables
@@ -57,6 +58,26 @@ def rejected_repairs(run: ArchiveRun) -> DataFrame:
     )
 
 
+def store_coverage(run: ArchiveRun, out: str) -> DataFrame:
+    """Move coverage over the fragments now complete, and write the new ``series_ranges`` table to ``out``.
+
+    A fragment is complete if its file exists or the manifest of this run lists
+    it.  Returns old and new ends; planning runs read the new table from ``out``.
+    """
+    ranges, pair = run.tables.series_ranges, ["set_id", "series"]
+    eligible = eligible_series(run.tables.set_series, run.sets).select(*pair)
+    stored = run.fragment_inventory.where(F.col("kind") == "fragment").select(*pair, "day")
+    done = stored.unionByName(run.manifest.select(*pair, "day"))
+    covered = coverage.coverage_at_timeframe(eligible, ranges, run.clock.timeframe_ms)
+    moved = cut_lineage(coverage.advance_coverage(covered, done, run.clock.as_of))
+    is_minimum = F.col("timeframe_ms") == run.clock.timeframe_ms
+    updated = ranges.join(moved.select(*pair, "new_end"), pair, "left").withColumn(
+        "range_end", F.when(is_minimum, F.coalesce("new_end", "range_end")).otherwise(F.col("range_end"))
+    )
+    updated.select(*ranges.columns).write.parquet(os.path.join(out, "series_ranges.parquet"))
+    return moved
+
+
 def run_refresh_tick(run: ArchiveRun) -> DataFrame:
     """One polling pass: fragmentation items with their result, then planned downloads."""
     verdicts = chosen_verdicts(run)

@@ -29,6 +29,8 @@ LATE_THRESHOLD = timedelta(days=2)
 # Deliveries are audited every day at 06:00 UTC since data collection began, and published less often.
 AUDIT_RUNS = tuple(datetime(2026, 1, 16, 6) + timedelta(days=i) for i in range(45))
 PUBLISH_RUNS = (datetime(2026, 2, 10, 6), datetime(2026, 2, 20, 6), datetime(2026, 3, 1, 6))
+# The hours that research panels cover, by their ends: from the first archived hour to the end of February.
+PANEL_HOURS = (datetime(2026, 1, 15, 1), datetime(2026, 3, 1))
 # Days from here on are published anew when user rules change, as the rules are meant for recent data.
 REPROCESS_SINCE = date(2026, 2, 1)
 # Base of remote download addresses.

@@ -1,19 +1,21 @@
 """Market measures against plain loops over the same published rows, and user rules on real archives."""
 
+import bisect
 import collections
 import datetime as dt
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 import brute_force as model
 import pytest
 from pyspark.sql import functions as F
 
 from tessera import jobs
-from tessera.operators import markets
+from tessera.operators import markets, quality
 from tessera.operators.transforms import Transform
 from tessera.plans.context import ArchiveRun
 from tessera.plans.ingest import publish_transformed
-from tessera.settings import DEFAULT_NOW
+from tessera.session import cut_lineage
+from tessera.settings import DEFAULT_NOW, PANEL_HOURS
 from tessera.sinks import tables
 
 EPOCH = dt.datetime(1970, 1, 1)
@@ -83,6 +85,66 @@ def test_basis(spark):
     }
 
 
+@pytest.fixture(scope="module")
+def published(spark, folder):
+    return cut_lineage(quality.typed_fragment_view(jobs.published_fragment_table(spark, folder)))
+
+
+def in_order(typed):
+    """Usable rows by set, each set's in the order of time, day and row."""
+    found = collections.defaultdict(list)
+    for r in typed:
+        if r.num_value is not None and r.event_time is not None:
+            found[r.set_id].append((r.event_time, r.day, r.row_no, r))
+    return {s: sorted(rows, key=lambda x: x[:3]) for s, rows in found.items()}
+
+
+def test_trades_meet_quotes(spark, folder, published):
+    feed = jobs.ingest_declared_feeds(spark, folder).where("series IN ('quote_side', 'quote_price')")
+    feed = cut_lineage(feed)
+    sides = feed.where("series = 'quote_side'").selectExpr("set_id", "day", "row_no", "value AS side")
+    quotes = quality.typed_fragment_view(feed.where("series = 'quote_price'")).join(sides, ["set_id", "day", "row_no"])
+    trades = published.where("series = 'trade_price'")
+    got = {(r.set_id, r.day, r.row_no): r for r in markets.trades_with_quotes(trades, quotes).collect()}
+    by_side = collections.defaultdict(list)
+    for set_id, found in in_order(quotes.collect()).items():
+        for t, _, _, r in found:
+            by_side[set_id, r.side.lower()].append((t, r.num_value))
+    n = 0
+    for set_id, found in in_order(trades.collect()).items():
+        for t, day, row, r in found:
+            best = []
+            for side in ("bid", "ask"):
+                known = by_side[set_id, side]
+                at = bisect.bisect_right(known, t, key=lambda q: q[0])
+                best.append(known[at - 1][1] if at else None)
+            with localcontext(prec=80):
+                spread = None if None in best else abs(2 * r.num_value - sum(best)).quantize(Decimal("1e-8"), ROUND_HALF_UP)
+            hit = got[set_id, day, row]
+            assert (hit.event_time, hit.price, hit.bid, hit.ask, hit.effective_spread) == (t, r.num_value, *best, spread)
+            n += 1
+    assert n == len(got)
+
+
+def test_research_panel(published):
+    start, end = PANEL_HOURS
+    want = {}
+    for set_id, found in in_order(published.where(F.col("series").isin(markets.PANEL_SERIES)).collect()).items():
+        latest, hour_end, i = {}, start, 0
+        while hour_end <= end:
+            n = 0
+            while i < len(found) and found[i][0] < hour_end:
+                latest[found[i][3].series] = found[i][3].num_value
+                n += found[i][0] >= hour_end - dt.timedelta(hours=1)
+                i += 1
+            if latest:
+                want[set_id, hour_end] = (*(latest.get(s) for s in markets.PANEL_SERIES), n)
+            hour_end += dt.timedelta(hours=1)
+    got = markets.research_panel(published, start, end).collect()
+    assert want and len(got) == len(want)
+    assert {(r[0], r[1]): tuple(r[2:]) for r in got} == want
+
+
 def with_rules(root):
     """The daily ingest with the backtest rules applied row by row."""
     layouts, sets = model.Layouts.load(root), model.latest_sets(root)

@@ -5,11 +5,14 @@ their own SQL checks); the rules on raw files are evaluated here row by row.
 """
 
 import collections
+import datetime as dt
 
 import pytest
 
 import brute_force as bf
 from tessera import jobs
+from tessera.plans import maintenance
+from tessera.plans.context import ArchiveRun
 from tessera.settings import REMOTE_BASE
 
 
@@ -91,3 +94,33 @@ def test_fragment_gap_runs(spark, data_dir, scale):
             if (b - a).days > 1:
                 expected.add((*key, a + timedelta(days=1), b - timedelta(days=1), (b - a).days - 1))
     assert keys(jobs.fragment_gap_runs(spark, root)) == expected
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_coverage_moves_over_complete_days(spark, data_dir, scratch, name):
+    root = str(data_dir / name)
+    run = ArchiveRun(spark, root)
+    moved = {(r.set_id, r.series): r for r in jobs.advance_coverage(spark, root, str(scratch / "first")).collect()}
+    done = {(r.set_id, r.series, r.day) for r in jobs.fragment_manifest(spark, root).collect()}
+    done |= {(r.set_id, r.series, r.day) for r in run.fragment_inventory.where("kind = 'fragment'").collect()}
+    covered = jobs.coverage_at_timeframe(spark, root).collect()
+    assert len(covered) == len(moved)
+    as_of, one = run.clock.as_of, dt.timedelta(days=1)
+    for r in covered:
+        day = r.range_end.date()
+        while day < as_of and (r.set_id, r.series, day) in done:
+            day += one
+        new = r.range_end if day == r.range_end.date() else dt.datetime.combine(day, dt.time())
+        stranded = 0
+        while day < as_of:
+            stranded += (r.set_id, r.series, day) in done
+            day += one
+        hit = moved[r.set_id, r.series]
+        assert (hit.old_end, hit.new_end, hit.n_stranded) == (r.range_end, new, stranded)
+    assert any(r.old_end != r.new_end for r in moved.values())
+
+    # The next run reads the stored table: it has nothing left to move.
+    stored = spark.read.parquet(str(scratch / "first" / "series_ranges.parquet"))
+    again = ArchiveRun(spark, root, overrides={"series_ranges": stored})
+    assert maintenance.store_coverage(again, str(scratch / "second")).where("old_end <> new_end").count() == 0
+    assert stored.count() == run.tables.series_ranges.count()
