@@ -89,6 +89,17 @@ def test_published_table_honours_emptied_fragments(spark, scratch):
     assert counter(tables.published_fragments(spark, out)) == expected
 
 
+def test_fragments_share_files(spark, scratch):
+    """The number of files follows the amount of data, and set names that look like numbers stay text."""
+    keys = [(f"{i:04d}", s, D1) for i in range(60) for s in ("price", "qty")]
+    rows = spark.createDataFrame([(*k, n, "1000", "7") for k in keys for n in range(2)], FRAG)
+    manifest = spark.createDataFrame([(i, "trades", d, s, 2) for i, s, d in keys], MAN)
+    tables.publish(rows, manifest, str(scratch), 1)
+    assert counter(tables.published_fragments(spark, str(scratch))) == counter(rows)
+    assert len(list((scratch / "fragments").rglob("*.parquet"))) <= 8
+    assert counter(tables.written_rows(spark, str(scratch), 1)) == collections.Counter({k: 2 for k in keys})
+
+
 def test_confirmed_gap_does_not_empty_a_published_day(spark, scratch):
     """A made-up gap log names one day that an earlier run published, one that this run wrote, and one that is new."""
     tables.publish(spark.createDataFrame(ROWS, FRAG), spark.createDataFrame(MANIFEST, MAN), str(scratch), 1)
