@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tessera.functions.text import WHITESPACE, is_plain_number, trim_space, with_formatted
+from tessera.functions.text import WHITESPACE, is_plain_number, parse_integer, trim_space, with_formatted
 
 
 CASES = [
@@ -111,3 +111,9 @@ def test_event_time_out_of_range_is_null(spark):
     assert got[0] is not None and got[0].year == 9999
     assert got[1] is None and got[2] is None
     assert got[3] is not None
+
+
+def test_integers_are_parsed_without_failing_casts(spark):
+    cases = {"12": 12, "+5": 5, "-7": -7, "99999999999999999999": None, "2026-01-15 00:00:00": None, "1.5": None, "": None, None: None}
+    df = spark.createDataFrame([(c,) for c in cases], "t string").select("t", parse_integer(F.col("t")).alias("n"))
+    assert {r.t: r.n for r in df.collect()} == cases
