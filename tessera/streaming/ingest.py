@@ -74,7 +74,7 @@ def ingest_batch(spark: SparkSession, root: str, batch: DataFrame, out: str, bat
             verdicts = run.audit.join(winners.select("path"), "path", "left_semi").select("path", "n_rows", "error")
             keys = winners.join(verdicts, "path", "left")
             series = keys.select(*KEY, F.explode(run.catalog.series_of(F.col("archive_type"))).alias("series"))
-            counts = rows.groupBy("set_id", "series", "day").agg(F.count(F.lit(1)).alias("n"))
+            counts = tables.written_rows(spark, out, batch_id).groupBy("set_id", "series", "day").agg(F.count(F.lit(1)).alias("n"))
             manifest = series.join(counts, ["set_id", "series", "day"], "left").select(
                 *tables.MANIFEST_COLUMNS[:3], "series", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_rows")
             )
