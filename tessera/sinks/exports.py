@@ -22,7 +22,9 @@ import zipfile
 from collections.abc import Iterator
 from datetime import date
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,10 +74,12 @@ class _FragmentFile:
         self.out.write(f"time,{series}\n".encode())
         self.n_rows = 0
 
-    def write(self, lines: list[str]) -> None:
-        if lines:
-            self.out.write(("\n".join(lines) + "\n").encode())
-            self.n_rows += len(lines)
+    def write(self, lines: pa.StringArray) -> None:
+        """Append whole lines; null ones have no text."""
+        ends = np.frombuffer(lines.buffers()[1], np.int32)[lines.offset : lines.offset + len(lines) + 1]
+        if ends[0] < ends[-1]:
+            self.out.write(memoryview(lines.buffers()[2])[ends[0] : ends[-1]])
+        self.n_rows += len(lines) - lines.null_count
 
     def close(self) -> tuple:
         self.out.close()
@@ -98,31 +102,33 @@ def _written_batch(done: list[tuple]) -> pa.RecordBatch:
     )
 
 
+def _key_starts(batch: pa.RecordBatch) -> list[int]:
+    """The rows of a batch at which another fragment begins, the first row included."""
+    changed = np.zeros(batch.num_rows, bool)
+    changed[:1] = True
+    for name in ("set_id", "series", "day_text"):
+        column = batch.column(name)
+        changed[1:] |= pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
+    return np.flatnonzero(changed).tolist()
+
+
 def _writer(root: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, base = _filesystem(root)
         current: _FragmentFile | None = None
-        done: list[tuple] = []
         for batch in batches:
-            sets = batch.column("set_id").to_pylist()
-            series = batch.column("series").to_pylist()
-            days = batch.column("day_text").to_pylist()
-            lines = batch.column("line").to_pylist()
-            start = 0
-            for i in range(len(sets)):
-                key = (sets[i], series[i], days[i])
-                if current is not None and key == current.key:
-                    continue
-                if current is not None:
-                    current.write([x for x in lines[start:i] if x is not None])
-                    done.append(current.close())
-                current = _FragmentFile(fs, base, *key)
-                start = i
-            if current is not None:
-                current.write([x for x in lines[start:] if x is not None])
+            done: list[tuple] = []
+            lines = batch.column("line").cast(pa.string())
+            starts = _key_starts(batch)
+            for start, end in zip(starts, [*starts[1:], batch.num_rows], strict=False):
+                key = tuple(batch.column(c)[start].as_py() for c in ("set_id", "series", "day_text"))
+                if current is None or key != current.key:
+                    if current is not None:
+                        done.append(current.close())
+                    current = _FragmentFile(fs, base, *key)
+                current.write(lines[start:end])
             if done:
                 yield _written_batch(done)
-                done = []
         if current is not None:
             yield _written_batch([current.close()])
 
@@ -140,7 +146,7 @@ def export_zipped_csv(fragments: DataFrame, manifest: DataFrame, root: str) -> D
     """
     keys = manifest.select(*FRAGMENT_KEY).distinct()
     lines = fragments.select(
-        *FRAGMENT_KEY, "row_no", F.concat(csv_cell(F.col("time")), F.lit(","), csv_cell(F.col("value"))).alias("line")
+        *FRAGMENT_KEY, "row_no", F.concat(csv_cell(F.col("time")), F.lit(","), csv_cell(F.col("value")), F.lit("\n")).alias("line")
     )
     # A left join from the keys keeps one null line for a fragment without rows
     # and clusters the lines by fragment in the same shuffle.

@@ -3,12 +3,15 @@
 import collections
 import datetime as dt
 import io
+import tracemalloc
 import zipfile
 
+import pyarrow as pa
+
 from tessera.operators.fragment import upsert_fragments
 from tessera.plans.ingest import unsettled_gaps
 from tessera.sinks import tables
-from tessera.sinks.exports import export_zipped_csv, read_fragment_exports
+from tessera.sinks.exports import _writer, export_zipped_csv, read_fragment_exports
 
 D1 = dt.date(2026, 1, 15)
 D2 = dt.date(2026, 1, 16)
@@ -59,6 +62,24 @@ def test_export_round_trip(spark, scratch):
     assert back == dense
 
 
+def test_export_writes_columns_without_an_object_per_row(scratch):
+    n = 100_000
+    lines = [f"{i},1\n" for i in range(n)]
+    batch = pa.RecordBatch.from_arrays(
+        [pa.array(["s1"] * n), pa.array(["price"] * (n - 1) + ["qty"]), pa.array(["2026-01-15"] * n), pa.array(lines)],
+        names=["set_id", "series", "day_text", "line"],
+    )
+    halves = [batch.slice(0, n // 2), batch.slice(n // 2)]  # a fragment goes on in the next batch
+    tracemalloc.start()
+    written = pa.Table.from_batches(_writer(str(scratch))(iter(halves))).to_pylist()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [(r["series"], r["n_rows"]) for r in written] == [("price", n - 1), ("qty", 1)]
+    with zipfile.ZipFile(scratch / "fragments/s1/price/2026-01-15.zip") as zf:
+        assert zf.read("s1-price-2026-01-15.csv").decode() == "time,price\n" + "".join(lines[:-1])
+    assert peak < 2_000_000
+
+
 def test_export_replaces_existing_file(spark, scratch):
     frags = spark.createDataFrame(ROWS, FRAG)
     manifest = spark.createDataFrame(MANIFEST, MAN)
