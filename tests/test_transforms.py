@@ -89,3 +89,9 @@ def test_no_transforms_equals_fast_path(spark, data_dir, scale):
     root = str(data_dir / scale)
     run = ArchiveRun(spark, root)
     assert rows(run.transformed_fragments({})) == rows(jobs.ingest_archives_daily(spark, root))
+
+
+def test_transforms_decode_files_once_after_the_audit(spark, data_dir):
+    """Verdicts and failed checks are stored, so the plan of the rows opens the files only for the rows."""
+    plan = ArchiveRun(spark, str(data_dir / "odd")).transformed_fragments({})._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1
