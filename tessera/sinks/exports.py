@@ -29,17 +29,19 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.sources.archives import decode_records
+from tessera.sources.archives import data_batches
 from tessera.sources.inventory import FRAGMENT_PATH
 
 FRAGMENT_KEY = ["set_id", "series", "day"]
 WRITTEN_SCHEMA = "set_id string, series string, day date, path string, n_rows bigint"
+READ_SCHEMA = "set_id string, series string, day_text string, row_no bigint, time string, value string"
 
 
 def csv_cell(c: Column) -> Column:
     """A CSV cell: quoted, with quotes doubled, only if it holds a comma, quote or line break."""
     return F.when(
-        c.rlike('[,"\r\n]'), F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))
+        c.contains(",") | c.contains('"') | c.contains("\r") | c.contains("\n"),
+        F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"')),
     ).otherwise(c)
 
 
@@ -149,9 +151,10 @@ def export_zipped_csv(fragments: DataFrame, manifest: DataFrame, root: str) -> D
         *FRAGMENT_KEY, "row_no", F.concat(csv_cell(F.col("time")), F.lit(","), csv_cell(F.col("value")), F.lit("\n")).alias("line")
     )
     # A left join from the keys keeps one null line for a fragment without rows
-    # and clusters the lines by fragment in the same shuffle.
+    # and clusters the lines by fragment in the same shuffle.  The keys are hashed,
+    # so that the lines are sorted only once, by row.
     rows = (
-        keys.join(lines, FRAGMENT_KEY, "left")
+        keys.hint("shuffle_hash").join(lines, FRAGMENT_KEY, "left")
         .repartition(*FRAGMENT_KEY)
         .sortWithinPartitions(*FRAGMENT_KEY, F.col("row_no").asc_nulls_first())
         .select("set_id", "series", F.date_format("day", "yyyy-MM-dd").alias("day_text"), "line")
@@ -159,29 +162,43 @@ def export_zipped_csv(fragments: DataFrame, manifest: DataFrame, root: str) -> D
     return rows.mapInArrow(_writer(root), WRITTEN_SCHEMA)
 
 
+def _exported_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for file in batch.to_pylist():
+            for start, data in data_batches(file["path"], file["content"]):
+                n = data.num_rows
+                cells = [*data.columns[:2], pa.nulls(n, pa.string())][:2]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        *(pa.repeat(pa.scalar(file[c], pa.string()), n) for c in ("set_id", "series", "day_text")),
+                        pa.array(np.arange(start, start + n, dtype=np.int64)),
+                        *cells,
+                    ],
+                    names=["set_id", "series", "day_text", "row_no", "time", "value"],
+                )
+
+
 def read_fragment_exports(spark: SparkSession, root: str) -> DataFrame:
     """Read the fragment ZIPs under ``root`` back into fragment rows.
 
-    The header line is skipped; set, series and day come from the path, row_no
-    counts data lines from 0, and time and value are the two cells.
-    Header-only files give no rows.
+    The header line is skipped; set, series and day come from the path, which is
+    taken apart once per file; row_no counts data lines from 0, and time and value
+    are the two cells.  Header-only files give no rows.
     """
+    tail = F.regexp_extract("path", r"(fragments/[^/]+/[^/]+/[^/]+\.zip)$", 1)
     files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.zip")
         .load(posixpath.join(root, "fragments"))
-        .select("path", "content")
+        .select(
+            "path",
+            *(F.regexp_extract(tail, FRAGMENT_PATH, i + 1).alias(c) for i, c in enumerate(("set_id", "series", "day_text"))),
+            "content",
+        )
     )
-    records = decode_records(files).where(F.col("row_no").isNotNull())
-    tail = F.regexp_extract("path", r"(fragments/[^/]+/[^/]+/[^/]+\.zip)$", 1)
-    return records.select(
-        F.regexp_extract(tail, FRAGMENT_PATH, 1).alias("set_id"),
-        F.regexp_extract(tail, FRAGMENT_PATH, 2).alias("series"),
-        F.to_date(F.regexp_extract(tail, FRAGMENT_PATH, 3)).alias("day"),
-        "row_no",
-        F.get("fields", 0).alias("time"),
-        F.get("fields", 1).alias("value"),
+    return files.mapInArrow(_exported_rows, READ_SCHEMA).select(
+        "set_id", "series", F.to_date("day_text").alias("day"), "row_no", "time", "value"
     )
 
 

@@ -117,3 +117,10 @@ def test_integers_are_parsed_without_failing_casts(spark):
     cases = {"12": 12, "+5": 5, "-7": -7, "99999999999999999999": None, "2026-01-15 00:00:00": None, "1.5": None, "": None, None: None}
     df = spark.createDataFrame([(c,) for c in cases], "t string").select("t", parse_integer(F.col("t")).alias("n"))
     assert {r.t: r.n for r in df.collect()} == cases
+
+
+def test_trim_removes_every_white_space_character_at_either_end(spark):
+    cores = ["a", "~", "!", "a b", "é", "\x7f", "1\t2"]
+    texts = [(left + core + right, core) for core in cores for left in ("", *WHITESPACE) for right in ("", *WHITESPACE)]
+    df = spark.createDataFrame([*texts, ("", ""), (WHITESPACE, ""), (None, None)], "v string, expected string")
+    assert df.where(~trim_space(F.col("v")).eqNullSafe(F.col("expected"))).count() == 0

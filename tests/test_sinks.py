@@ -62,6 +62,24 @@ def test_export_round_trip(spark, scratch):
     assert back == dense
 
 
+def test_export_sorts_lines_once_and_read_takes_paths_apart_per_file(spark, scratch):
+    frags = spark.createDataFrame(ROWS, FRAG)
+    written = export_zipped_csv(frags, spark.createDataFrame(MANIFEST, MAN), str(scratch))
+    assert written._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
+    written.collect()
+    per_row, per_file = read_fragment_exports(spark, str(scratch))._jdf.queryExecution().optimizedPlan().toString().split("MapInArrow")
+    assert "regexp_extract" not in per_row
+    assert "regexp_extract" in per_file
+
+
+def test_read_of_a_file_with_one_column_has_null_values(spark, scratch):
+    folder = scratch / "fragments/s1/price"
+    folder.mkdir(parents=True)
+    with zipfile.ZipFile(folder / "2026-01-15.zip", "w") as zf:
+        zf.writestr("s1-price-2026-01-15.csv", "time\n1000\n")  # made up; exports have two columns
+    assert [tuple(r) for r in read_fragment_exports(spark, str(scratch)).collect()] == [("s1", "price", D1, 0, "1000", None)]
+
+
 def test_export_writes_columns_without_an_object_per_row(scratch):
     n = 100_000
     lines = [f"{i},1\n" for i in range(n)]
