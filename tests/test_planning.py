@@ -8,6 +8,7 @@ import collections
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 import brute_force as bf
 from tessera import jobs
@@ -96,9 +97,24 @@ def test_fragment_gap_runs(spark, data_dir, scale):
     assert keys(jobs.fragment_gap_runs(spark, root)) == expected
 
 
+def with_coverage_to_move(spark, source, root) -> str:
+    """The tables of ``source``, but one series is made to be covered only up to its first day with a fragment."""
+    root.mkdir()
+    for table in source.iterdir():
+        if table.name != "series_ranges.parquet":
+            (root / table.name).symlink_to(table)
+    ranges = spark.read.parquet(str(source / "series_ranges.parquet"))
+    days = jobs.fragment_manifest(spark, str(source)).groupBy("set_id", "series").agg(F.min("day").alias("first_day"))
+    behind = ranges.join(days, ["set_id", "series"]).where("range_start <= first_day").orderBy("set_id", "series").first()
+    chosen = (F.col("set_id") == behind.set_id) & (F.col("series") == behind.series)
+    end = F.when(chosen, F.lit(behind.first_day).cast("timestamp")).otherwise(F.col("range_end"))
+    ranges.withColumn("range_end", end).write.parquet(str(root / "series_ranges.parquet"))
+    return str(root)
+
+
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 def test_coverage_moves_over_complete_days(spark, data_dir, scratch, name):
-    root = str(data_dir / name)
+    root = with_coverage_to_move(spark, data_dir / name, scratch / "tables")
     run = ArchiveRun(spark, root)
     moved = {(r.set_id, r.series): r for r in jobs.advance_coverage(spark, root, str(scratch / "first")).collect()}
     done = {(r.set_id, r.series, r.day) for r in jobs.fragment_manifest(spark, root).collect()}
